@@ -10,10 +10,8 @@ Semantics, for key column ``k``:
   NULL, are appended;
 * other target rows stay; nothing is deleted.
 
-The delta must not hold a non-NULL key twice (:func:`duplicate_key_count`
-checks that first).  Rows with a NULL key can never match, so they are split
-off before the join: at scale a NULL key would otherwise put every such row
-into a single shuffle partition.
+The delta must not hold a non-NULL key twice
+(:func:`tidewater.operators.stats.profile_delta` checks that first).
 
 Two physical plans give the same rows:
 
@@ -22,7 +20,9 @@ Two physical plans give the same rows:
   are the delta rows whose key the target does not hold, found by a
   semi-join of the target's key column against the broadcast keys.
 * ``shuffle`` -- one full outer sort-merge join on the key, for deltas too
-  large to broadcast.
+  large to broadcast.  Rows with a NULL key can never match; a salt taken
+  from the row's hash spreads them over partitions instead of piling them
+  into the one that NULL hashes to.
 
 Each output row carries ``__origin`` ('kept', 'updated', 'inserted') so the
 writer can count updates and inserts in the same job that writes them.
@@ -60,6 +60,7 @@ def upsert(
     key: str,
     strategy: str = "shuffle",
     with_origin: bool = True,
+    null_spread: int = 1024,
 ) -> DataFrame:
     """Merge ``delta`` into ``target`` on ``key``; output has the target's columns in order.
 
@@ -70,70 +71,56 @@ def upsert(
     tcols = target.columns
     dcols = [c for c in delta.columns if c in set(tcols)]
     types = dict(target.dtypes)
-    delta = delta.select(*[F.col(_q(c)).cast(types[c]).alias(c) for c in dcols])
-
     pre = "__d_"
-    d_keyed = delta.where(F.col(_q(key)).isNotNull()).select(
-        *[F.col(_q(c)).alias(pre + c) for c in dcols]
-    )
-    d_null = delta.where(F.col(_q(key)).isNull())
-    t_keyed = target.where(F.col(_q(key)).isNotNull())
-    t_null = target.where(F.col(_q(key)).isNull())
-
+    d = delta.select(*[F.col(_q(c)).cast(types[c]).alias(pre + c) for c in dcols])
     dkey = F.col(_q(pre + key))
-    tkey = t_keyed[_q(key)]
+    tkey = F.col(_q(key))
 
-    def merged(present_t: Column, present_d: Column) -> list[Column]:
-        out = []
-        for c in tcols:
-            if c in dcols:
-                out.append(F.when(present_d, F.col(_q(pre + c))).otherwise(t_keyed[_q(c)]).alias(c))
-            else:
-                out.append(F.when(present_t, t_keyed[_q(c)]).alias(c))
-        return out
+    def value(c: str, from_delta: Column, from_target: Column) -> Column:
+        if c in dcols:
+            return F.when(from_delta, F.col(_q(pre + c))).otherwise(F.col(_q(c))).alias(c)
+        return F.when(from_target, F.col(_q(c))).alias(c)
 
     if strategy == "broadcast":
-        small = F.broadcast(d_keyed)
-        updated = t_keyed.join(small, tkey == dkey, "left_outer").select(
-            *merged(F.lit(True), dkey.isNotNull()),
+        # The target streams through a hash join against the broadcast delta and is
+        # never shuffled; its NULL keys simply find no match.
+        d_keyed = d.where(dkey.isNotNull())
+        updated = target.join(F.broadcast(d_keyed), tkey == dkey, "left_outer").select(
+            *[value(c, dkey.isNotNull(), F.lit(True)) for c in tcols],
             F.when(dkey.isNotNull(), F.lit(UPDATED)).otherwise(F.lit(KEPT)).alias(ORIGIN),
         )
-        held = t_keyed.select(F.col(_q(key)).alias("__k")).join(
-            F.broadcast(d_keyed.select(dkey.alias("__k"))), "__k", "left_semi"
-        ).distinct()
-        inserted = d_keyed.join(held, dkey == F.col("__k"), "left_anti").select(
+        held = (
+            target.select(tkey.alias("__k"))
+            .join(F.broadcast(d_keyed.select(dkey.alias("__k"))), "__k", "left_semi")
+            .distinct()
+        )
+        inserted = d.join(held, dkey == F.col("__k"), "left_anti").select(
             *[
                 (F.col(_q(pre + c)) if c in dcols else F.lit(None).cast(types[c])).alias(c)
                 for c in tcols
             ],
             F.lit(INSERTED).alias(ORIGIN),
         )
-        keyed = updated.unionByName(inserted)
+        out = updated.unionByName(inserted)
     elif strategy == "shuffle":
-        j = t_keyed.join(d_keyed, tkey == dkey, "full_outer")
-        present_t, present_d = tkey.isNotNull(), dkey.isNotNull()
-        out = []
-        for c in tcols:
-            if c in dcols:
-                out.append(F.when(present_d, F.col(_q(pre + c))).otherwise(t_keyed[_q(c)]).alias(c))
-            else:
-                out.append(F.when(present_t, t_keyed[_q(c)]).alias(c))
-        keyed = j.select(
-            *out,
-            F.when(~present_t, F.lit(INSERTED))
-            .when(present_d, F.lit(UPDATED))
-            .otherwise(F.lit(KEPT))
-            .alias(ORIGIN),
+        # One full outer join.  A NULL key never equals anything, but it would hash
+        # every NULL-key row to the same partition; a salt derived from the row
+        # spreads them while keeping equal keys together (the salt is 0 for them).
+        t = target.withColumn(
+            "__salt", F.when(tkey.isNull(), F.pmod(F.xxhash64(*[F.col(_q(c)) for c in tcols]), F.lit(null_spread))).otherwise(F.lit(0))
+        )
+        dd = d.withColumn(
+            "__dsalt", F.when(dkey.isNull(), F.pmod(F.xxhash64(*[F.col(_q(pre + c)) for c in dcols]), F.lit(null_spread))).otherwise(F.lit(0))
+        )
+        j = t.join(dd, (tkey == dkey) & (F.col("__salt") == F.col("__dsalt")), "full_outer")
+        in_t = F.col("__salt").isNotNull()
+        in_d = F.col("__dsalt").isNotNull()
+        out = j.select(
+            *[value(c, in_d, in_t) for c in tcols],
+            F.when(~in_t, F.lit(INSERTED)).when(in_d, F.lit(UPDATED)).otherwise(F.lit(KEPT)).alias(ORIGIN),
         )
     else:
         raise ValueError(f"unknown upsert strategy {strategy!r}")
-
-    nulls_t = t_null.select(*[F.col(_q(c)) for c in tcols], F.lit(KEPT).alias(ORIGIN))
-    nulls_d = d_null.select(
-        *[(F.col(_q(c)) if c in dcols else F.lit(None).cast(types[c])).alias(c) for c in tcols],
-        F.lit(INSERTED).alias(ORIGIN),
-    )
-    out = keyed.unionByName(nulls_t).unionByName(nulls_d)
     return out if with_origin else out.drop(ORIGIN)
 
 

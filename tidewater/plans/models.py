@@ -120,9 +120,16 @@ MART_MODELS = [
 MARTS = {m.name: m for m in MART_MODELS}
 
 
-def apply_staging(spark: SparkSession, model: str, landed: DataFrame) -> DataFrame:
-    """Apply a staging model to any DataFrame in the landed shape (a batch or a stream)."""
-    return spark.sql(STAGING[model].sql.replace("{source}", "{src}"), src=landed)
+def apply_staging(spark: SparkSession, model: str, landed: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Apply a staging model to any DataFrame in the landed shape (a batch or a stream).
+
+    ``keep`` names extra input columns to carry ahead of the model's columns.
+    """
+    sql = STAGING[model].sql.replace("{source}", "{src}")
+    if keep:
+        sql = sql.replace("SELECT", "SELECT " + ", ".join(f"`{k}`" for k in keep) + ",", 1)
+    # the DataFrame's own session: inside a stream's foreachBatch it differs from the caller's
+    return landed.sparkSession.sql(sql, src=landed)
 
 
 def stg_customer(landed: DataFrame) -> DataFrame:

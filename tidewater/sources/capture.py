@@ -44,12 +44,13 @@ CAPTURE_FIELDS = [
 CAPTURE_COLUMNS = [f.name for f in CAPTURE_FIELDS]
 
 
-def landed_form(df: DataFrame, columns: list[SourceColumn]) -> DataFrame:
+def landed_form(df: DataFrame, columns: list[SourceColumn], keep: list[str] = ()) -> DataFrame:
     """Cast each column to its landing type; timestamps are cut to the millisecond.
 
-    Column names are folded to lower case and appear in source ordinal order.
+    Column names are folded to lower case and appear in source ordinal order,
+    after any ``keep`` columns, which pass through unchanged.
     """
-    out = []
+    out = [F.col(k) for k in keep]
     for c in columns:
         v = F.col(c.name).cast(c.read_type)
         if is_timestamp(c.spark_type):

@@ -74,6 +74,8 @@ class Warehouse:
         self.workspace = workspace
         self.raw, self.staging, self.mart, self.audit = raw, staging, mart, audit
         self._tables: dict[tuple[str, str], TableState] = {}
+        self._published: dict[tuple[str, str], list[tuple[str, str]]] = {}
+        self._views: dict[str, str] = {}
         self._lock = threading.RLock()
         self._version = 0
         for db in (raw, staging, mart, audit):
@@ -108,6 +110,10 @@ class Warehouse:
     # -- catalog publication ----------------------------------------------
     def _publish(self, db: str, name: str, st: TableState) -> None:
         qualified = f"{_quote(db)}.{_quote(name)}"
+        if self._published.get((db, name)) == st.columns:
+            # our own entry with the same columns: re-point it
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{st.location}'")
+            return
         if self.spark.catalog.tableExists(f"{db}.{name}"):
             self._check_replaceable(db, name)
             self.spark.sql(f"DROP TABLE {qualified}")
@@ -123,6 +129,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{st.location}'{tbl_props}"
         )
+        self._published[(db, name)] = list(st.columns)
 
     def _check_replaceable(self, db: str, name: str) -> None:
         """Only re-point catalog entries that an earlier run of this library made."""
@@ -159,6 +166,7 @@ class Warehouse:
             spec = ", ".join(f"{_quote(c)} {t}" for c, t in columns)
             self.spark.sql(f"ALTER TABLE {_quote(db)}.{_quote(name)} ADD COLUMNS ({spec})")
             st.columns = st.columns + list(columns)
+            self._published[(db, name)] = list(st.columns)
 
     def replace(
         self,
@@ -235,6 +243,7 @@ class Warehouse:
             if self.spark.catalog.tableExists(f"{db}.{name}"):
                 self._check_replaceable(db, name)
                 self.spark.sql(f"DROP TABLE IF EXISTS {_quote(db)}.{_quote(name)}")
+            self._published.pop((db, name), None)
             if st is not None and self.workspace.owns(st.location):
                 self.workspace.remove(st.location)
 
@@ -265,8 +274,17 @@ class Warehouse:
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """``CREATE OR REPLACE VIEW staging.<name>``: the view stores no rows and follows table swaps."""
         qualified = f"{_quote(self.staging)}.{_quote(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
+        with self._lock:
+            if self._views.get(name) != select_sql or not self.spark.catalog.tableExists(
+                f"{self.staging}.{name}"
+            ):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
+                self._views[name] = select_sql
         return self.spark.table(f"{self.staging}.{name}")
 
+    def attach(self, db: str, name: str, state: TableState) -> None:
+        """Register a table another run wrote; it is read, never removed, by this warehouse."""
+        self._swap(db, name, TableState(state.location, list(state.columns), state.mark, state.rows))
+
     def qualified(self, db: str, name: str) -> str:
         return f"{_quote(db)}.{_quote(name)}"
