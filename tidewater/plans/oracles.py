@@ -1,8 +1,210 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each statement reads the capture logs and configuration tables registered as
-views under their file names and computes, by brute force, what the named job
-returns.  Tests compare the Spark jobs with these statements.
+views under their file names (``src_sales``, ``source_columns``, ...) and
+computes by brute force -- a window per source row, explicit MERGE logic --
+what the named job returns.  Tests compare the Spark jobs with them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+FLOOR = "TIMESTAMP '1900-01-01 00:00:00'"
+
+SALES_COLS = "saleid, customerid, productid, regionid, saleamount, saledate, last_updated_date"
+CUSTOMER_COLS = "customerid, customername, last_updated_date"
+PRODUCT_COLS = "productid, productname, last_updated_date"
+REGION_COLS = "regionid, regionname, last_updated_date"
+
+
+def source_as_of(table: str, cols: str, day: str) -> str:
+    """S(T, d): per source row the latest version seen by ``day``, unless it is a delete."""
+    return f"""(SELECT {cols} FROM (
+        SELECT *, row_number() OVER (PARTITION BY src_row ORDER BY change_seq DESC) AS rn
+        FROM src_{table} WHERE extract_day <= DATE '{day}')
+      WHERE rn = 1 AND NOT is_deleted)"""
+
+
+def landed(query: str, cols: str) -> str:
+    """The landed form: the change stamp cut to the millisecond."""
+    out = ", ".join(
+        "date_trunc('millisecond', last_updated_date) AS last_updated_date" if c.strip() == "last_updated_date" else c.strip()
+        for c in cols.split(",")
+    )
+    return f"(SELECT {out} FROM {query})"
+
+
+def merge(target: str, delta: str, key: str, cols: str) -> str:
+    """Keyed upsert: matched target rows take the delta row; unmatched and NULL-key delta rows are added."""
+    tcols = ", ".join(f"t.{c.strip()}" for c in cols.split(","))
+    dcols = ", ".join(f"d.{c.strip()}" for c in cols.split(","))
+    return f"""(SELECT {dcols} FROM {target} t JOIN {delta} d ON t.{key} = d.{key}
+      UNION ALL SELECT {tcols} FROM {target} t
+        WHERE t.{key} IS NULL OR NOT EXISTS (SELECT 1 FROM {delta} d WHERE d.{key} = t.{key})
+      UNION ALL SELECT {dcols} FROM {delta} d
+        WHERE d.{key} IS NULL OR NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = d.{key}))"""
+
+
+def _target_mode_run(table: str, cols: str, key: str, d0: str, d1: str) -> str:
+    """Landing after a full load on ``d0`` and one target-mode run on ``d1`` (no duplicate keys assumed failing)."""
+    l0 = landed(source_as_of(table, cols, d0), cols)
+    delta = landed(
+        f"(SELECT * FROM {source_as_of(table, cols, d1)} WHERE last_updated_date > "
+        f"(SELECT coalesce(max(last_updated_date), {FLOOR}) FROM l0))",
+        cols,
+    )
+    return f"""WITH l0 AS {l0}, delta AS {delta},
+      dup AS (SELECT count(*) AS n FROM (SELECT {key} FROM delta WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))
+    SELECT * FROM {merge('l0', 'delta', key, cols)} WHERE (SELECT n FROM dup) = 0
+    UNION ALL SELECT * FROM l0 WHERE (SELECT n FROM dup) > 0"""
+
+
+READ_SOURCE_AS_OF_SQL = f"SELECT * FROM {source_as_of('sales', SALES_COLS, '2025-08-15')}"
+
+INCREMENTAL_SCAN_SQL = (
+    f"SELECT * FROM {source_as_of('sales', SALES_COLS, '2025-08-15')} "
+    "WHERE last_updated_date > TIMESTAMP '2025-08-14 02:00:00'"
+)
+
+CONFORM_SALES_TYPES_SQL = f"SELECT * FROM {landed(source_as_of('sales', SALES_COLS, '2025-08-15'), SALES_COLS)}"
+
+TRUNCATE_TIMESTAMPS_MS_SQL = """
+SELECT DISTINCT change_seq, last_updated_date, date_trunc('millisecond', last_updated_date) AS last_updated_ms
+FROM src_sales"""
+
+FORMAT_TIMESTAMPS_TEXT_SQL = """
+SELECT DISTINCT change_seq,
+       strftime(date_trunc('millisecond', last_updated_date), '%Y-%m-%d %H:%M:%S.%g') AS mark_text,
+       strftime(date_trunc('second', last_updated_date), '%Y-%m-%d %H:%M:%S') AS second_text
+FROM src_sales"""
+
+PARSE_WATERMARK_TEXT_SQL = """
+SELECT DISTINCT change_seq,
+       date_trunc('millisecond', last_updated_date) AS parsed_ms,
+       date_trunc('second', last_updated_date) AS parsed_s
+FROM src_sales"""
+
+MAP_SOURCE_TYPES_SQL = """
+SELECT table_name, column_name,
+  CASE
+    WHEN lower(data_type) IN ('int', 'bigint', 'smallint', 'tinyint') THEN 'bigint'
+    WHEN lower(data_type) IN ('decimal', 'numeric')
+      THEN 'decimal(' || coalesce(numeric_precision, 0) || ',' || coalesce(numeric_scale, 0) || ')'
+    WHEN lower(data_type) IN ('float', 'real') THEN 'double'
+    WHEN lower(data_type) = 'bit' THEN 'boolean'
+    WHEN lower(data_type) = 'date' THEN 'date'
+    WHEN lower(data_type) IN ('datetime', 'smalldatetime', 'datetime2') THEN 'timestamp_ntz'
+    WHEN lower(data_type) = 'datetimeoffset' THEN 'timestamp'
+    WHEN lower(data_type) = 'time' THEN 'string'
+    WHEN lower(data_type) IN ('varchar', 'nvarchar', 'char', 'nchar')
+         AND coalesce(character_maximum_length, 0) BETWEEN 1 AND 65535
+      THEN 'varchar(' || character_maximum_length || ')'
+    WHEN lower(data_type) IN ('varbinary', 'binary') THEN 'binary'
+    ELSE 'string'
+  END AS spark_type
+FROM source_columns"""
+
+DESCRIBE_SOURCE_COLUMNS_SQL = """
+SELECT table_name, column_name, ordinal_position, data_type, character_maximum_length,
+       numeric_precision, numeric_scale
+FROM source_columns WHERE added_on <= DATE '2025-08-14'
+ORDER BY table_name, ordinal_position"""
+
+CONTROL_WATERMARK_SQL = f"""
+SELECT s.table_name, coalesce(c.last_updated_date, {FLOOR}) AS mark
+FROM load_specs s LEFT JOIN batch_control c ON upper(s.table_name) = c.table_name"""
+
+_LANDED_SALES_LAST_DAY = landed(source_as_of("sales", SALES_COLS, "2025-09-28"), SALES_COLS)
+
+CHECK_UNIQUE_SQL = f"""
+SELECT saleid, count(*) AS rows FROM {_LANDED_SALES_LAST_DAY}
+WHERE saleid IS NOT NULL GROUP BY saleid HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = f"SELECT * FROM {_LANDED_SALES_LAST_DAY} WHERE customerid IS NULL"
+
+
+def _h(c: str) -> str:
+    return f"sha256(CAST({c} AS VARCHAR))"
+
+
+STG_CUSTOMER_SQL = f"""
+SELECT {_h('customerid')} AS customer_key, customerid AS customer_id, customername AS customer_name, last_updated_date
+FROM {landed(source_as_of('customer', CUSTOMER_COLS, '2025-09-28'), CUSTOMER_COLS)}"""
+
+STG_PRODUCT_SQL = f"""
+SELECT {_h('productid')} AS product_key, productid AS product_id, productname AS product_name, last_updated_date
+FROM {landed(source_as_of('product', PRODUCT_COLS, '2025-09-28'), PRODUCT_COLS)}"""
+
+STG_REGION_SQL = f"""
+SELECT {_h('regionid')} AS region_key, regionid AS region_id, regionname AS region_name, last_updated_date
+FROM {landed(source_as_of('region', REGION_COLS, '2025-09-28'), REGION_COLS)}"""
+
+STG_SALES_SQL = f"""
+SELECT {_h('saleid')} || {_h('customerid')} || {_h('productid')} || {_h('regionid')} || {_h('saledate')} AS fact_sales_key,
+       {_h('saleid')} AS sale_key, {_h('customerid')} AS customer_key, {_h('productid')} AS product_key,
+       {_h('regionid')} AS region_key, {_h('saledate')} AS sale_date_key,
+       saleid AS sale_id, customerid AS customer_id, productid AS product_id, regionid AS region_id,
+       saleamount AS sale_amount, saledate AS sale_date, last_updated_date
+FROM {_LANDED_SALES_LAST_DAY}"""
+
+FULL_LOAD_REPLACE_SQL = f"""
+SELECT s.table_name,
+       CASE WHEN n.table_name IS NULL THEN 'skipped' ELSE 'loaded' END AS status,
+       n.rows AS rows_loaded
+FROM load_specs s LEFT JOIN (
+  SELECT 'customer' AS table_name, count(*) AS rows FROM {source_as_of('customer', CUSTOMER_COLS, '2025-08-15')}
+  UNION ALL SELECT 'product', count(*) FROM {source_as_of('product', PRODUCT_COLS, '2025-08-15')}
+  UNION ALL SELECT 'region', count(*) FROM {source_as_of('region', REGION_COLS, '2025-08-15')}
+  UNION ALL SELECT 'sales', count(*) FROM {source_as_of('sales', SALES_COLS, '2025-08-15')}
+) n ON n.table_name = s.table_name"""
+
+TARGET_WATERMARK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, coalesce(max(date_trunc('millisecond', last_updated_date)), {FLOOR}) AS mark "
+    f"FROM {source_as_of(t, cols, '2025-08-15')}"
+    for t, cols in [("customer", CUSTOMER_COLS), ("product", PRODUCT_COLS), ("region", REGION_COLS), ("sales", SALES_COLS)]
+)
+
+LANDED_SALES_TARGET_MODE_SQL = _target_mode_run("sales", SALES_COLS, "saleid", "2025-08-14", "2025-08-15")
+LANDED_PRODUCT_TARGET_MODE_SQL = _target_mode_run("product", PRODUCT_COLS, "productid", "2025-08-14", "2025-08-15")
+
+UPSERT_BY_KEY_SQL = f"""
+WITH l0 AS {landed(source_as_of('sales', SALES_COLS, '2025-08-14'), SALES_COLS)},
+delta AS {landed(f'''(SELECT {SALES_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_row ORDER BY change_seq DESC) AS rn
+    FROM src_sales WHERE extract_day <= DATE '2025-08-15')
+  WHERE rn = 1 AND NOT is_deleted AND extract_day = DATE '2025-08-15')''', SALES_COLS)},
+dup AS (SELECT count(*) AS n FROM (SELECT saleid FROM delta WHERE saleid IS NOT NULL GROUP BY saleid HAVING count(*) > 1))
+SELECT * FROM {merge('l0', 'delta', 'saleid', SALES_COLS)} WHERE (SELECT n FROM dup) = 0
+UNION ALL SELECT * FROM l0 WHERE (SELECT n FROM dup) > 0"""
+
+LANDED_SALES_CONTROL_MODE_SQL = f"""
+WITH l0 AS {landed(source_as_of('sales', SALES_COLS, '2025-08-14'), SALES_COLS)},
+delta AS {landed(f'''(SELECT * FROM {source_as_of('sales', SALES_COLS, '2025-08-15')}
+    WHERE last_updated_date > (SELECT coalesce(max(last_updated_date), {FLOOR}) FROM batch_control WHERE table_name = 'SALES'))''', SALES_COLS)},
+dup AS (SELECT count(*) AS n FROM (SELECT saleid FROM delta WHERE saleid IS NOT NULL GROUP BY saleid HAVING count(*) > 1))
+SELECT * FROM {merge('l0', 'delta', 'saleid', SALES_COLS)} WHERE (SELECT n FROM dup) = 0
+UNION ALL SELECT * FROM l0 WHERE (SELECT n FROM dup) > 0"""
+
+ORACLE_SQL: dict[str, str] = {
+    "read_source_as_of": READ_SOURCE_AS_OF_SQL,
+    "incremental_scan": INCREMENTAL_SCAN_SQL,
+    "jdbc_incremental_extract": INCREMENTAL_SCAN_SQL,
+    "conform_sales_types": CONFORM_SALES_TYPES_SQL,
+    "truncate_timestamps_ms": TRUNCATE_TIMESTAMPS_MS_SQL,
+    "format_timestamps_text": FORMAT_TIMESTAMPS_TEXT_SQL,
+    "parse_watermark_text": PARSE_WATERMARK_TEXT_SQL,
+    "map_source_types": MAP_SOURCE_TYPES_SQL,
+    "describe_source_columns": DESCRIBE_SOURCE_COLUMNS_SQL,
+    "control_watermark": CONTROL_WATERMARK_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "stg_customer": STG_CUSTOMER_SQL,
+    "stg_product": STG_PRODUCT_SQL,
+    "stg_region": STG_REGION_SQL,
+    "stg_sales": STG_SALES_SQL,
+    "full_load_replace": FULL_LOAD_REPLACE_SQL,
+    "target_watermark": TARGET_WATERMARK_SQL,
+    "landed_sales_target_mode": LANDED_SALES_TARGET_MODE_SQL,
+    "landed_product_target_mode": LANDED_PRODUCT_TARGET_MODE_SQL,
+    "upsert_by_key": UPSERT_BY_KEY_SQL,
+    "landed_sales_control_mode": LANDED_SALES_CONTROL_MODE_SQL,
+}
