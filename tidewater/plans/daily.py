@@ -91,6 +91,13 @@ class Replay:
         rows = [(d, *r.row()) for d, r in self.models]
         return self.ctx.spark.createDataFrame(rows, "run_day date, " + MODEL_REPORT_SCHEMA)
 
+    def build_status_frame(self) -> DataFrame:
+        """Per run day and mart: how its incremental build ended ('merged', 'no_change', 'failed')."""
+        rows = [(d, r.model, r.status, r.rows_merged) for d, r in self.models if r.kind == "table"]
+        return self.ctx.spark.createDataFrame(
+            rows, "run_day date, model string, status string, rows_merged bigint"
+        )
+
 
 def run_days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

@@ -437,6 +437,15 @@ def warehouse_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_replay(spark, source_dir).model_frame()
 
 
+def mart_build_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each mart's incremental build ended on each day of the replay.
+
+    A mart whose delta holds a key twice fails and keeps its mark, so the
+    same delta fails again every later day; this shows such frozen marts.
+    """
+    return shared_replay(spark, source_dir).build_status_frame()
+
+
 def _replayed(spark, source_dir, db_attr: str, table: str) -> DataFrame:
     wh = shared_replay(spark, source_dir).ctx.wh
     return wh.read(getattr(wh, db_attr), table)
