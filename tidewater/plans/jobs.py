@@ -318,21 +318,26 @@ def dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.wh.read(ctx.wh.mart, "dim_region")
 
 
+def _fact(wh) -> DataFrame:
+    """The fact's columns, without the partition column of its layout."""
+    return wh.read(wh.mart, "fct_sales").select(*FACT_COLUMNS)
+
+
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = _two_builds(spark, source_dir, "fct_sales")
-    return ctx.wh.read(ctx.wh.mart, "fct_sales")
+    return _fact(ctx.wh)
 
 
 def fct_sales_one_row_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact with its second build merged on sale_key instead of the composite key."""
     ctx = _two_builds(spark, source_dir, "fct_sales", unique_key="sale_key")
-    return ctx.wh.read(ctx.wh.mart, "fct_sales")
+    return _fact(ctx.wh)
 
 
 def null_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with a NULL composite key after the two builds, by which parts are NULL."""
     ctx = _two_builds(spark, source_dir, "fct_sales")
-    return reports.null_fact_keys(ctx.wh.read(ctx.wh.mart, "fct_sales"))
+    return reports.null_fact_keys(_fact(ctx.wh))
 
 
 DECLARED_CHECKS = [
@@ -464,7 +469,7 @@ def landed_region_after_replay(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def fct_sales_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "mart", "fct_sales")
+    return _fact(shared_replay(spark, source_dir).ctx.wh)
 
 
 def dim_customer_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,7 +511,7 @@ def rebuild_fct_sales_full(spark: SparkSession, source_dir: str) -> DataFrame:
         ctx.wh.attach(ctx.wh.raw, t, src.state(src.raw, t))
     view = publish_staging(ctx.wh, "stg_sales")
     rebuild_full(ctx.wh, MARTS["fct_sales"], view)
-    return ctx.wh.read(ctx.wh.mart, "fct_sales")
+    return _fact(ctx.wh)
 
 
 def late_change_versions(spark: SparkSession, source_dir: str, table: str = "sales") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.stats import profile_delta
 from tidewater.operators.upsert import choose_strategy, origin_metrics, upsert
 from tidewater.operators.watermarks import incremental_filter
-from tidewater.warehouse import Warehouse
+from tidewater.warehouse import Layout, Warehouse
 
 
 def _h(column: str) -> str:
@@ -86,6 +86,12 @@ class MartModel:
     unique_key: str
     columns: tuple[str, ...]
     stamp: str = "last_updated_date"
+    layout: Layout | None = None
+
+
+# The sale date is part of the composite fact key, so a merge on that key only
+# touches the months of its delta rows; a NULL date makes the key NULL.
+SALE_MONTH = Layout("sale_month", "coalesce(substr(CAST(sale_date AS STRING), 1, 7), 'none')")
 
 
 STAGING_MODELS = [
@@ -115,7 +121,7 @@ MART_MODELS = [
               ("product_key", "product_id", "product_name", "last_updated_date")),
     MartModel("dim_region", "stg_region", "region_key",
               ("region_key", "region_id", "region_name", "last_updated_date")),
-    MartModel("fct_sales", "stg_sales", "fact_sales_key", FACT_COLUMNS),
+    MartModel("fct_sales", "stg_sales", "fact_sales_key", FACT_COLUMNS, layout=SALE_MONTH),
 ]
 MARTS = {m.name: m for m in MART_MODELS}
 
@@ -173,7 +179,7 @@ def materialize_incremental(
     key = unique_key or model.unique_key
     rows = source.select(*model.columns)
     if not wh.exists(wh.mart, model.name):
-        m = wh.replace(wh.mart, model.name, rows, mark_column=model.stamp)
+        m = wh.replace(wh.mart, model.name, rows, mark_column=model.stamp, layout=model.layout)
         return BuildResult(model.name, "created", int(m["rows"]), int(m["rows"]))
 
     mark = wh.mark(wh.mart, model.name, model.stamp)
@@ -186,16 +192,23 @@ def materialize_incremental(
             return BuildResult(model.name, "no_change", 0, wh.row_count(wh.mart, model.name))
         kwargs = {} if broadcast_bytes is None else {"limit_bytes": broadcast_bytes}
         strategy = choose_strategy(delta, prof.rows, **kwargs)
-        merged = upsert(wh.read(wh.mart, model.name), delta, key, strategy=strategy)
-        m = wh.replace(
-            wh.mart,
-            model.name,
-            merged,
-            columns=wh.columns(wh.mart, model.name),
-            mark_column=model.stamp,
-            metrics=origin_metrics(),
-        )
-        return BuildResult(model.name, "merged", prof.rows, int(m["rows"]))
+        st = wh.state(wh.mart, model.name)
+        if st.layout is not None and key == model.unique_key:
+            # only the partitions the delta lands in can hold matching rows
+            touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
+            wh.merge_partitions(
+                wh.mart, model.name,
+                lambda old: upsert(old.drop(st.layout.column), delta, key, strategy=strategy),
+                touched, mark_column=model.stamp, metrics=origin_metrics(),
+            )
+        else:
+            merged = upsert(wh.read(wh.mart, model.name), delta, key, strategy=strategy)
+            wh.replace(
+                wh.mart, model.name, merged,
+                columns=[c for c in wh.columns(wh.mart, model.name) if st.layout is None or c[0] != st.layout.column],
+                mark_column=model.stamp, metrics=origin_metrics(), layout=st.layout,
+            )
+        return BuildResult(model.name, "merged", prof.rows, wh.row_count(wh.mart, model.name))
     finally:
         delta.unpersist()
 

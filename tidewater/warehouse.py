@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from dataclasses import dataclass, field
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,27 @@ def ddl_of(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Physical layout of a table in partitions of a derived column.
+
+    ``expression`` is SQL over the table's other columns and never yields
+    NULL.  A merge whose key determines the partition (for the sales fact,
+    the sale date is part of the key) rewrites only the partitions its delta
+    touches; every other partition keeps its files.
+    """
+
+    column: str
+    expression: str
+
+
+@dataclass
+class PartState:
+    location: str
+    rows: int
+    mark: dt.datetime | None
+
+
 @dataclass
 class TableState:
     location: str
@@ -47,6 +69,8 @@ class TableState:
     mark: dt.datetime | None = None
     rows: int | None = None
     properties: dict[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
+    parts: dict[str, PartState] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -75,6 +99,7 @@ class Warehouse:
         self.raw, self.staging, self.mart, self.audit = raw, staging, mart, audit
         self._tables: dict[tuple[str, str], TableState] = {}
         self._published: dict[tuple[str, str], list[tuple[str, str]]] = {}
+        self._published_parts: dict[tuple[str, str], set[str]] = {}
         self._views: dict[str, str] = {}
         self._lock = threading.RLock()
         self._version = 0
@@ -102,14 +127,26 @@ class Warehouse:
     def location(self, db: str, name: str) -> str:
         return self._tables[(db, name)].location
 
-    def read(self, db: str, name: str) -> DataFrame:
-        """The table's current version, read by path with its declared schema."""
+    def read(self, db: str, name: str, partitions: list[str] | None = None) -> DataFrame:
+        """The table's current version, read by path with its declared schema.
+
+        For a partitioned table, ``partitions`` limits the read to those
+        partition values (missing ones are skipped).
+        """
         st = self._tables[(db, name)]
-        return self.spark.read.schema(st.read_schema()).parquet(st.location)
+        if st.layout is None:
+            return self.spark.read.schema(st.read_schema()).parquet(st.location)
+        keys = list(st.parts) if partitions is None else [p for p in partitions if p in st.parts]
+        if not keys:
+            return self.spark.createDataFrame([], st.read_schema())
+        return self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k].location for k in keys])
 
     # -- catalog publication ----------------------------------------------
-    def _publish(self, db: str, name: str, st: TableState) -> None:
+    def _publish(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
         qualified = f"{_quote(db)}.{_quote(name)}"
+        if st.layout is not None:
+            self._publish_partitioned(db, name, st, touched)
+            return
         if self._published.get((db, name)) == st.columns:
             # our own entry with the same columns: re-point it
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{st.location}'")
@@ -131,6 +168,31 @@ class Warehouse:
         )
         self._published[(db, name)] = list(st.columns)
 
+    def _publish_partitioned(self, db: str, name: str, st: TableState, touched: list[str] | None) -> None:
+        qualified = f"{_quote(db)}.{_quote(name)}"
+        col = _quote(st.layout.column)
+        fresh = self._published.get((db, name)) != st.columns
+        if fresh:
+            if self.spark.catalog.tableExists(f"{db}.{name}"):
+                self._check_replaceable(db, name)
+                self.spark.sql(f"DROP TABLE {qualified}")
+            cols = ", ".join(f"{_quote(c)} {t}" for c, t in st.columns)
+            root = st.location.rsplit("/", 1)[0]
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({col}) LOCATION '{root}'"
+            )
+            self._published[(db, name)] = list(st.columns)
+            self._published_parts[(db, name)] = set()
+        known = self._published_parts.setdefault((db, name), set())
+        for value in (st.parts if fresh or touched is None else touched):
+            spec = f"PARTITION ({col} = '{value}')"
+            loc = st.parts[value].location
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{loc}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {qualified} ADD {spec} LOCATION '{loc}'")
+                known.add(value)
+
     def _check_replaceable(self, db: str, name: str) -> None:
         """Only re-point catalog entries that an earlier run of this library made."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(db)}.{_quote(name)}").collect()
@@ -143,12 +205,19 @@ class Warehouse:
         if kind != "EXTERNAL" or "/tidewater/" not in location:
             raise RuntimeError(f"{db}.{name} exists and was not created by this library")
 
-    def _swap(self, db: str, name: str, st: TableState) -> None:
+    def _swap(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
         with self._lock:
             old = self._tables.get((db, name))
             self._tables[(db, name)] = st
-            self._publish(db, name, st)
-            if old is not None and old.location != st.location and self.workspace.owns(old.location):
+            self._publish(db, name, st, touched)
+            if old is None:
+                return
+            if old.layout is not None:
+                live = {p.location for p in st.parts.values()}
+                for p in old.parts.values():
+                    if p.location not in live and self.workspace.owns(p.location):
+                        self.workspace.remove(p.location)
+            elif old.location != st.location and self.workspace.owns(old.location):
                 self.workspace.remove(old.location)
 
     # -- writes ------------------------------------------------------------
@@ -176,6 +245,7 @@ class Warehouse:
         columns: list[tuple[str, str]] | None = None,
         mark_column: str | None = None,
         metrics: dict[str, Column] | None = None,
+        layout: Layout | None = None,
     ) -> dict:
         """Write ``df`` as the table's new version and swap it in.
 
@@ -186,6 +256,8 @@ class Warehouse:
         if columns is None:
             columns = [(c, t) for c, t in ddl_of(df) if not c.startswith("__")]
         columns = list(columns)
+        if layout is not None:
+            return self._write_partitions(db, name, df, columns, layout, mark_column, metrics, None)
         observed = self._write(
             df, self._next_location(db, name), "errorifexists", mark_column, metrics, columns
         )
@@ -194,6 +266,72 @@ class Warehouse:
         self._swap(db, name, TableState(loc, columns, mark=mark, rows=int(observed["rows"])))
         return observed
 
+    def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep) -> dict:
+        """Write ``df`` partitioned by ``layout``; partitions not written are kept from ``keep``."""
+        if layout.column not in [c for c, _ in columns]:
+            columns = columns + [(layout.column, "string")]
+        df = df.withColumn(layout.column, F.expr(layout.expression))
+        loc = self._next_location(db, name)
+        exprs = [F.count(F.lit(1)).alias("rows")]
+        if mark_column is not None:
+            exprs.append(F.max(F.col(_quote(mark_column))).alias("mark"))
+        for k, e in (metrics or {}).items():
+            exprs.append(e.alias(k))
+        obs = Observation()
+        # rows of one partition spread over a few tasks: no task holds a whole month
+        files = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+        salt = F.pmod(F.xxhash64(*[F.col(_quote(c)) for c, _ in columns]), F.lit(files))
+        extra = [c for c in df.columns if c.startswith("__") and c not in {k for k, _ in columns}]
+        (
+            df.select(
+                *[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns],
+                *[F.col(_quote(c)) for c in extra],
+            )
+            .withColumn("__part", F.col(_quote(layout.column)))
+            .repartition(F.col("__part"), salt)
+            # observed in the write stage itself, so a retried shuffle task is not counted twice
+            .observe(obs, *exprs)
+            .drop(*extra)
+            .write.partitionBy("__part")
+            .mode("errorifexists")
+            .parquet(loc)
+        )
+        observed = dict(obs.get)
+        # per-partition rows and marks, from two columns of the files just written
+        stats = self.spark.read.parquet(loc).groupBy("__part").agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.max(F.col(_quote(mark_column))) if mark_column else F.lit(None)).alias("m"),
+        ).collect()
+        parts = dict(keep.parts) if keep is not None else {}
+        written = []
+        for r in stats:
+            value = str(r["__part"])
+            parts[value] = PartState(f"{loc}/__part={value}", int(r["n"]), r["m"])
+            written.append(value)
+        marks = [p.mark for p in parts.values() if p.mark is not None]
+        st = TableState(
+            loc, columns, mark=max(marks) if marks else None,
+            rows=sum(p.rows for p in parts.values()), layout=layout, parts=parts,
+        )
+        self._swap(db, name, st, touched=None if keep is None else written)
+        observed["mark"] = st.mark
+        return observed
+
+    def merge_partitions(
+        self,
+        db: str,
+        name: str,
+        merged_for: "Callable[[DataFrame], DataFrame]",
+        touched: list[str],
+        mark_column: str | None = None,
+        metrics: dict[str, Column] | None = None,
+    ) -> dict:
+        """Rewrite only the ``touched`` partitions: ``merged_for(old rows of them)`` replaces them."""
+        st = self._tables[(db, name)]
+        old = self.read(db, name, partitions=touched)
+        df = merged_for(old)
+        return self._write_partitions(db, name, df, st.columns, st.layout, mark_column, metrics, st)
+
     def append(
         self,
         db: str,
@@ -244,7 +382,12 @@ class Warehouse:
                 self._check_replaceable(db, name)
                 self.spark.sql(f"DROP TABLE IF EXISTS {_quote(db)}.{_quote(name)}")
             self._published.pop((db, name), None)
-            if st is not None and self.workspace.owns(st.location):
+            self._published_parts.pop((db, name), None)
+            if st is not None and st.layout is not None:
+                for p in st.parts.values():
+                    if self.workspace.owns(p.location):
+                        self.workspace.remove(p.location)
+            elif st is not None and self.workspace.owns(st.location):
                 self.workspace.remove(st.location)
 
     # -- marks -------------------------------------------------------------
@@ -284,7 +427,10 @@ class Warehouse:
 
     def attach(self, db: str, name: str, state: TableState) -> None:
         """Register a table another run wrote; it is read, never removed, by this warehouse."""
-        self._swap(db, name, TableState(state.location, list(state.columns), state.mark, state.rows))
+        self._swap(db, name, TableState(
+            state.location, list(state.columns), state.mark, state.rows,
+            layout=state.layout, parts=dict(state.parts),
+        ))
 
     def qualified(self, db: str, name: str) -> str:
         return f"{_quote(db)}.{_quote(name)}"
