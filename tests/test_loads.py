@@ -51,10 +51,12 @@ SPECS = [dict(table_name="item", key_column="itemid", change_column="last_update
 CONTROL = [dict(table_name="ITEM", last_updated_date=ts("2025-06-30 10:00:00"), load_date=ts("2025-06-30 02:00:00"))]
 
 
-@pytest.fixture()
-def ctx(spark, tmp_path):
+@pytest.fixture(params=[50_000_000, 2], ids=["one-range", "key-ranges-of-2"])
+def ctx(spark, tmp_path, request):
     folder = write_source_folder(tmp_path / "src", {"item": (ITEM, ROWS)}, CATALOG, SPECS, CONTROL)
-    return LoadContext.open(spark, folder, "test")
+    c = LoadContext.open(spark, folder, "test")
+    c.rows_per_partition = request.param
+    return c
 
 
 def rows(df):

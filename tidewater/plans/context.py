@@ -39,8 +39,10 @@ class LoadContext:
         specs: list[TableSpec],
         warehouse: Warehouse,
         control_path: str | None = None,
+        rows_per_partition: int = 50_000_000,
     ):
         self.spark = spark
+        self.rows_per_partition = rows_per_partition
         self.catalog = catalog
         self.capture = capture
         self.specs = specs

@@ -27,7 +27,7 @@ from tidewater.functions.timestamps import (
 from tidewater.operators import checks as chk
 from tidewater.operators.stats import approx_distinct_keys as approx_keys
 from tidewater.operators.stats import profile_delta
-from tidewater.operators.upsert import choose_strategy, origin_metrics, upsert
+from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import control_watermark as control_marks
 from tidewater.operators.watermarks import target_watermark as target_mark
 from tidewater.plans import daily, loads, reports
@@ -261,9 +261,8 @@ def upsert_by_key(spark: SparkSession, source_dir: str, table: str = "sales") ->
     if prof.rows and not prof.duplicate_keys:
         wh = ctx.wh
         loads.sync_schema(ctx, spec, DAY1)
-        merged = upsert(wh.read(wh.raw, table), delta, spec.key_column, choose_strategy(delta, prof.rows))
-        wh.replace(wh.raw, table, merged, columns=wh.columns(wh.raw, table),
-                   mark_column=spec.change_column, metrics=origin_metrics())
+        wh.merge(wh.raw, table, delta, spec.key_column, choose_strategy(delta, prof.rows),
+                 mark_column=spec.change_column)
     delta.unpersist()
     return _landed(ctx, table)
 

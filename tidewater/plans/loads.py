@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.timestamps import truncate_to_seconds
 from tidewater.operators.schema import missing_columns
 from tidewater.operators.stats import DeltaProfile, duplicate_keys, profile_delta
-from tidewater.operators.upsert import choose_strategy, origin_metrics, upsert
+from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import FLOOR_MARK
 from tidewater.plans.context import LoadContext, run_time
 from tidewater.sources.capture import landed_form
 from tidewater.sources.catalog import TableSpec
+from tidewater.warehouse import Layout, key_range_layout
 
 LOADED, NO_CHANGE, FAILED, SKIPPED = "loaded", "no_change", "failed", "skipped"
 
@@ -125,6 +126,7 @@ def full_load_table(ctx: LoadContext, spec: TableSpec, day: dt.date, mode: str =
             ctx.wh.raw, table, rows,
             columns=ctx.catalog.landing_columns(table, day),
             mark_column=spec.change_column,
+            layout=landing_layout(ctx, spec, rows),
         )
     elif mode == "append":
         sync_schema(ctx, spec, day)
@@ -134,6 +136,28 @@ def full_load_table(ctx: LoadContext, spec: TableSpec, day: dt.date, mode: str =
     return FullReport(table, LOADED, int(m["rows"]))
 
 
+INTEGRAL_TYPES = {"bigint", "int", "smallint", "tinyint"}
+
+
+def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout | None:
+    """Key ranges of about ``ctx.rows_per_partition`` rows each, for a numeric key.
+
+    Daily deltas mostly hold new keys and recently created rows, so a merge
+    on the key rewrites a few ranges rather than the whole table.  One small
+    aggregate (row count and key span) sizes the ranges.
+    """
+    types = dict(rows.dtypes)
+    if types.get(spec.key_column) not in INTEGRAL_TYPES:
+        return None
+    r = rows.agg(F.count(F.lit(1)), F.min(spec.key_column), F.max(spec.key_column)).first()
+    n, lo, hi = r[0], r[1], r[2]
+    if lo is None:
+        return key_range_layout(spec.key_column, 1 << 40)
+    ranges = max(1, -(-n // ctx.rows_per_partition))
+    width = max(1, -(-(hi - lo + 1) // ranges))
+    return key_range_layout(spec.key_column, width)
+
+
 def full_load(ctx: LoadContext, day: dt.date, mode: str = "replace", parallel: int = 1) -> list[FullReport]:
     """Load every spec table in full; a spec whose table the source lacks is skipped."""
     return _map(ctx, lambda s: full_load_table(ctx, s, day, mode), ctx.specs, parallel)
@@ -195,13 +219,7 @@ def incremental_load_table(
             _audit_duplicates(ctx, spec, day, delta)
             return rep
         strategy = choose_strategy(delta, prof.rows)
-        merged = upsert(wh.read(wh.raw, table), delta, spec.key_column, strategy=strategy)
-        m = wh.replace(
-            wh.raw, table, merged,
-            columns=wh.columns(wh.raw, table),
-            mark_column=spec.change_column,
-            metrics=origin_metrics(),
-        )
+        m = wh.merge(wh.raw, table, delta, spec.key_column, strategy=strategy, mark_column=spec.change_column)
         rep.status = LOADED
         rep.rows_updated, rep.rows_inserted = int(m["updated"]), int(m["inserted"])
         if on_merged is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.stats import profile_delta
-from tidewater.operators.upsert import choose_strategy, origin_metrics, upsert
+from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import incremental_filter
 from tidewater.warehouse import Layout, Warehouse
 
@@ -91,7 +91,9 @@ class MartModel:
 
 # The sale date is part of the composite fact key, so a merge on that key only
 # touches the months of its delta rows; a NULL date makes the key NULL.
-SALE_MONTH = Layout("sale_month", "coalesce(substr(CAST(sale_date AS STRING), 1, 7), 'none')")
+SALE_MONTH = Layout(
+    "sale_month", "coalesce(substr(CAST(sale_date AS STRING), 1, 7), 'none')", aligned_keys=("fact_sales_key",)
+)
 
 
 STAGING_MODELS = [
@@ -192,22 +194,7 @@ def materialize_incremental(
             return BuildResult(model.name, "no_change", 0, wh.row_count(wh.mart, model.name))
         kwargs = {} if broadcast_bytes is None else {"limit_bytes": broadcast_bytes}
         strategy = choose_strategy(delta, prof.rows, **kwargs)
-        st = wh.state(wh.mart, model.name)
-        if st.layout is not None and key == model.unique_key:
-            # only the partitions the delta lands in can hold matching rows
-            touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
-            wh.merge_partitions(
-                wh.mart, model.name,
-                lambda old: upsert(old.drop(st.layout.column), delta, key, strategy=strategy),
-                touched, mark_column=model.stamp, metrics=origin_metrics(),
-            )
-        else:
-            merged = upsert(wh.read(wh.mart, model.name), delta, key, strategy=strategy)
-            wh.replace(
-                wh.mart, model.name, merged,
-                columns=[c for c in wh.columns(wh.mart, model.name) if st.layout is None or c[0] != st.layout.column],
-                mark_column=model.stamp, metrics=origin_metrics(), layout=st.layout,
-            )
+        wh.merge(wh.mart, model.name, delta, key, strategy=strategy, mark_column=model.stamp)
         return BuildResult(model.name, "merged", prof.rows, wh.row_count(wh.mart, model.name))
     finally:
         delta.unpersist()

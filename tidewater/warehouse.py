@@ -46,13 +46,25 @@ class Layout:
     """Physical layout of a table in partitions of a derived column.
 
     ``expression`` is SQL over the table's other columns and never yields
-    NULL.  A merge whose key determines the partition (for the sales fact,
-    the sale date is part of the key) rewrites only the partitions its delta
-    touches; every other partition keeps its files.
+    NULL.  ``aligned_keys`` are keys that determine the partition: rows with
+    equal key values always share a partition (the sale date is part of the
+    fact key; a key range is a function of the key).  A merge on such a key
+    rewrites only the partitions its delta touches; every other partition
+    keeps its files.  The layout column is internal: reads leave it out.
     """
 
     column: str
     expression: str
+    aligned_keys: tuple[str, ...] = ()
+
+
+def key_range_layout(key: str, width: int, column: str = "key_range") -> Layout:
+    """Partitions of ``width`` consecutive values of a numeric key; NULL keys get their own."""
+    return Layout(
+        column,
+        f"coalesce(CAST(floor(`{key}` / {int(width)}) AS STRING), 'none')",
+        aligned_keys=(key,),
+    )
 
 
 @dataclass
@@ -119,7 +131,9 @@ class Warehouse:
         return self._tables[(db, name)]
 
     def columns(self, db: str, name: str) -> list[tuple[str, str]]:
-        return list(self._tables[(db, name)].columns)
+        """Data columns in table order (the layout column, if any, is internal and left out)."""
+        st = self._tables[(db, name)]
+        return [c for c in st.columns if st.layout is None or c[0] != st.layout.column]
 
     def tables(self, db: str) -> list[str]:
         return sorted(n for d, n in self._tables if d == db)
@@ -137,9 +151,11 @@ class Warehouse:
         if st.layout is None:
             return self.spark.read.schema(st.read_schema()).parquet(st.location)
         keys = list(st.parts) if partitions is None else [p for p in partitions if p in st.parts]
+        data = [c for c, _ in self.columns(db, name)]
         if not keys:
-            return self.spark.createDataFrame([], st.read_schema())
-        return self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k].location for k in keys])
+            return self.spark.createDataFrame([], st.read_schema()).select(*[F.col(_quote(c)) for c in data])
+        df = self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k].location for k in keys])
+        return df.select(*[F.col(_quote(c)) for c in data])
 
     # -- catalog publication ----------------------------------------------
     def _publish(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
@@ -234,7 +250,13 @@ class Warehouse:
             st = self._tables[(db, name)]
             spec = ", ".join(f"{_quote(c)} {t}" for c, t in columns)
             self.spark.sql(f"ALTER TABLE {_quote(db)}.{_quote(name)} ADD COLUMNS ({spec})")
-            st.columns = st.columns + list(columns)
+            if st.layout is None:
+                st.columns = st.columns + list(columns)
+            else:
+                # a partition column stays last, as the catalog keeps it
+                data = [c for c in st.columns if c[0] != st.layout.column]
+                last = [c for c in st.columns if c[0] == st.layout.column]
+                st.columns = data + list(columns) + last
             self._published[(db, name)] = list(st.columns)
 
     def replace(
@@ -257,6 +279,7 @@ class Warehouse:
             columns = [(c, t) for c, t in ddl_of(df) if not c.startswith("__")]
         columns = list(columns)
         if layout is not None:
+            columns = [c for c in columns if c[0] != layout.column]
             return self._write_partitions(db, name, df, columns, layout, mark_column, metrics, None)
         observed = self._write(
             df, self._next_location(db, name), "errorifexists", mark_column, metrics, columns
@@ -330,7 +353,38 @@ class Warehouse:
         st = self._tables[(db, name)]
         old = self.read(db, name, partitions=touched)
         df = merged_for(old)
-        return self._write_partitions(db, name, df, st.columns, st.layout, mark_column, metrics, st)
+        return self._write_partitions(db, name, df, self.columns(db, name), st.layout, mark_column, metrics, st)
+
+    def merge(
+        self,
+        db: str,
+        name: str,
+        delta: DataFrame,
+        key: str,
+        strategy: str = "shuffle",
+        mark_column: str | None = None,
+    ) -> dict:
+        """Upsert ``delta`` into the table on ``key`` and swap in the result.
+
+        When the table's layout is aligned with ``key``, only the partitions
+        the delta touches are read and rewritten.  Returns the observed
+        ``rows`` written, ``updated``, ``inserted`` and the table's ``mark``.
+        """
+        from tidewater.operators.upsert import origin_metrics, upsert
+
+        st = self._tables[(db, name)]
+        if st.layout is not None and key in st.layout.aligned_keys:
+            # distinct partition values of the delta: at most one per partition of the table
+            touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
+            return self.merge_partitions(
+                db, name, lambda old: upsert(old, delta, key, strategy=strategy),
+                touched, mark_column=mark_column, metrics=origin_metrics(),
+            )
+        merged = upsert(self.read(db, name), delta, key, strategy=strategy)
+        return self.replace(
+            db, name, merged, columns=self.columns(db, name), mark_column=mark_column,
+            metrics=origin_metrics(), layout=st.layout,
+        )
 
     def append(
         self,
@@ -344,6 +398,18 @@ class Warehouse:
             st = self._tables[(db, name)]
             cols = []
             present = set(df.columns)
+            if st.layout is not None:
+                data = self.columns(db, name)
+                new = df.select(*[
+                    (F.col(_quote(c)) if c in present else F.lit(None)).cast(read_type(t)).alias(c) for c, t in data
+                ])
+                touched = [r[0] for r in new.select(F.expr(st.layout.expression)).distinct().collect()]
+                before = st.rows or 0
+                out = self.merge_partitions(
+                    db, name, lambda old: old.unionByName(new), touched, mark_column=mark_column
+                )
+                out["rows"] = self._tables[(db, name)].rows - before
+                return out
             for c, t in st.columns:
                 if c in present:
                     cols.append(F.col(_quote(c)).cast(read_type(t)).alias(c))
