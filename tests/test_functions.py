@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tests.conftest import ts
 from tidewater.functions.keys import composite_key, surrogate_key
 from tidewater.functions.timestamps import (

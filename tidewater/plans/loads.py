@@ -27,7 +27,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timestamps import truncate_to_seconds
 from tidewater.operators.schema import missing_columns
 from tidewater.operators.stats import DeltaProfile, duplicate_keys, profile_delta
 from tidewater.operators.upsert import choose_strategy
@@ -267,15 +266,3 @@ def schema_changes_frame(spark: SparkSession, changes: list[SchemaChange]) -> Da
         SYNC_REPORT_SCHEMA,
     )
 
-
-def seconds_mark(value: dt.datetime | None) -> dt.datetime | None:
-    """A mark cut to the whole second (as the control table stores it)."""
-    return None if value is None else value.replace(microsecond=0)
-
-
-__all__ = [
-    "LOADED", "NO_CHANGE", "FAILED", "SKIPPED", "LoadReport", "FullReport", "SchemaChange",
-    "sync_schema", "sync_landing_schema", "full_load", "incremental_load", "incremental_load_table",
-    "extract_delta", "reports_frame", "full_reports_frame", "schema_changes_frame",
-    "truncate_to_seconds",
-]

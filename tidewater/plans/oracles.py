@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Brute-force SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each statement reads the capture logs and configuration tables registered as
 views under their file names (``src_sales``, ``source_columns``, ...) and

@@ -24,7 +24,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from tidewater.functions.types import read_type
 from tidewater.workspace import Workspace
@@ -321,7 +321,12 @@ class Warehouse:
         )
         observed = dict(obs.get)
         # per-partition rows and marks, from two columns of the files just written
-        stats = self.spark.read.parquet(loc).groupBy("__part").agg(
+        stat_fields = [StructField("__part", StringType(), True)]
+        if mark_column is not None:
+            mark_type = dict(columns)[mark_column]
+            stat_fields.insert(0, StructField(mark_column, _parse_datatype_string(read_type(mark_type)), True))
+        # partition values read as text: no type inference on folder names
+        stats = self.spark.read.schema(StructType(stat_fields)).parquet(loc).groupBy("__part").agg(
             F.count(F.lit(1)).alias("n"),
             (F.max(F.col(_quote(mark_column))) if mark_column else F.lit(None)).alias("m"),
         ).collect()
@@ -344,7 +349,7 @@ class Warehouse:
         self,
         db: str,
         name: str,
-        merged_for: "Callable[[DataFrame], DataFrame]",
+        merged_for: Callable[[DataFrame], DataFrame],
         touched: list[str],
         mark_column: str | None = None,
         metrics: dict[str, Column] | None = None,
