@@ -184,7 +184,69 @@ dup AS (SELECT count(*) AS n FROM (SELECT saleid FROM delta WHERE saleid IS NOT
 SELECT * FROM {merge('l0', 'delta', 'saleid', SALES_COLS)} WHERE (SELECT n FROM dup) = 0
 UNION ALL SELECT * FROM l0 WHERE (SELECT n FROM dup) > 0"""
 
+def _stg(template: str, relation: str) -> str:
+    return "(" + template.replace("{src}", relation) + ")"
+
+
+STG_CUSTOMER_OF = f"""SELECT {_h('customerid')} AS customer_key, customerid AS customer_id,
+    customername AS customer_name, last_updated_date FROM {{src}}"""
+STG_PRODUCT_OF = f"""SELECT {_h('productid')} AS product_key, productid AS product_id,
+    productname AS product_name, last_updated_date FROM {{src}}"""
+STG_REGION_OF = f"""SELECT {_h('regionid')} AS region_key, regionid AS region_id,
+    regionname AS region_name, last_updated_date FROM {{src}}"""
+FACT_OF = f"""SELECT {_h('saleid')} || {_h('customerid')} || {_h('productid')} || {_h('regionid')} || {_h('saledate')}
+    AS fact_sales_key, {_h('saleid')} AS sale_key, {_h('customerid')} AS customer_key,
+    {_h('productid')} AS product_key, {_h('regionid')} AS region_key, {_h('saledate')} AS sale_date_key,
+    saledate AS sale_date, saleamount AS sale_amount, last_updated_date FROM {{src}}"""
+FACT_COLUMN_LIST = ("fact_sales_key, sale_key, customer_key, product_key, region_key, sale_date_key, "
+                    "sale_date, sale_amount, last_updated_date")
+
+
+def _guarded_merge(target: str, delta: str, key: str, cols: str) -> str:
+    """MERGE unless the delta holds a non-NULL key twice, in which case the target stays."""
+    dup = f"(SELECT count(*) FROM (SELECT {key} FROM {delta} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))"
+    return f"""(SELECT * FROM {merge(target, delta, key, cols)} WHERE {dup} = 0
+      UNION ALL SELECT * FROM {target} WHERE {dup} > 0)"""
+
+
+def two_builds(table: str, cols: str, key: str, stg: str, mart_cols: str, mart_key: str, d0: str, d1: str) -> str:
+    """A mart after its first build on the landing of ``d0`` and one incremental build after a target-mode run on ``d1``."""
+    return f"""WITH l0 AS {landed(source_as_of(table, cols, d0), cols)},
+    ld AS {landed(f"(SELECT * FROM {source_as_of(table, cols, d1)} WHERE last_updated_date > (SELECT coalesce(max(last_updated_date), {FLOOR}) FROM l0))", cols)},
+    l1 AS {_guarded_merge('l0', 'ld', key, cols)},
+    m0 AS (SELECT {mart_cols} FROM {_stg(stg, 'l0')}),
+    md AS (SELECT {mart_cols} FROM {_stg(stg, 'l1')}
+           WHERE last_updated_date > (SELECT coalesce(max(last_updated_date), {FLOOR}) FROM m0))
+    SELECT * FROM {_guarded_merge('m0', 'md', mart_key, mart_cols)}"""
+
+
+DIM_CUSTOMER_SQL = two_builds("customer", CUSTOMER_COLS, "customerid", STG_CUSTOMER_OF,
+                              "customer_key, customer_id, customer_name, last_updated_date", "customer_key",
+                              "2025-08-14", "2025-08-15")
+DIM_PRODUCT_SQL = two_builds("product", PRODUCT_COLS, "productid", STG_PRODUCT_OF,
+                             "product_key, product_id, product_name, last_updated_date", "product_key",
+                             "2025-08-14", "2025-08-15")
+DIM_REGION_SQL = two_builds("region", REGION_COLS, "regionid", STG_REGION_OF,
+                            "region_key, region_id, region_name, last_updated_date", "region_key",
+                            "2025-07-20", "2025-07-21")
+FCT_SALES_SQL = two_builds("sales", SALES_COLS, "saleid", FACT_OF, FACT_COLUMN_LIST, "fact_sales_key",
+                           "2025-08-14", "2025-08-15")
+FCT_SALES_ONE_ROW_PER_SALE_SQL = two_builds("sales", SALES_COLS, "saleid", FACT_OF, FACT_COLUMN_LIST, "sale_key",
+                                            "2025-08-14", "2025-08-15")
+NULL_FACT_KEYS_SQL = f"""
+SELECT sale_key IS NULL AS null_sale, customer_key IS NULL AS null_customer, product_key IS NULL AS null_product,
+       region_key IS NULL AS null_region, sale_date_key IS NULL AS null_date,
+       count(*) AS rows, CAST(sum(sale_amount) AS DECIMAL(22,2)) AS amount_total
+FROM ({FCT_SALES_SQL}) WHERE fact_sales_key IS NULL
+GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_region": DIM_REGION_SQL,
+    "fct_sales": FCT_SALES_SQL,
+    "fct_sales_one_row_per_sale": FCT_SALES_ONE_ROW_PER_SALE_SQL,
+    "null_fact_keys": NULL_FACT_KEYS_SQL,
     "read_source_as_of": READ_SOURCE_AS_OF_SQL,
     "incremental_scan": INCREMENTAL_SCAN_SQL,
     "jdbc_incremental_extract": INCREMENTAL_SCAN_SQL,
