@@ -17,17 +17,22 @@ class DeltaProfile:
     rows: int
     duplicate_keys: int
     max_stamp: object
+    partitions: list | None = None
 
 
-def profile_delta(delta: DataFrame, key: str, stamp: str | None) -> DeltaProfile:
+def profile_delta(delta: DataFrame, key: str, stamp: str | None, partition_expr: str | None = None) -> DeltaProfile:
     """Row count, number of non-NULL keys held more than once, and the greatest stamp.
 
     One job: a partial (map-side) aggregation per key, then a global one, so a
     hot key costs one pre-aggregated row per task rather than all its rows.
+    With ``partition_expr``, the same job also lists the distinct partition
+    values the delta falls in (at most one per partition of the target).
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     if stamp is not None:
         aggs.append(F.max(_q(stamp)).alias("m"))
+    if partition_expr is not None:
+        aggs.append(F.collect_set(F.expr(partition_expr)).alias("p"))
     per_key = delta.groupBy(_q(key)).agg(*aggs)
     total = [
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
@@ -36,8 +41,11 @@ def profile_delta(delta: DataFrame, key: str, stamp: str | None) -> DeltaProfile
         ).alias("dups"),
     ]
     total.append(F.max("m").alias("mark") if stamp is not None else F.lit(None).alias("mark"))
+    if partition_expr is not None:
+        total.append(F.array_distinct(F.flatten(F.collect_list("p"))).alias("parts"))
     r = per_key.agg(*total).first()
-    return DeltaProfile(int(r["rows"]), int(r["dups"]), r["mark"])
+    parts = sorted(r["parts"] or []) if partition_expr is not None else None
+    return DeltaProfile(int(r["rows"]), int(r["dups"]), r["mark"], parts)
 
 
 def duplicate_keys(df: DataFrame, key: str, name: str = "occurrences") -> DataFrame:

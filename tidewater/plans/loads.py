@@ -209,7 +209,8 @@ def incremental_load_table(
 
     delta = extract_delta(ctx, spec, day, mark_before).persist()
     try:
-        prof: DeltaProfile = profile_delta(delta, spec.key_column, spec.change_column)
+        layout = wh.aligned_partitions(wh.raw, table, spec.key_column)
+        prof: DeltaProfile = profile_delta(delta, spec.key_column, spec.change_column, layout)
         rep = LoadReport(table, NO_CHANGE, prof.rows, 0, 0, added, mark_before, mark_before)
         if prof.rows == 0:
             return rep
@@ -218,13 +219,14 @@ def incremental_load_table(
             _audit_duplicates(ctx, spec, day, delta)
             return rep
         strategy = choose_strategy(delta, prof.rows)
-        m = wh.merge(wh.raw, table, delta, spec.key_column, strategy=strategy, mark_column=spec.change_column)
+        m = wh.merge(wh.raw, table, delta, spec.key_column, strategy=strategy,
+                     mark_column=spec.change_column, touched=prof.partitions)
         rep.status = LOADED
         rep.rows_updated, rep.rows_inserted = int(m["updated"]), int(m["inserted"])
         if on_merged is not None:
             on_merged(spec)
         if mode == "target":
-            rep.mark_after = m["mark"] if m["mark"] is not None else FLOOR_MARK
+            rep.mark_after = wh.mark(wh.raw, table, spec.change_column)
         else:
             ctx.advance_control(table, prof.max_stamp, load_time or run_time(day))
             rep.mark_after = ctx.control_mark(table)

@@ -186,14 +186,15 @@ def materialize_incremental(
     mark = wh.mark(wh.mart, model.name, model.stamp)
     delta = incremental_filter(rows, model.stamp, mark).persist()
     try:
-        prof = profile_delta(delta, key, model.stamp)
+        prof = profile_delta(delta, key, model.stamp, wh.aligned_partitions(wh.mart, model.name, key))
         if prof.duplicate_keys > 0:
             return BuildResult(model.name, "failed", 0, wh.row_count(wh.mart, model.name))
         if prof.rows == 0:
             return BuildResult(model.name, "no_change", 0, wh.row_count(wh.mart, model.name))
         kwargs = {} if broadcast_bytes is None else {"limit_bytes": broadcast_bytes}
         strategy = choose_strategy(delta, prof.rows, **kwargs)
-        wh.merge(wh.mart, model.name, delta, key, strategy=strategy, mark_column=model.stamp)
+        wh.merge(wh.mart, model.name, delta, key, strategy=strategy, mark_column=model.stamp,
+                 touched=prof.partitions)
         return BuildResult(model.name, "merged", prof.rows, wh.row_count(wh.mart, model.name))
     finally:
         delta.unpersist()

@@ -24,12 +24,14 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from tidewater.functions.types import read_type
 from tidewater.workspace import Workspace
 
 MARK_PROPERTY = "tidewater.mark"
+PART_DIR = "__part"
+OLD_ROW = "__old"
 FLOOR_MARK = dt.datetime(1900, 1, 1)
 
 
@@ -290,61 +292,77 @@ class Warehouse:
         return observed
 
     def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep) -> dict:
-        """Write ``df`` partitioned by ``layout``; partitions not written are kept from ``keep``."""
-        if layout.column not in [c for c, _ in columns]:
-            columns = columns + [(layout.column, "string")]
-        df = df.withColumn(layout.column, F.expr(layout.expression))
+        """Write ``df`` partitioned by ``layout``; partitions not written are kept from ``keep``.
+
+        One job: rows, updates, inserts and the greatest stamp are observed
+        while writing; which partitions were written comes from a listing of
+        the new folder.  When ``keep`` is given, ``df`` carries ``__old`` on
+        the rows that came from the rewritten partitions, so the table's row
+        count stays exact without a scan.
+        """
         loc = self._next_location(db, name)
+        df = df.withColumn(layout.column, F.expr(layout.expression))
         exprs = [F.count(F.lit(1)).alias("rows")]
         if mark_column is not None:
             exprs.append(F.max(F.col(_quote(mark_column))).alias("mark"))
+        if keep is not None:
+            exprs.append(F.sum(F.when(F.col(OLD_ROW), 1).otherwise(0)).alias("old_rows"))
         for k, e in (metrics or {}).items():
             exprs.append(e.alias(k))
         obs = Observation()
-        # rows of one partition spread over a few tasks: no task holds a whole month
+        # rows of one partition spread over a few tasks: no task holds a whole partition
         files = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
         salt = F.pmod(F.xxhash64(*[F.col(_quote(c)) for c, _ in columns]), F.lit(files))
         extra = [c for c in df.columns if c.startswith("__") and c not in {k for k, _ in columns}]
         (
             df.select(
                 *[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns],
+                F.col(_quote(layout.column)).alias(PART_DIR),
                 *[F.col(_quote(c)) for c in extra],
             )
-            .withColumn("__part", F.col(_quote(layout.column)))
-            .repartition(F.col("__part"), salt)
+            .repartition(F.col(PART_DIR), salt)
             # observed in the write stage itself, so a retried shuffle task is not counted twice
             .observe(obs, *exprs)
             .drop(*extra)
-            .write.partitionBy("__part")
+            .write.partitionBy(PART_DIR)
             .mode("errorifexists")
             .parquet(loc)
         )
         observed = dict(obs.get)
-        # per-partition rows and marks, from two columns of the files just written
-        stat_fields = [StructField("__part", StringType(), True)]
-        if mark_column is not None:
-            mark_type = dict(columns)[mark_column]
-            stat_fields.insert(0, StructField(mark_column, _parse_datatype_string(read_type(mark_type)), True))
-        # partition values read as text: no type inference on folder names
-        stats = self.spark.read.schema(StructType(stat_fields)).parquet(loc).groupBy("__part").agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.max(F.col(_quote(mark_column))) if mark_column else F.lit(None)).alias("m"),
-        ).collect()
         parts = dict(keep.parts) if keep is not None else {}
-        written = []
-        for r in stats:
-            value = str(r["__part"])
-            parts[value] = PartState(f"{loc}/__part={value}", int(r["n"]), r["m"])
-            written.append(value)
-        marks = [p.mark for p in parts.values() if p.mark is not None]
-        st = TableState(
-            loc, columns, mark=max(marks) if marks else None,
-            rows=sum(p.rows for p in parts.values()), layout=layout, parts=parts,
+        for value in self._partition_values(loc):
+            parts[value] = PartState(f"{loc}/{PART_DIR}={value}", 0, None)
+        new_rows, new_mark = int(observed["rows"]), observed.get("mark")
+        if keep is None:
+            rows, mark = new_rows, new_mark
+        else:
+            rows = (keep.rows or 0) - int(observed["old_rows"] or 0) + new_rows
+            mark = keep.mark
+            if new_mark is not None and (mark is None or new_mark >= mark):
+                mark = new_mark
+            elif mark is not None:
+                # the row holding the greatest stamp may have been replaced: rescan when asked
+                mark = None
+        all_columns = columns + [(layout.column, "string")]
+        self._swap(
+            db, name,
+            TableState(loc, all_columns, mark=mark, rows=rows, layout=layout, parts=parts),
+            touched=None if keep is None else self._partition_values(loc),
         )
-        self._swap(db, name, st, touched=None if keep is None else written)
-        observed["mark"] = st.mark
+        observed["mark"] = mark
         return observed
 
+    def _partition_values(self, location: str) -> list[str]:
+        """Partition values written under ``location``, from a listing of its folders."""
+        fs, p = self.workspace._fs_path(location)
+        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        prefix = PART_DIR + "="
+        return sorted(
+            str(unescape.unescapePathName(st.getPath().getName()[len(prefix):]))
+            for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        )
+
     def merge_partitions(
         self,
         db: str,
@@ -354,9 +372,9 @@ class Warehouse:
         mark_column: str | None = None,
         metrics: dict[str, Column] | None = None,
     ) -> dict:
-        """Rewrite only the ``touched`` partitions: ``merged_for(old rows of them)`` replaces them."""
+        """Rewrite only the ``touched`` partitions: ``merged_for(their current rows)`` replaces them."""
         st = self._tables[(db, name)]
-        old = self.read(db, name, partitions=touched)
+        old = self.read(db, name, partitions=touched).withColumn(OLD_ROW, F.lit(True))
         df = merged_for(old)
         return self._write_partitions(db, name, df, self.columns(db, name), st.layout, mark_column, metrics, st)
 
@@ -368,6 +386,7 @@ class Warehouse:
         key: str,
         strategy: str = "shuffle",
         mark_column: str | None = None,
+        touched: list[str] | None = None,
     ) -> dict:
         """Upsert ``delta`` into the table on ``key`` and swap in the result.
 
@@ -379,8 +398,9 @@ class Warehouse:
 
         st = self._tables[(db, name)]
         if st.layout is not None and key in st.layout.aligned_keys:
-            # distinct partition values of the delta: at most one per partition of the table
-            touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
+            if touched is None:
+                # distinct partition values of the delta: at most one per partition of the table
+                touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
             return self.merge_partitions(
                 db, name, lambda old: upsert(old, delta, key, strategy=strategy),
                 touched, mark_column=mark_column, metrics=origin_metrics(),
@@ -411,7 +431,8 @@ class Warehouse:
                 touched = [r[0] for r in new.select(F.expr(st.layout.expression)).distinct().collect()]
                 before = st.rows or 0
                 out = self.merge_partitions(
-                    db, name, lambda old: old.unionByName(new), touched, mark_column=mark_column
+                    db, name, lambda old: old.unionByName(new, allowMissingColumns=True), touched,
+                    mark_column=mark_column,
                 )
                 out["rows"] = self._tables[(db, name)].rows - before
                 return out
@@ -462,6 +483,13 @@ class Warehouse:
                 self.workspace.remove(st.location)
 
     # -- marks -------------------------------------------------------------
+    def aligned_partitions(self, db: str, name: str, key: str) -> str | None:
+        """The layout expression when a merge on ``key`` touches only the delta's partitions."""
+        st = self._tables.get((db, name))
+        if st is None or st.layout is None or key not in st.layout.aligned_keys:
+            return None
+        return st.layout.expression
+
     def mark(self, db: str, name: str, column: str, floor: dt.datetime = FLOOR_MARK) -> dt.datetime:
         """Greatest value of ``column`` in the table, or ``floor`` when it has none.
 
