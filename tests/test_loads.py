@@ -135,3 +135,31 @@ def test_sync_schema_creates_then_adds(ctx):
     added = loads.sync_schema(ctx, spec, D(2025, 7, 3))
     assert [(c.column_name, c.spark_type, c.position, c.action) for c in added] == [("color", "varchar(10)", 4, "add")]
     assert ctx.wh.read("raw", "item").count() == 0
+
+
+def test_resumed_control_run_appends_null_keys_once_more(spark, tmp_path):
+    early = [dict(table_name="ITEM", last_updated_date=ts("2025-06-30 08:00:00"), load_date=ts("2025-06-30 02:00:00"))]
+
+    def run(interrupt: bool) -> int:
+        folder = write_source_folder(tmp_path / f"src-{interrupt}", {"item": (ITEM, ROWS)}, CATALOG, SPECS, early)
+        c = LoadContext.open(spark, folder, "resume-test")
+        loads.full_load(c, D(2025, 7, 1))
+        c.ensure_control()
+        if interrupt:
+            class Stop(RuntimeError):
+                pass
+
+            def stop(spec):
+                raise Stop()
+
+            with pytest.raises(Stop):
+                loads.incremental_load(c, D(2025, 7, 2), "control", on_merged=stop)
+            # the control row was not written, so the rerun reads the same delta again
+            assert c.control_mark("item") == ts("2025-06-30 08:00:00")
+        rep = loads.incremental_load(c, D(2025, 7, 2), "control")[0]
+        assert rep.status == "loaded" and rep.mark_after == ts("2025-07-01 13:00:00")
+        return c.wh.read("raw", "item").count()
+
+    # the delta holds a2, e and the NULL-key row n: the rerun appends n once more
+    assert run(False) == 6
+    assert run(True) == 7
