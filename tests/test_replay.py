@@ -66,3 +66,22 @@ def test_replay_matches_simulation(spark, data_dir, mode):
     landed_rows = sorted((tuple(r) for r in ctx.wh.read("raw", "sales").collect()), key=repr)
     assert landed_rows == final
     assert all(a[6] >= a[5] for a in got)  # marks never go backwards
+    if mode == "control":
+        control = {r.table_name: r.last_updated_date for r in ctx.control().collect()}
+        assert control["SALES"] == want[-1][6]
+
+
+def test_mart_lag_reads_the_marks_of_the_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_dir, "sf0.001")
+    ctx = LoadContext.open(spark, folder, "replay-lag-test")
+    rp = daily.replay(ctx, START, dt.date(2025, 7, 4), with_models=True, parallel=4)
+    last = {r.model: r for r in rp.lag_frame().where(F.col("run_day") == dt.date(2025, 7, 4)).collect()}
+    landing = {"dim_customer": "customer", "dim_product": "product", "dim_region": "region", "fct_sales": "sales"}
+    for mart, table in landing.items():
+        mart_max = ctx.wh.read("mart", mart).agg(F.max("last_updated_date")).first()[0]
+        raw_max = ctx.wh.read("raw", table).agg(F.max("last_updated_date")).first()[0]
+        row = last[mart]
+        assert (row.mart_mark, row.landing_mark) == (mart_max, raw_max)
+        assert row.lag_seconds == (raw_max - mart_max).total_seconds()

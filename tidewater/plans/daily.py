@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import loads
 from tidewater.plans.context import LoadContext
-from tidewater.plans.models import MART_MODELS, STAGING_MODELS, materialize_incremental, publish_staging
+from tidewater.plans.models import MART_MODELS, STAGING, STAGING_MODELS, materialize_incremental, publish_staging
 
 MODEL_REPORT_SCHEMA = "model string, kind string, row_count bigint, rows_merged bigint"
 
@@ -30,6 +30,8 @@ class ModelReport:
     row_count: int
     rows_merged: int | None
     status: str = ""
+    mark: dt.datetime | None = None
+    landing_mark: dt.datetime | None = None
 
     def row(self) -> tuple:
         return (self.model, self.kind, self.row_count, self.rows_merged)
@@ -49,7 +51,12 @@ def build_models(ctx: LoadContext, parallel: int = 1) -> list[ModelReport]:
     def build(mart):
         view = ctx.spark.table(f"{wh.staging}.{mart.staging}")
         r = materialize_incremental(wh, mart, view)
-        return ModelReport(mart.name, "table", r.row_count, r.rows_merged, r.status)
+        landing = STAGING[mart.staging].landing_table
+        return ModelReport(
+            mart.name, "table", r.row_count, r.rows_merged, r.status,
+            mark=wh.mark(wh.mart, mart.name, mart.stamp),
+            landing_mark=wh.mark(wh.raw, landing, mart.stamp),
+        )
 
     marts = [m for m in MART_MODELS if ctx.spark.catalog.tableExists(f"{wh.staging}.{m.staging}")]
     out.extend(loads._map(ctx, build, marts, parallel))
@@ -91,6 +98,17 @@ class Replay:
         rows = [(d, *r.row()) for d, r in self.models]
         return self.ctx.spark.createDataFrame(rows, "run_day date, " + MODEL_REPORT_SCHEMA)
 
+    def lag_frame(self) -> DataFrame:
+        """Per run day and mart: the mart's mark, its landing table's mark and the gap in seconds."""
+        rows = [
+            (d, r.model, r.mark, r.landing_mark,
+             None if r.mark is None or r.landing_mark is None else (r.landing_mark - r.mark).total_seconds())
+            for d, r in self.models if r.kind == "table"
+        ]
+        return self.ctx.spark.createDataFrame(
+            rows, "run_day date, model string, mart_mark timestamp_ntz, landing_mark timestamp_ntz, lag_seconds double"
+        )
+
     def build_status_frame(self) -> DataFrame:
         """Per run day and mart: how its incremental build ended ('merged', 'no_change', 'failed')."""
         rows = [(d, r.model, r.status, r.rows_merged) for d, r in self.models if r.kind == "table"]

@@ -449,6 +449,26 @@ def mart_build_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_replay(spark, source_dir).build_status_frame()
 
 
+def mart_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each mart's mark trails its landing table's mark after each day of the replay.
+
+    A mart that keeps failing its build (see :func:`mart_build_status`) falls
+    further behind every day while its landing table moves on.
+    """
+    return shared_replay(spark, source_dir).lag_frame()
+
+
+def control_table_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The control table after the control-mode replay: one mark per loaded table."""
+    return shared_replay(spark, source_dir, "control").ctx.control()
+
+
+def landed_sales_control_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """raw.sales after the control-mode replay, to set against the target-mode landing."""
+    wh = shared_replay(spark, source_dir, "control").ctx.wh
+    return wh.read(wh.raw, "sales")
+
+
 def _replayed(spark, source_dir, db_attr: str, table: str) -> DataFrame:
     wh = shared_replay(spark, source_dir).ctx.wh
     return wh.read(getattr(wh, db_attr), table)
