@@ -321,6 +321,8 @@ class Warehouse:
                 *[F.col(_quote(c)) for c in extra],
             )
             .repartition(F.col(PART_DIR), salt)
+            # stamps ascending inside each file: a later "stamp > mark" read skips old row groups
+            .sortWithinPartitions(PART_DIR, *([mark_column] if mark_column else []))
             # observed in the write stage itself, so a retried shuffle task is not counted twice
             .observe(obs, *exprs)
             .drop(*extra)
@@ -462,6 +464,9 @@ class Warehouse:
         observed = df.observe(obs, *exprs)
         if columns is not None:
             observed = observed.select(*[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns])
+        if mark_column is not None:
+            # stamps ascending inside each file: a later "stamp > mark" read skips old row groups
+            observed = observed.sortWithinPartitions(F.col(_quote(mark_column)))
         observed.write.mode(mode).parquet(location)
         out = dict(obs.get)
         out["_location"] = location
