@@ -54,3 +54,9 @@ def test_mart_delta_filter_reaches_landing_scan(ctx):
     assert "GreaterThan(last_updated_date" in p
     read_schema = [line for line in p.splitlines() if line.startswith("ReadSchema")]
     assert read_schema and all("saleamount" not in line for line in read_schema)
+
+
+def test_read_source_by_logical_name(ctx, spark):
+    from tidewater.sources import read_source
+
+    assert read_source(spark, "raw", "sales").count() == ctx.wh.row_count("raw", "sales")

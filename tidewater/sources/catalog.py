@@ -58,6 +58,11 @@ def read_load_specs(spark: SparkSession, path: str) -> list[TableSpec]:
     ]
 
 
+def read_source(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """A landed table or an upstream model by its logical name, ``namespace.table``, from the catalog."""
+    return spark.table(f"`{namespace}`.`{table}`")
+
+
 def describe_columns(source_columns: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Each source column with its type description, in ordinal order, as of ``day``."""
     df = source_columns

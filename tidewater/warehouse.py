@@ -291,7 +291,8 @@ class Warehouse:
         self._swap(db, name, TableState(loc, columns, mark=mark, rows=int(observed["rows"])))
         return observed
 
-    def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep) -> dict:
+    def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep,
+                          partition_pure: bool = False) -> dict:
         """Write ``df`` partitioned by ``layout``; partitions not written are kept from ``keep``.
 
         One job: rows, updates, inserts and the greatest stamp are observed
@@ -314,13 +315,16 @@ class Warehouse:
         files = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
         salt = F.pmod(F.xxhash64(*[F.col(_quote(c)) for c, _ in columns]), F.lit(files))
         extra = [c for c in df.columns if c.startswith("__") and c not in {k for k, _ in columns}]
+        shaped = df.select(
+            *[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns],
+            F.col(_quote(layout.column)).alias(PART_DIR),
+            *[F.col(_quote(c)) for c in extra],
+        )
+        if not partition_pure:
+            # rows arrive hash-distributed: group each partition's rows into a few tasks
+            shaped = shaped.repartition(F.col(PART_DIR), salt)
         (
-            df.select(
-                *[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns],
-                F.col(_quote(layout.column)).alias(PART_DIR),
-                *[F.col(_quote(c)) for c in extra],
-            )
-            .repartition(F.col(PART_DIR), salt)
+            shaped
             # stamps ascending inside each file: a later "stamp > mark" read skips old row groups
             .sortWithinPartitions(PART_DIR, *([mark_column] if mark_column else []))
             # observed in the write stage itself, so a retried shuffle task is not counted twice
@@ -373,12 +377,20 @@ class Warehouse:
         touched: list[str],
         mark_column: str | None = None,
         metrics: dict[str, Column] | None = None,
+        partition_pure: bool = False,
     ) -> dict:
-        """Rewrite only the ``touched`` partitions: ``merged_for(their current rows)`` replaces them."""
+        """Rewrite only the ``touched`` partitions: ``merged_for(their current rows)`` replaces them.
+
+        ``partition_pure`` says the merged rows keep the task layout of the
+        partition folders they were read from (a broadcast merge streams the
+        old rows through unchanged), so no shuffle is needed before writing.
+        """
         st = self._tables[(db, name)]
         old = self.read(db, name, partitions=touched).withColumn(OLD_ROW, F.lit(True))
         df = merged_for(old)
-        return self._write_partitions(db, name, df, self.columns(db, name), st.layout, mark_column, metrics, st)
+        return self._write_partitions(
+            db, name, df, self.columns(db, name), st.layout, mark_column, metrics, st, partition_pure
+        )
 
     def merge(
         self,
@@ -406,6 +418,7 @@ class Warehouse:
             return self.merge_partitions(
                 db, name, lambda old: upsert(old, delta, key, strategy=strategy),
                 touched, mark_column=mark_column, metrics=origin_metrics(),
+                partition_pure=(strategy == "broadcast"),
             )
         merged = upsert(self.read(db, name), delta, key, strategy=strategy)
         return self.replace(
