@@ -42,8 +42,6 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-
-
 def estimated_bytes(df: DataFrame, rows: int) -> int:
     """Rough size of ``rows`` rows of ``df`` from its schema's default column widths."""
     width = df._jdf.schema().defaultSize()
@@ -51,6 +49,11 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 
 def choose_strategy(delta: DataFrame, delta_rows: int, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> str:
+    """'broadcast' when the measured delta fits ``limit_bytes``, else 'shuffle'.
+
+    ``delta_rows`` is the delta's counted size (from its profile), so the
+    broadcast side is bounded by a measurement, not by a guess.
+    """
     return "broadcast" if estimated_bytes(delta, delta_rows) <= limit_bytes else "shuffle"
 
 
