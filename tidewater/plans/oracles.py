@@ -244,7 +244,8 @@ def _checks_of(model: str, relation: str, column: str, unique: bool) -> str:
     nn = f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {relation}"
     if not unique:
         return nn
-    un = (f"SELECT '{model}', '{column}', 'unique', count(*) FROM (SELECT {column} FROM {relation} "
+    un = (f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS test, count(*) AS failures "
+          f"FROM (SELECT {column} FROM {relation} "
           f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)")
     return un + " UNION ALL " + nn
 
