@@ -123,10 +123,14 @@ def run_days(start: dt.date, end: dt.date) -> list[dt.date]:
 
 def capture_span(ctx: LoadContext) -> tuple[dt.date, dt.date]:
     """First and last run day the captures cover (least and greatest ``extract_day``)."""
+    return span_of(ctx.capture, ctx.specs)
+
+
+def span_of(capture, specs) -> tuple[dt.date, dt.date]:
     parts = [
-        ctx.capture.history(s.table_name).select("extract_day")
-        for s in ctx.specs
-        if ctx.capture.exists(s.table_name)
+        capture.history(s.table_name).select("extract_day")
+        for s in specs
+        if capture.exists(s.table_name)
     ]
     allday = parts[0]
     for p in parts[1:]:

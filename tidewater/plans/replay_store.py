@@ -1,0 +1,128 @@
+"""Keep a finished replay so later runs, in this process or another, can reopen it.
+
+A replay of the daily job over the capture span is the most expensive job
+here, and many reports read the warehouse it leaves.  When it finishes, its
+state -- where each table version lives, marks, row counts, partition
+layouts, the capture's version index and the run reports -- is written as a
+small JSON file under the shared checkpoint folder, keyed by a fingerprint of
+the source files.  A later run with the same sources reopens that warehouse
+instead of replaying again.  Nothing is deleted; a changed source file gives
+a new fingerprint.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import datetime as dt
+import hashlib
+import json
+
+from pyspark.sql import SparkSession
+
+from tidewater import __version__
+from tidewater.plans import daily, loads
+from tidewater.plans.context import LoadContext
+from tidewater.sources.capture import ChangeCapture
+from tidewater.sources.catalog import SourceCatalog, read_load_specs
+from tidewater.warehouse import Layout, PartState, TableState, Warehouse
+from tidewater.workspace import Workspace, shared_folder
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def fingerprint(spark: SparkSession, source_dir: str, mode: str, first: dt.date, last: dt.date) -> str:
+    """Hash of the source files (names, sizes, modification times), the mode, the span and the library version."""
+    fs, p = _jvm_fs(spark, source_dir)
+    files = sorted(
+        (st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p)
+    )
+    text = json.dumps([source_dir.rstrip("/"), mode, first.isoformat(), last.isoformat(), __version__, files])
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
+def _state_path(spark: SparkSession, key: str) -> str:
+    return f"{shared_folder(spark)}/tidewater/replays/{key}/state.json"
+
+
+def _encode(value):
+    if isinstance(value, (dt.datetime, dt.date)):
+        return {"__t": type(value).__name__, "v": value.isoformat()}
+    raise TypeError(type(value))
+
+
+def _decode(obj):
+    if "__t" in obj:
+        cls = dt.datetime if obj["__t"] == "datetime" else dt.date
+        return cls.fromisoformat(obj["v"])
+    return obj
+
+
+def save(rp: daily.Replay, source_dir: str) -> None:
+    spark = rp.ctx.spark
+    wh = rp.ctx.wh
+    tables = []
+    for (db, name), st in wh._tables.items():
+        tables.append({
+            "db": db, "name": name, "location": st.location, "columns": st.columns, "mark": st.mark,
+            "rows": st.rows, "layout": dataclasses.asdict(st.layout) if st.layout else None,
+            "parts": {k: p.location for k, p in st.parts.items()},
+        })
+    state = {
+        "workspace": wh.workspace.root,
+        "first_day": rp.first_day, "last_day": rp.last_day, "mode": rp.mode,
+        "tables": tables,
+        "index": {t: rp.ctx.capture.index_location(t) for t in rp.ctx.capture.indexed_tables()},
+        "loads": [[d, dataclasses.asdict(r)] for d, r in rp.loads],
+        "models": [[d, dataclasses.asdict(r)] for d, r in rp.models],
+    }
+    key = fingerprint(spark, source_dir, rp.mode, rp.first_day, rp.last_day)
+    fs, p = _jvm_fs(spark, _state_path(spark, key))
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(state, default=_encode).encode()))
+    finally:
+        out.close()
+
+
+def load(spark: SparkSession, source_dir: str, mode: str, first: dt.date, last: dt.date) -> daily.Replay | None:
+    """The stored replay for these sources and span, or None when there is none or its files are gone."""
+    fs, p = _jvm_fs(spark, _state_path(spark, fingerprint(spark, source_dir, mode, first, last)))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    state = json.loads(text, object_hook=_decode)
+    locations = [t["location"] for t in state["tables"]] + list(state["index"].values())
+    if not all(fs.exists(_jvm_fs(spark, loc)[1]) for loc in locations):
+        return None
+
+    source_dir = source_dir.rstrip("/")
+    ws = Workspace(spark, state["workspace"])
+    catalog = SourceCatalog.read(spark, f"{source_dir}/source_columns.parquet")
+    capture = ChangeCapture(spark, source_dir, catalog, workspace=ws)
+    for table, loc in state["index"].items():
+        capture.reopen_index(table, loc)
+    wh = Warehouse(spark, ws)
+    for t in state["tables"]:
+        layout = Layout(t["layout"]["column"], t["layout"]["expression"], tuple(t["layout"]["aligned_keys"])) \
+            if t["layout"] else None
+        st = TableState(
+            t["location"], [tuple(c) for c in t["columns"]], mark=t["mark"], rows=t["rows"], layout=layout,
+            parts={k: PartState(v, 0, None) for k, v in t["parts"].items()},
+        )
+        wh.reopen(t["db"], t["name"], st)
+    ctx = LoadContext(
+        spark, catalog, capture, read_load_specs(spark, f"{source_dir}/load_specs.parquet"), wh,
+        f"{source_dir}/batch_control.parquet",
+    )
+    rp = daily.Replay(ctx, state["first_day"], state["last_day"], state["mode"])
+    rp.loads = [(d, loads.LoadReport(**r)) for d, r in state["loads"]]
+    rp.models = [(d, daily.ModelReport(**r)) for d, r in state["models"]]
+    return rp
