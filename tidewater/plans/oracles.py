@@ -240,7 +240,7 @@ SELECT sale_key IS NULL AS null_sale, customer_key IS NULL AS null_customer, pro
 FROM ({FCT_SALES_SQL}) WHERE fact_sales_key IS NULL
 GROUP BY ALL"""
 
-def _checks_of(model: str, relation: str, column: str, unique: bool) -> str:
+def _check_rows(model: str, relation: str, column: str, unique: bool) -> str:
     nn = f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {relation}"
     if not unique:
         return nn
@@ -256,13 +256,13 @@ def _last_day(table: str, cols: str) -> str:
 
 # a first build of a dimension holds exactly the staging rows, so its checks read the same rows
 RUN_DATA_TESTS_SQL = " UNION ALL ".join(
-    [_checks_of(m, f"(SELECT customerid AS customer_id FROM {_last_day('customer', CUSTOMER_COLS)})", "customer_id", True)
+    [_check_rows(m, f"(SELECT customerid AS customer_id FROM {_last_day('customer', CUSTOMER_COLS)})", "customer_id", True)
      for m in ("stg_customer", "dim_customer")]
-    + [_checks_of(m, f"(SELECT productid AS product_id FROM {_last_day('product', PRODUCT_COLS)})", "product_id", True)
+    + [_check_rows(m, f"(SELECT productid AS product_id FROM {_last_day('product', PRODUCT_COLS)})", "product_id", True)
        for m in ("stg_product", "dim_product")]
-    + [_checks_of(m, f"(SELECT regionid AS region_id FROM {_last_day('region', REGION_COLS)})", "region_id", True)
+    + [_check_rows(m, f"(SELECT regionid AS region_id FROM {_last_day('region', REGION_COLS)})", "region_id", True)
        for m in ("stg_region", "dim_region")]
-    + [_checks_of("stg_sales", f"(SELECT saleid AS sale_id, customerid AS customer_id, productid AS product_id, "
+    + [_check_rows("stg_sales", f"(SELECT saleid AS sale_id, customerid AS customer_id, productid AS product_id, "
                   f"saledate AS sale_date FROM {_LANDED_SALES_LAST_DAY})", c, False)
        for c in ("sale_id", "customer_id", "product_id", "sale_date")]
 )
