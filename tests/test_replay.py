@@ -103,3 +103,56 @@ def test_stored_replay_reopens_with_same_state(spark, data_dir):
         assert again.ctx.wh.read(db, table).count() == rp.ctx.wh.read(db, table).count()
     assert again.ctx.capture.versions("sales").count() == rp.ctx.capture.versions("sales").count()
     assert replay_store.load(spark, folder, "target", START, dt.date(2025, 7, 5)) is None
+
+
+def test_late_changes_and_reconciliation_match_brute_force(spark, data_dir):
+    from collections import Counter
+
+    from tidewater.plans import reports
+
+    folder = os.path.join(data_dir, "sf0.001")
+    ctx = LoadContext.open(spark, folder, "replay-late-test")
+    rp = daily.replay(ctx, START, END, mode="target", with_models=False, parallel=4)
+    runs = [(d, r.status, r.mark_before) for d, r in rp.loads if r.table_name == "sales"]
+    runs_df = spark.createDataFrame(runs, "run_day date, status string, mark_before timestamp_ntz")
+    got = sorted(
+        (tuple(r) for r in reports.late_changes(ctx.capture.versions("sales"), runs_df, "saleid").collect()),
+        key=repr,
+    )
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW src_sales AS SELECT * FROM read_parquet('{folder}/src_sales.parquet')")
+    want = []
+    for day, status, mark in runs:
+        # chosen version per source row on that day, kept only if it first appears that day
+        rows = con.execute(f"""
+            SELECT change_seq, saleid, last_updated_date FROM (
+              SELECT *, row_number() OVER (PARTITION BY src_row ORDER BY change_seq DESC) AS rn
+              FROM src_sales WHERE extract_day <= DATE '{day}')
+            WHERE rn = 1 AND NOT is_deleted AND extract_day = DATE '{day}'""").fetchall()
+        for seq, saleid, stamp in rows:
+            if status == "failed":
+                reason = "run_failed"
+            elif stamp is None:
+                reason = "null_stamp"
+            elif stamp <= mark:
+                reason = "not_after_mark"
+            else:
+                continue
+            want.append((seq, day, saleid, stamp, mark, reason))
+    assert got == sorted(want, key=repr)
+
+    landed = ctx.wh.read("raw", "sales")
+    source = ctx.capture.landed_snapshot("sales", END)
+    diff = reports.reconcile_multisets(landed, source, landed.columns)
+    _, final = simulate(folder, "target")
+    source_rows = con.execute(f"SELECT * FROM {landed_sql_for_end()}").fetchall()
+    lc, sc = Counter(final), Counter(source_rows)
+    want_diff = [
+        (*row, lc.get(row, 0), sc.get(row, 0)) for row in set(lc) | set(sc) if lc.get(row, 0) != sc.get(row, 0)
+    ]
+    assert sorted((tuple(r) for r in diff.collect()), key=repr) == sorted(want_diff, key=repr)
+
+
+def landed_sql_for_end() -> str:
+    return landed(source_as_of("sales", SALES_COLS, str(END)), SALES_COLS)
