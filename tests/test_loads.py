@@ -83,6 +83,8 @@ def test_target_mode_days(ctx):
     day3 = loads.incremental_load(ctx, D(2025, 7, 3))[0]
     # key 7 twice in the delta: the run fails, but the new column is still added
     assert (day3.status, day3.columns_added, day3.rows_updated) == ("failed", 1, 0)
+    audit = [tuple(r) for r in ctx.wh.read("audit", loads.DUPLICATE_AUDIT).collect()]
+    assert audit == [(D(2025, 7, 3), "item", 7, 2)]
     assert day3.mark_after == day3.mark_before
     assert [c for c, _ in ctx.wh.columns("raw", "item")] == ["itemid", "name", "last_updated_date", "color"]
 
