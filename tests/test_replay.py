@@ -156,3 +156,80 @@ def test_late_changes_and_reconciliation_match_brute_force(spark, data_dir):
 
 def landed_sql_for_end() -> str:
     return landed(source_as_of("sales", SALES_COLS, str(END)), SALES_COLS)
+
+
+def simulate_warehouse(folder: str, end: dt.date):
+    from tidewater.plans.oracles import (
+        CUSTOMER_COLS, FACT_COLUMN_LIST, FACT_OF, PRODUCT_COLS, REGION_COLS, STG_CUSTOMER_OF, STG_PRODUCT_OF,
+        STG_REGION_OF,
+    )
+
+    specs = {
+        "customer": (CUSTOMER_COLS, "customerid"), "product": (PRODUCT_COLS, "productid"),
+        "region": (REGION_COLS, "regionid"), "sales": (SALES_COLS, "saleid"),
+    }
+    marts = {
+        "dim_customer": ("customer", STG_CUSTOMER_OF, "customer_key, customer_id, customer_name, last_updated_date", "customer_key"),
+        "dim_product": ("product", STG_PRODUCT_OF, "product_key, product_id, product_name, last_updated_date", "product_key"),
+        "dim_region": ("region", STG_REGION_OF, "region_key, region_id, region_name, last_updated_date", "region_key"),
+        "fct_sales": ("sales", FACT_OF, FACT_COLUMN_LIST, "fact_sales_key"),
+    }
+    con = duckdb.connect()
+    for t in specs:
+        con.execute(f"CREATE VIEW src_{t} AS SELECT * FROM read_parquet('{folder}/src_{t}.parquet')")
+
+    def count(sql):
+        return con.execute(sql).fetchall()[0][0]
+
+    def replace(table, sql):
+        con.execute(f"CREATE OR REPLACE TABLE {table}_next AS {sql}")
+        con.execute(f"DROP TABLE IF EXISTS {table}")
+        con.execute(f"ALTER TABLE {table}_next RENAME TO {table}")
+
+    for t, (cols, _) in specs.items():
+        con.execute(f"CREATE TABLE l_{t} AS SELECT * FROM {landed(source_as_of(t, cols, str(START)), cols)}")
+    for m, (t, stg, mcols, _) in marts.items():
+        con.execute(f"CREATE TABLE {m} AS SELECT {mcols} FROM ({stg.replace('{src}', 'l_' + t)})")
+    reports = []
+    day = START + dt.timedelta(days=1)
+    while day <= end:
+        failed = False
+        for t, (cols, key) in specs.items():
+            mark = count(f"SELECT coalesce(max(last_updated_date), {FLOOR}) FROM l_{t}")
+            snapshot = source_as_of(t, cols, str(day))
+            con.execute(f"CREATE OR REPLACE TABLE d AS SELECT * FROM {landed(f'(SELECT * FROM {snapshot} WHERE last_updated_date > ?)', cols)}", [mark])
+            if count(f"SELECT count(*) FROM (SELECT {key} FROM d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"):
+                failed = True
+            elif count("SELECT count(*) FROM d"):
+                replace(f"l_{t}", f"SELECT * FROM {merge(f'l_{t}', 'd', key, cols)}")
+        if not failed:
+            for m, (t, stg, mcols, key) in marts.items():
+                mark = count(f"SELECT coalesce(max(last_updated_date), {FLOOR}) FROM {m}")
+                con.execute(f"CREATE OR REPLACE TABLE md AS SELECT {mcols} FROM ({stg.replace('{src}', 'l_' + t)}) WHERE last_updated_date > ?", [mark])
+                n = count("SELECT count(*) FROM md")
+                dups = count(f"SELECT count(*) FROM (SELECT {key} FROM md WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)")
+                merged = 0
+                if n and not dups:
+                    replace(m, f"SELECT * FROM {merge(m, 'md', key, mcols)}")
+                    merged = n
+                reports.append((day, m, count(f"SELECT count(*) FROM {m}"), merged))
+        day += dt.timedelta(days=1)
+    finals = {m: sorted(con.execute(f"SELECT * FROM {m}").fetchall(), key=repr) for m in marts}
+    return sorted(reports, key=repr), finals
+
+
+def test_warehouse_replay_matches_simulation(spark, data_dir):
+    from tidewater.plans.models import FACT_COLUMNS
+
+    folder = os.path.join(data_dir, "sf0.001")
+    end = dt.date(2025, 7, 6)
+    ctx = LoadContext.open(spark, folder, "warehouse-sim-test")
+    rp = daily.replay(ctx, START, end, with_models=True, parallel=4)
+    got = sorted(((d, r.model, r.row_count, r.rows_merged) for d, r in rp.models if r.kind == "table"), key=repr)
+    want, finals = simulate_warehouse(folder, end)
+    assert got == want
+    for mart, rows in finals.items():
+        df = ctx.wh.read("mart", mart)
+        if mart == "fct_sales":
+            df = df.select(*FACT_COLUMNS)
+        assert sorted((tuple(r) for r in df.collect()), key=repr) == rows
