@@ -165,3 +165,12 @@ def test_resumed_control_run_appends_null_keys_once_more(spark, tmp_path):
     # the delta holds a2, e and the NULL-key row n: the rerun appends n once more
     assert run(False) == 6
     assert run(True) == 7
+
+
+def test_full_load_replace_twice_gives_the_same_tables(ctx):
+    first = [(r.table_name, r.status, r.rows_loaded) for r in loads.full_load(ctx, D(2025, 7, 3))]
+    rows_first = rows(ctx.wh.read("raw", "item"))
+    second = [(r.table_name, r.status, r.rows_loaded) for r in loads.full_load(ctx, D(2025, 7, 3))]
+    assert first == second == [("item", "loaded", 7), ("ghost", "skipped", None)]
+    assert rows(ctx.wh.read("raw", "item")) == rows_first
+    assert [c for c, _ in ctx.wh.columns("raw", "item")] == ["itemid", "name", "last_updated_date", "color"]
