@@ -9,6 +9,7 @@ on HDFS or an object store as well as on local disk.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,14 +18,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own (the only
+    executor is the driver); on a cluster the setting must name shared storage.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_SETTING, None
     )
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.conf.set(CHECKPOINT_SETTING, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
