@@ -17,3 +17,29 @@ def test_csv_round_trip(spark, tmp_path):
     text = "".join(p.read_text() for p in (tmp_path / "out").rglob("*.txt"))
     assert '" lead"' in text and '"trail "' in text and '"a\tb"' in text and '"q""uote"' in text
     assert text.count("id,name,t\n") == len(list((tmp_path / "out").rglob("*.txt")))
+
+
+def test_export_job_reads_back_every_customer_exactly(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from tidewater.plans import jobs
+    from tidewater.plans.oracles import landed, source_as_of
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = sorted((tuple(r) for r in jobs.export_table_csv(spark, folder).collect()), key=repr)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW src_customer AS SELECT * FROM read_parquet('{folder}/src_customer.parquet')")
+    cols = "customerid, customername, last_updated_date, segment"
+    rows = con.execute(f"SELECT * FROM {landed(source_as_of('customer', cols, '2025-08-15'), cols)}").fetchall()
+    want = [
+        (
+            None if i is None else str(i),
+            name,
+            None if t is None else t.strftime("%Y-%m-%d %H:%M:%S.") + f"{t.microsecond // 1000:03d}",
+            seg,
+        )
+        for i, name, t, seg in rows
+    ]
+    assert got == sorted(want, key=repr)
