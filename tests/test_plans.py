@@ -60,3 +60,9 @@ def test_read_source_by_logical_name(ctx, spark):
     from tidewater.sources import read_source
 
     assert read_source(spark, "raw", "sales").count() == ctx.wh.row_count("raw", "sales")
+
+
+def test_staging_models_are_views(ctx, spark):
+    view = publish_staging(ctx.wh, "stg_customer")
+    assert spark.catalog.getTable("staging.stg_customer").tableType == "VIEW"
+    assert view.count() == ctx.wh.row_count("raw", "customer")
