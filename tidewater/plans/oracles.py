@@ -267,7 +267,26 @@ RUN_DATA_TESTS_SQL = " UNION ALL ".join(
        for c in ("sale_id", "customer_id", "product_id", "sale_date")]
 )
 
+_ARRIVALS = f"""(SELECT DISTINCT change_seq, {SALES_COLS.replace('last_updated_date', "date_trunc('millisecond', last_updated_date) AS last_updated_date")}
+  FROM src_sales WHERE NOT is_deleted)"""
+
+# every non-deleted arrival applied in change_seq order: the latest per key, NULL keys once per arrival
+STREAM_UPSERT_SALES_SQL = f"""
+WITH a AS {_ARRIVALS}
+SELECT {SALES_COLS} FROM a WHERE saleid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY saleid ORDER BY change_seq DESC) = 1
+UNION ALL SELECT {SALES_COLS} FROM a WHERE saleid IS NULL"""
+
+STREAM_FCT_SALES_SQL = f"""
+WITH a AS {_ARRIVALS},
+f AS (SELECT change_seq, * EXCLUDE (change_seq) FROM ({FACT_OF.replace('SELECT', 'SELECT change_seq,', 1).replace('{src}', 'a')}))
+SELECT {FACT_COLUMN_LIST} FROM f WHERE fact_sales_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY fact_sales_key ORDER BY change_seq DESC) = 1
+UNION ALL SELECT {FACT_COLUMN_LIST} FROM f WHERE fact_sales_key IS NULL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "stream_upsert_sales": STREAM_UPSERT_SALES_SQL,
+    "stream_fct_sales": STREAM_FCT_SALES_SQL,
     "run_data_tests": RUN_DATA_TESTS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
     "dim_product": DIM_PRODUCT_SQL,
