@@ -23,8 +23,8 @@ from tidewater.llm.common import Scratch
 from tidewater.llm.components import components
 
 BANDS, ROWS = 40, 6
-#: One bit of each minimum makes a sketch.  At similarity 0.8 two sketches differ in 24 of 240 bits on average, and in more than 50 about once in 10^7 pairs.
-MOST_BITS_APART = 50
+#: Four bits of each minimum make a sketch.  At similarity 0.8 two sketches differ in 45 of 240 places on average, and in more than 72 about 3 times in 10^6 pairs.
+MOST_APART, SKETCH_WORDS = 72, BANDS * ROWS // 16
 #: Centres that each document is confirmed against before the groups are formed.
 CENTRES = 3
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -62,7 +62,7 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def _signatures(k: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -74,18 +74,30 @@ def _signatures(k: int):
                     continue
                 least = minima(found)
                 bands = (least.reshape(BANDS, ROWS) * BAND_FACTORS).sum(axis=1, dtype=np.uint64)
-                bits = np.zeros(256, np.uint8)
-                bits[: len(least)] = (least >> np.uint64(32)) & np.uint64(1)
-                rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands.view(np.int64).tolist(), np.packbits(bits).view(np.int64).tolist()))
+                places = ((least >> np.uint64(32)) & np.uint64(15)).reshape(SKETCH_WORDS, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+                sketch = places.sum(axis=1, dtype=np.uint64)
+                rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands.view(np.int64).tolist(), sketch.view(np.int64).tolist()))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     return sign
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and sketches."""
+    sizes = [F.col(f"size_{x}") for x in (a, b)]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (_apart(a, b) <= MOST_APART)
+
+
 def _apart(a: str, b: str) -> Column:
-    """Bits in which two sketches differ."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(4)), F.lit(0))
+    """Places in which two sketches differ."""
+    total = F.lit(0)
+    for i in range(SKETCH_WORDS):
+        x = F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        total += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -119,19 +131,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    kinds = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
+    kinds = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
     signed = scratch.keep(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(_signatures(shingle_words), kinds))
     sets = scratch.keep(signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")
+        F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")
     ))
-    bits = lambda c: sets.select(F.col("doc").alias(c), F.col("bits").alias(f"bits_{c}"))
+    sketch = lambda c: sets.select(F.col("doc").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
 
     placed = sets.select("doc", F.posexplode("bands").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc")
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc", F.xxhash64("doc", "bucket")).alias("centre")).where("n > 1")
     members = scratch.keep(placed.join(shared.drop("n"), "bucket"))
 
     stars = members.where("doc <> centre").select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct()
-    stars = stars.join(bits("a"), "a").join(bits("b"), "b").select("a", "b", _apart("bits_a", "bits_b").alias("apart")).where(F.col("apart") <= MOST_BITS_APART)
+    stars = stars.join(sketch("a"), "a").join(sketch("b"), "b").where(_alike("a", "b", percent)).select("a", "b", _apart("a", "b").alias("apart"))
     nearest = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
     stars = scratch.keep(stars.withColumn("nearest", nearest).where(F.col("nearest") <= CENTRES).select("a", "b"))
     first = scratch.keep(_confirm(stars, docs, shingle_words, percent))
@@ -140,10 +152,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # What is left: pairs that share a bucket but no group.  The largest group of a bucket is not compared with itself.
     grouped = members.join(groups, members["doc"] == groups["node"], "left").select("bucket", "doc", F.coalesce("component", "doc").alias("grp"))
     largest = grouped.groupBy("bucket", "grp").count().groupBy("bucket").agg(F.max_by("grp", "count").alias("main"), F.count(F.lit(1)).alias("groups"))
-    open_ = scratch.keep(grouped.join(largest.where("groups > 1").drop("groups"), "bucket").join(bits("doc"), "doc"))
-    few = open_.where("grp <> main").select("bucket", F.col("doc").alias("a"), F.col("grp").alias("grp_a"), F.col("bits_doc").alias("bits_a"))
+    open_ = scratch.keep(grouped.join(largest.where("groups > 1").drop("groups"), "bucket").join(sketch("doc"), "doc"))
+    few = open_.where("grp <> main").select("bucket", F.col("doc").alias("a"), F.col("grp").alias("grp_a"), F.col("size_doc").alias("size_a"), F.col("sketch_doc").alias("sketch_a"))
     once = (F.col("grp") == F.col("main")) | (F.col("a") < F.col("doc"))
-    pairs = few.join(open_, "bucket").where((F.col("grp_a") != F.col("grp")) & once & (_apart("bits_a", "bits_doc") <= MOST_BITS_APART))
+    pairs = few.join(open_, "bucket").where((F.col("grp_a") != F.col("grp")) & once & _alike("a", "doc", percent))
     pairs = scratch.keep(pairs.select("a", F.col("doc").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     later = scratch.keep(_confirm(pairs, docs, shingle_words, percent))
     groups = scratch.keep(components(first.union(later), scratch))

@@ -2,8 +2,8 @@
 
 A page is a sequence of tokens: its tags and its pieces of text, each told apart
 by the elements around it.  Tokens of a host that occur equally often on each of
-its pages form an equivalence class.  Classes that are large and frequent enough,
-and whose surrounding element is in such a class too, make up the template; what
+its pages form an equivalence class.  Classes that are large and frequent enough
+make up the template, as far as the elements around them are as frequent; what
 varies between template tokens are the slots.  The text in the slots is the page's
 own, less menus, adverts and other parts that the markup names.
 """
@@ -131,7 +131,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float
     tokens = tokens.join(sites, "host").where(F.col("pages") >= least_share * F.col("all_pages"))
     classes = tokens.groupBy("host", "pages", "n", "vector").agg(F.count(F.lit(1)).alias("size"), F.collect_list(F.struct("token", "around", "is_text")).alias("held"))
     valid = classes.where(F.col("size") >= least_tokens).select("host", F.explode("held").alias("t")).select("host", "t.*")
-    outer = valid.where("not is_text").select("host", F.col("token").alias("around")).distinct()
+    outer = tokens.where("not is_text").select("host", F.col("token").alias("around")).distinct()
     return valid.where("is_text").join(outer, ["host", "around"], "left_semi").groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
