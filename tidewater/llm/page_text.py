@@ -52,6 +52,9 @@ def walk(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
         at, name = m.end(), (m[3] or "").lower()
         if not name:
             continue
+        if name == "br":
+            yield path, " ", False, chrome, main
+            continue
         block = name not in INLINE
         if m[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
@@ -93,8 +96,6 @@ def _blocks(tokens: Iterator[tuple[str, str, bool, bool, bool]]) -> str:
             if words := " ".join(html.unescape("".join(block)).split()):
                 blocks.append(words)
             block = []
-        else:
-            block.append("")
     return "\n\n".join(blocks)
 
 

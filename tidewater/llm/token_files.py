@@ -30,7 +30,7 @@ NO_ID = -(2**63)
 #: Token ids that close each document.
 END_ID = 0
 #: Stretches of text whose ids a worker remembers, and the longest worth remembering.
-CACHED, CACHED_LENGTH = 1_500_000, 48
+CACHED, CACHED_LENGTH = 1_100_000, 48
 
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray) -> bytes:

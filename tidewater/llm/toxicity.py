@@ -114,7 +114,7 @@ def fit(
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents per n-gram and class, summed over each task's rows before the shuffle."""
-    known, counts = BoundedCache(word_ngrams, CACHED_WORDS // 6), (Counter(), Counter())
+    known, counts = BoundedCache(word_ngrams, CACHED_WORDS // 15), (Counter(), Counter())
     schema = pa.schema([("ngram", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
     def out():
@@ -124,7 +124,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for b in batches:
         for text, toxic in zip(b["text"].to_pylist(), b["toxic"].to_pylist(), strict=True):
             counts[toxic > 0].update(_features(text, known))
-            if len(counts[0]) + len(counts[1]) > 1_000_000:
+            if len(counts[0]) + len(counts[1]) > 250_000:
                 yield out()
                 counts[0].clear(), counts[1].clear()
     yield out()
