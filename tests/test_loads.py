@@ -174,3 +174,12 @@ def test_full_load_replace_twice_gives_the_same_tables(ctx):
     assert first == second == [("item", "loaded", 7), ("ghost", "skipped", None)]
     assert rows(ctx.wh.read("raw", "item")) == rows_first
     assert [c for c, _ in ctx.wh.columns("raw", "item")] == ["itemid", "name", "last_updated_date", "color"]
+
+
+def test_an_unreadable_source_stops_only_its_own_table(spark, tmp_path):
+    specs = [dict(table_name="torn", key_column="itemid", change_column="last_updated_date", load_order=0), SPECS[0]]
+    torn = [dict(c, table_name="torn") for c in CATALOG]
+    folder = write_source_folder(tmp_path / "src", {"item": (ITEM, ROWS)}, CATALOG + torn, specs, CONTROL)
+    (tmp_path / "src" / "src_torn.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    broken, item = loads.incremental_load(LoadContext.open(spark, folder, "torn"), D(2025, 7, 1))
+    assert (broken.status, item.status) == ("failed", "loaded") and broken.message

@@ -87,22 +87,15 @@ def test_mart_lag_reads_the_marks_of_the_tables(spark, data_dir):
         assert row.lag_seconds == (raw_max - mart_max).total_seconds()
 
 
-def test_stored_replay_reopens_with_same_state(spark, data_dir):
-    from tidewater.plans import replay_store
-
+def test_registering_again_restores_the_catalog(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    ctx = LoadContext.open(spark, folder, "replay-store-test")
-    end = dt.date(2025, 7, 3)
-    rp = daily.replay(ctx, START, end, with_models=True, parallel=4)
-    replay_store.save(rp, folder)
-    again = replay_store.load(spark, folder, "target", START, end)
-    assert again is not None
-    assert sorted(map(tuple, again.load_frame().collect()), key=repr) == sorted(map(tuple, rp.load_frame().collect()), key=repr)
-    assert sorted(map(tuple, again.model_frame().collect()), key=repr) == sorted(map(tuple, rp.model_frame().collect()), key=repr)
-    for db, table in [("raw", "sales"), ("raw", "customer"), ("mart", "fct_sales")]:
-        assert again.ctx.wh.read(db, table).count() == rp.ctx.wh.read(db, table).count()
-    assert again.ctx.capture.versions("sales").count() == rp.ctx.capture.versions("sales").count()
-    assert replay_store.load(spark, folder, "target", START, dt.date(2025, 7, 5)) is None
+    first = LoadContext.open(spark, folder, "register-first")
+    daily.replay(first, START, dt.date(2025, 7, 3), with_models=True, parallel=4)
+    rows = spark.table("raw.sales").count(), spark.table("mart.fct_sales").count()
+    second = LoadContext.open(spark, folder, "register-second")
+    daily.first_day(second, START, with_models=False, parallel=4)
+    first.wh.register()
+    assert (spark.table("raw.sales").count(), spark.table("mart.fct_sales").count()) == rows
 
 
 def test_late_changes_and_reconciliation_match_brute_force(spark, data_dir):

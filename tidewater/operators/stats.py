@@ -31,9 +31,10 @@ def profile_delta(delta: DataFrame, key: str, stamp: str | None, partition_expr:
     aggs = [F.count(F.lit(1)).alias("n")]
     if stamp is not None:
         aggs.append(F.max(_q(stamp)).alias("m"))
-    if partition_expr is not None:
-        aggs.append(F.collect_set(F.expr(partition_expr)).alias("p"))
-    per_key = delta.groupBy(_q(key)).agg(*aggs)
+    keys = [F.col(_q(key))]
+    if partition_expr is not None:  # it follows from the key, so this splits no key
+        keys.append(F.expr(partition_expr).alias("_part"))
+    per_key = delta.groupBy(*keys).agg(*aggs)
     total = [
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(
@@ -42,7 +43,7 @@ def profile_delta(delta: DataFrame, key: str, stamp: str | None, partition_expr:
     ]
     total.append(F.max("m").alias("mark") if stamp is not None else F.lit(None).alias("mark"))
     if partition_expr is not None:
-        total.append(F.array_distinct(F.flatten(F.collect_list("p"))).alias("parts"))
+        total.append(F.collect_set("_part").alias("parts"))
     r = per_key.agg(*total).first()
     parts = sorted(r["parts"] or []) if partition_expr is not None else None
     return DeltaProfile(int(r["rows"]), int(r["dups"]), r["mark"], parts)

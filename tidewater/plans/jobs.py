@@ -30,7 +30,7 @@ from tidewater.operators.stats import profile_delta
 from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import control_watermark as control_marks
 from tidewater.operators.watermarks import target_watermark as target_mark
-from tidewater.plans import daily, loads, replay_store, reports
+from tidewater.plans import daily, loads, reports
 from tidewater.plans.context import LoadContext
 from tidewater.plans.models import (
     FACT_COLUMNS,
@@ -45,6 +45,7 @@ from tidewater.sinks.csv import export_csv, read_csv_text
 from tidewater.sources.capture import ChangeCapture, landed_form
 from tidewater.sources.catalog import SourceCatalog, describe_columns, map_types, read_load_specs
 from tidewater.streaming.upserts import StreamMerge, run_stream_merge
+from tidewater.workspace import file_versions
 
 D = dt.date
 DAY0 = D(2025, 8, 14)
@@ -416,24 +417,22 @@ _REPLAY_LOCK = threading.Lock()
 
 
 def shared_replay(spark: SparkSession, source_dir: str, mode: str = "target") -> daily.Replay:
-    """The daily job replayed over the capture span, run once per source folder.
+    """The daily job replayed over the capture span.
 
-    Reused within the session from memory and across processes from the
-    state a finished replay leaves in the shared checkpoint folder.
+    Within a session the reports on one replay share it as long as the source
+    files stay the same; its tables are registered again each time, as other jobs
+    use the same names.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), mode)
+    key = (spark.sparkContext.applicationId, mode, source_dir.rstrip("/"), file_versions(spark, source_dir))
     with _REPLAY_LOCK:
         got = _REPLAYS.get(key)
         if got is not None and got.ctx.wh.workspace.exists(got.ctx.wh.workspace.root):
+            got.ctx.wh.register()
             return got
         cap = _capture(spark, source_dir)
         first, last = daily.span_of(cap, read_load_specs(spark, _src(source_dir, "load_specs")))
-        got = replay_store.load(spark, source_dir, mode, first, last)
-        if got is None:
-            ctx = LoadContext.open(spark, source_dir, f"replay-{mode}")
-            got = daily.replay(ctx, first, last, mode=mode, with_models=(mode == "target"), parallel=4)
-            replay_store.save(got, source_dir)
-        _REPLAYS[key] = got
+        ctx = LoadContext.open(spark, source_dir, f"replay-{mode}")
+        got = _REPLAYS[key] = daily.replay(ctx, first, last, mode=mode, with_models=(mode == "target"), parallel=4)
         return got
 
 

@@ -20,6 +20,7 @@ and inserts while writing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Callable
@@ -36,6 +37,8 @@ from tidewater.sources.capture import landed_form
 from tidewater.sources.catalog import TableSpec
 from tidewater.warehouse import Layout, key_range_layout
 
+log = logging.getLogger(__name__)
+
 LOADED, NO_CHANGE, FAILED, SKIPPED = "loaded", "no_change", "failed", "skipped"
 
 LOAD_REPORT_SCHEMA = (
@@ -57,6 +60,7 @@ class LoadReport:
     columns_added: int | None = None
     mark_before: dt.datetime | None = None
     mark_after: dt.datetime | None = None
+    message: str | None = None  # why the table failed, when an error stopped it
 
     def row(self) -> tuple:
         d = asdict(self)
@@ -246,12 +250,17 @@ def incremental_load(
     """One incremental run over all specs, in load order; a failed table does not stop the others."""
     if mode == "control":
         ctx.ensure_control()
-    return _map(
-        ctx,
-        lambda s: incremental_load_table(ctx, s, day, mode, load_time, on_merged),
-        ctx.specs,
-        parallel,
-    )
+    if mode not in ("target", "control"):
+        raise ValueError(f"unknown incremental mode {mode!r}")
+
+    def load(spec: TableSpec) -> LoadReport:
+        try:
+            return incremental_load_table(ctx, spec, day, mode, load_time, on_merged)
+        except Exception as error:
+            log.exception("loading %s failed", spec.table_name)
+            return LoadReport(spec.table_name, FAILED, message=str(error))
+
+    return _map(ctx, load, ctx.specs, parallel)
 
 
 def reports_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:

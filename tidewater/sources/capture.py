@@ -121,17 +121,6 @@ class ChangeCapture:
             self._index[table] = idx
             return idx
 
-    def indexed_tables(self) -> list[str]:
-        return sorted(self._index)
-
-    def index_location(self, table: str) -> str:
-        return self.workspace.path("source_index", table)
-
-    def reopen_index(self, table: str, location: str) -> None:
-        """Use a version index an earlier run wrote at ``location``."""
-        with self._lock:
-            self._index[table] = self.spark.read.schema(self.build_index(table).schema).parquet(location)
-
     def _stamp_column(self, table: str) -> str | None:
         names = [c.name for c in self.catalog.columns(table)]
         return "last_updated_date" if "last_updated_date" in names else None

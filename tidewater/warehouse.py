@@ -542,13 +542,10 @@ class Warehouse:
                 self._views[name] = select_sql
         return self.spark.table(f"{self.staging}.{name}")
 
-    def reopen(self, db: str, name: str, state: TableState) -> None:
-        """Track a table version an earlier run of this workspace wrote, without re-publishing it."""
-        with self._lock:
-            self._tables[(db, name)] = state
-            number = state.location.rsplit("/v", 1)[-1]
-            if number.isdigit():
-                self._version = max(self._version, int(number))
+    def register(self) -> None:
+        """Point the catalog names at this warehouse's tables again."""
+        for (db, name), state in list(self._tables.items()):
+            self._swap(db, name, state)
 
     def attach(self, db: str, name: str, state: TableState) -> None:
         """Register a table another run wrote; it is read, never removed, by this warehouse."""
