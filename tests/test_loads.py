@@ -54,7 +54,7 @@ CONTROL = [dict(table_name="ITEM", last_updated_date=ts("2025-06-30 10:00:00"),
 @pytest.fixture(params=[50_000_000, 2], ids=["one-range", "key-ranges-of-2"])
 def ctx(spark, tmp_path, request):
     folder = write_source_folder(tmp_path / "src", {"item": (ITEM, ROWS)}, CATALOG, SPECS, CONTROL)
-    c = LoadContext.open(spark, folder, "test")
+    c = LoadContext.open(spark, folder, "test", fresh=True)
     c.rows_per_partition = request.param
     return c
 
@@ -144,7 +144,7 @@ def test_resumed_control_run_appends_null_keys_once_more(spark, tmp_path):
 
     def run(interrupt: bool) -> int:
         folder = write_source_folder(tmp_path / f"src-{interrupt}", {"item": (ITEM, ROWS)}, CATALOG, SPECS, early)
-        c = LoadContext.open(spark, folder, "resume-test")
+        c = LoadContext.open(spark, folder, "resume-test", fresh=True)
         loads.full_load(c, D(2025, 7, 1))
         c.ensure_control()
         if interrupt:
@@ -181,5 +181,5 @@ def test_an_unreadable_source_stops_only_its_own_table(spark, tmp_path):
     torn = [dict(c, table_name="torn") for c in CATALOG]
     folder = write_source_folder(tmp_path / "src", {"item": (ITEM, ROWS)}, CATALOG + torn, specs, CONTROL)
     (tmp_path / "src" / "src_torn.parquet").write_bytes(b"made up for the test: not a Parquet file")
-    broken, item = loads.incremental_load(LoadContext.open(spark, folder, "torn"), D(2025, 7, 1))
+    broken, item = loads.incremental_load(LoadContext.open(spark, folder, "torn", fresh=True), D(2025, 7, 1))
     assert (broken.status, item.status) == ("failed", "loaded") and broken.message

@@ -19,7 +19,7 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def ctx(spark, data_dir):
-    c = LoadContext.open(spark, os.path.join(data_dir, "sf0.001"), "plans-test")
+    c = LoadContext.open(spark, os.path.join(data_dir, "sf0.001"), "plans-test", fresh=True)
     loads.full_load(c, dt.date(2025, 8, 14))
     return c
 

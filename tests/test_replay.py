@@ -55,7 +55,7 @@ def simulate(folder: str, mode: str):
 @pytest.mark.parametrize("mode", ["target", "control"])
 def test_replay_matches_simulation(spark, data_dir, mode):
     folder = os.path.join(data_dir, "sf0.001")
-    ctx = LoadContext.open(spark, folder, f"replay-test-{mode}")
+    ctx = LoadContext.open(spark, folder, f"replay-test-{mode}", fresh=True)
     rp = daily.replay(ctx, START, END, mode=mode, with_models=False, parallel=4)
     got = [
         (d, r.status, r.rows_extracted, r.rows_updated, r.rows_inserted, r.mark_before, r.mark_after)
@@ -75,7 +75,7 @@ def test_mart_lag_reads_the_marks_of_the_tables(spark, data_dir):
     from pyspark.sql import functions as F
 
     folder = os.path.join(data_dir, "sf0.001")
-    ctx = LoadContext.open(spark, folder, "replay-lag-test")
+    ctx = LoadContext.open(spark, folder, "replay-lag-test", fresh=True)
     rp = daily.replay(ctx, START, dt.date(2025, 7, 4), with_models=True, parallel=4)
     last = {r.model: r for r in rp.lag_frame().where(F.col("run_day") == dt.date(2025, 7, 4)).collect()}
     landing = {"dim_customer": "customer", "dim_product": "product", "dim_region": "region", "fct_sales": "sales"}
@@ -89,10 +89,10 @@ def test_mart_lag_reads_the_marks_of_the_tables(spark, data_dir):
 
 def test_registering_again_restores_the_catalog(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    first = LoadContext.open(spark, folder, "register-first")
+    first = LoadContext.open(spark, folder, "register-first", fresh=True)
     daily.replay(first, START, dt.date(2025, 7, 3), with_models=True, parallel=4)
     rows = spark.table("raw.sales").count(), spark.table("mart.fct_sales").count()
-    second = LoadContext.open(spark, folder, "register-second")
+    second = LoadContext.open(spark, folder, "register-second", fresh=True)
     daily.first_day(second, START, with_models=False, parallel=4)
     first.wh.register()
     assert (spark.table("raw.sales").count(), spark.table("mart.fct_sales").count()) == rows
@@ -104,7 +104,7 @@ def test_late_changes_and_reconciliation_match_brute_force(spark, data_dir):
     from tidewater.plans import reports
 
     folder = os.path.join(data_dir, "sf0.001")
-    ctx = LoadContext.open(spark, folder, "replay-late-test")
+    ctx = LoadContext.open(spark, folder, "replay-late-test", fresh=True)
     rp = daily.replay(ctx, START, END, mode="target", with_models=False, parallel=4)
     runs = [(d, r.status, r.mark_before) for d, r in rp.loads if r.table_name == "sales"]
     runs_df = spark.createDataFrame(runs, "run_day date, status string, mark_before timestamp_ntz")
@@ -216,7 +216,7 @@ def test_warehouse_replay_matches_simulation(spark, data_dir):
 
     folder = os.path.join(data_dir, "sf0.001")
     end = dt.date(2025, 7, 6)
-    ctx = LoadContext.open(spark, folder, "warehouse-sim-test")
+    ctx = LoadContext.open(spark, folder, "warehouse-sim-test", fresh=True)
     rp = daily.replay(ctx, START, end, with_models=True, parallel=4)
     got = sorted(((d, r.model, r.row_count, r.rows_merged) for d, r in rp.models if r.kind == "table"), key=repr)
     want, finals = simulate_warehouse(folder, end)

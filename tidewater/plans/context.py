@@ -60,9 +60,13 @@ class LoadContext:
         source_columns: str = "source_columns",
         load_specs: str = "load_specs",
         batch_control: str = "batch_control",
+        fresh: bool = False,
     ) -> "LoadContext":
         """Open a run over a folder of capture logs and configuration tables.
 
+        The run goes on from the landing, mart and control tables that the
+        session's catalog holds; ``fresh`` starts without them.
+
         The folder holds ``src_<table>.parquet`` capture logs plus the source
         catalog, the load specs and the initial control table, each a Parquet
         table named as given.
@@ -72,7 +76,7 @@ class LoadContext:
         catalog = SourceCatalog.read(spark, f"{source_dir}/{source_columns}.parquet")
         capture = ChangeCapture(spark, source_dir, catalog, workspace=ws)
         specs = read_load_specs(spark, f"{source_dir}/{load_specs}.parquet")
-        wh = Warehouse(spark, ws)
+        wh = Warehouse(spark, ws, fresh=fresh)
         return cls(spark, catalog, capture, specs, wh, f"{source_dir}/{batch_control}.parquet")
 
     def spec(self, table: str) -> TableSpec:

@@ -35,6 +35,7 @@ from tidewater.plans.context import LoadContext
 from tidewater.plans.models import (
     FACT_COLUMNS,
     MARTS,
+    SALE_MONTH,
     STAGING_MODELS,
     apply_staging,
     materialize_incremental,
@@ -45,6 +46,7 @@ from tidewater.sinks.csv import export_csv, read_csv_text
 from tidewater.sources.capture import ChangeCapture, landed_form
 from tidewater.sources.catalog import SourceCatalog, describe_columns, map_types, read_load_specs
 from tidewater.streaming.upserts import StreamMerge, run_stream_merge
+from tidewater.warehouse import key_range_layout
 from tidewater.workspace import file_versions
 
 D = dt.date
@@ -64,6 +66,11 @@ def _catalog(spark: SparkSession, source_dir: str) -> SourceCatalog:
     return SourceCatalog.read(spark, _src(source_dir, "source_columns"))
 
 
+def _new_run(spark: SparkSession, source_dir: str, label: str) -> LoadContext:
+    """A run that starts without the tables of earlier jobs."""
+    return LoadContext.open(spark, source_dir, label, fresh=True)
+
+
 def _capture(spark: SparkSession, source_dir: str) -> ChangeCapture:
     return ChangeCapture(spark, source_dir, _catalog(spark, source_dir))
 
@@ -77,7 +84,7 @@ def read_source_as_of(spark: SparkSession, source_dir: str, day: dt.date = DAY1)
 def incremental_scan(spark: SparkSession, source_dir: str, day: dt.date = DAY1,
                      mark: dt.datetime = SCAN_MARK) -> DataFrame:
     """Source sales rows changed strictly after ``mark``, filtered in the scan of the version index."""
-    ctx = LoadContext.open(spark, source_dir, "incremental-scan")
+    ctx = _new_run(spark, source_dir, "incremental-scan")
     return ctx.capture.changed_since("sales", day, "last_updated_date", mark)
 
 
@@ -142,13 +149,13 @@ def _landed(ctx: LoadContext, table: str) -> DataFrame:
 
 def full_load_replace(spark: SparkSession, source_dir: str, day: dt.date = DAY1) -> DataFrame:
     """Replace every landing table with the source on ``day``; one report row per spec."""
-    ctx = LoadContext.open(spark, source_dir, "full-load-replace")
+    ctx = _new_run(spark, source_dir, "full-load-replace")
     return loads.full_reports_frame(spark, loads.full_load(ctx, day, "replace", parallel=4))
 
 
 def full_load_append(spark: SparkSession, source_dir: str, first: dt.date = DAY0, second: dt.date = DAY1) -> DataFrame:
     """Append-mode full loads on two days into an empty catalog; returns raw.customer."""
-    ctx = LoadContext.open(spark, source_dir, "full-load-append")
+    ctx = _new_run(spark, source_dir, "full-load-append")
     for day in (first, second):
         loads.full_load(ctx, day, "append")
     return _landed(ctx, "customer")
@@ -156,7 +163,7 @@ def full_load_append(spark: SparkSession, source_dir: str, first: dt.date = DAY0
 
 def target_watermark(spark: SparkSession, source_dir: str, day: dt.date = DAY1) -> DataFrame:
     """Each landed table's greatest change stamp after a full load (floor when none)."""
-    ctx = LoadContext.open(spark, source_dir, "target-watermark")
+    ctx = _new_run(spark, source_dir, "target-watermark")
     loads.full_load(ctx, day, "replace", parallel=4)
     parts = [
         target_mark(_landed(ctx, t), ctx.spec(t).change_column).select(F.lit(t).alias("table_name"), "mark")
@@ -169,7 +176,7 @@ def target_watermark(spark: SparkSession, source_dir: str, day: dt.date = DAY1)
 
 
 def _two_day(spark, source_dir, label, mode="target", d0=DAY0, d1=DAY1):
-    ctx = LoadContext.open(spark, source_dir, label)
+    ctx = _new_run(spark, source_dir, label)
     loads.full_load(ctx, d0, "replace", parallel=4)
     reps = loads.incremental_load(ctx, d1, mode, parallel=1 if mode == "control" else 4)
     return ctx, reps
@@ -219,13 +226,13 @@ def rerun_load_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.reports_frame(spark, loads.incremental_load(ctx, DAY1, "target", parallel=4))
 
 
-class _Interrupted(RuntimeError):
-    pass
+class _Interrupted(BaseException):
+    """Stops a whole run, as a lost process would; table errors are caught and reported."""
 
 
 def resume_interrupted_load(spark: SparkSession, source_dir: str, table: str = "sales") -> DataFrame:
     """A control-mode run stops after merging ``table`` but before its control row; the day is rerun."""
-    ctx = LoadContext.open(spark, source_dir, "resume-interrupted")
+    ctx = _new_run(spark, source_dir, "resume-interrupted")
     loads.full_load(ctx, DAY0, "replace", parallel=4)
     ctx.ensure_control()
 
@@ -243,7 +250,7 @@ def resume_interrupted_load(spark: SparkSession, source_dir: str, table: str = "
 
 def sync_landing_schema(spark: SparkSession, source_dir: str, skip: str = "product") -> DataFrame:
     """Create missing landing tables and append new columns; one row per column created or added."""
-    ctx = LoadContext.open(spark, source_dir, "sync-schema")
+    ctx = _new_run(spark, source_dir, "sync-schema")
     specs = ctx.specs
     ctx.specs = [s for s in specs if s.table_name != skip]
     loads.full_load(ctx, DAY0, "replace", parallel=4)
@@ -253,7 +260,7 @@ def sync_landing_schema(spark: SparkSession, source_dir: str, skip: str = "produ
 
 def upsert_by_key(spark: SparkSession, source_dir: str, table: str = "sales") -> DataFrame:
     """Merge the rows whose latest version first appears on the second day, whatever their stamps."""
-    ctx = LoadContext.open(spark, source_dir, "upsert-by-key")
+    ctx = _new_run(spark, source_dir, "upsert-by-key")
     loads.full_load(ctx, DAY0, "replace", parallel=4)
     spec = ctx.spec(table)
     delta = landed_form(ctx.capture.changed_on(table, DAY1), ctx.catalog.columns(table, DAY1)).persist()
@@ -269,7 +276,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str, table: str = "sales") ->
 
 # -- staging, marts and checks --------------------------------------------------
 def _staged(spark, source_dir, label, day=LAST_DAY):
-    ctx = LoadContext.open(spark, source_dir, label)
+    ctx = _new_run(spark, source_dir, label)
     loads.full_load(ctx, day, "replace", parallel=4)
     return ctx
 
@@ -291,7 +298,7 @@ def stg_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _two_builds(spark, source_dir, mart, d0=DAY0, d1=DAY1, unique_key=None):
-    ctx = LoadContext.open(spark, source_dir, f"two-builds-{mart}")
+    ctx = _new_run(spark, source_dir, f"two-builds-{mart}")
     m = MARTS[mart]
     loads.full_load(ctx, d0, "replace", parallel=4)
     view = publish_staging(ctx.wh, m.staging)
@@ -396,7 +403,7 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily job on the second day, after a full load and first builds on the first."""
-    ctx = LoadContext.open(spark, source_dir, "refresh-warehouse")
+    ctx = _new_run(spark, source_dir, "refresh-warehouse")
     daily.first_day(ctx, DAY0, with_models=True, parallel=4)
     _, models = daily.refresh_warehouse(ctx, DAY1, parallel=4)
     return spark.createDataFrame([m.row() for m in models], daily.MODEL_REPORT_SCHEMA)
@@ -404,7 +411,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_table_csv(spark: SparkSession, source_dir: str, table: str = "customer", day: dt.date = DAY1) -> DataFrame:
     """Export the landed table to CSV and read the files back, every field as text."""
-    ctx = LoadContext.open(spark, source_dir, "export-csv")
+    ctx = _new_run(spark, source_dir, "export-csv")
     landed = ctx.capture.landed_snapshot(table, day)
     path = ctx.wh.workspace.path("export", table)
     export_csv(landed, path)
@@ -431,7 +438,7 @@ def shared_replay(spark: SparkSession, source_dir: str, mode: str = "target") ->
             return got
         cap = _capture(spark, source_dir)
         first, last = daily.span_of(cap, read_load_specs(spark, _src(source_dir, "load_specs")))
-        ctx = LoadContext.open(spark, source_dir, f"replay-{mode}")
+        ctx = _new_run(spark, source_dir, f"replay-{mode}")
         got = _REPLAYS[key] = daily.replay(ctx, first, last, mode=mode, with_models=(mode == "target"), parallel=4)
         return got
 
@@ -531,7 +538,7 @@ def reconcile_landing_to_source(spark: SparkSession, source_dir: str) -> DataFra
 def rebuild_fct_sales_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop the fact and rebuild it from the replayed landing as a first build."""
     rp = shared_replay(spark, source_dir)
-    ctx = LoadContext.open(spark, source_dir, "rebuild-fct")
+    ctx = _new_run(spark, source_dir, "rebuild-fct")
     src = rp.ctx.wh
     for t in src.tables(src.raw):
         ctx.wh.attach(ctx.wh.raw, t, src.state(src.raw, t))
@@ -558,18 +565,13 @@ def delta_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- streams ------------------------------------------------------------------------
-def _stream_into(spark, source_dir, label, table, key, shape, columns, db="raw"):
-    ctx = LoadContext.open(spark, source_dir, label)
-    cap = ctx.capture
-    wh = ctx.wh
-    merge = StreamMerge(wh, getattr(wh, db), table, key, shape, columns)
-    checkpoint = wh.workspace.path("streams", table, "checkpoint")
+def _stream_into(spark, source_dir, label, table, key, shape, columns, layout, db="raw"):
+    ctx = _new_run(spark, source_dir, label)
+    cap, wh = ctx.capture, ctx.wh
+    merge = StreamMerge(wh, getattr(wh, db), table, key, shape, columns, layout)
     # a one-file glob: the stream source lists it relative to the folder
-    glob = cap.path("sales")[:-1] + "[t]"
-    base = cap.source_dir
-    run_stream_merge(spark, glob, base, cap.schema("sales"), merge, checkpoint)
-    # a restart from the same checkpoint finds nothing new and repeats nothing
-    run_stream_merge(spark, glob, base, cap.schema("sales"), merge, checkpoint)
+    run_stream_merge(spark, cap.path("sales")[:-1] + "[t]", cap.source_dir, cap.schema("sales"), merge,
+                     wh.workspace.path("streams", table, "checkpoint"))
     return wh.read(getattr(wh, db), table)
 
 
@@ -582,7 +584,7 @@ def stream_upsert_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         return landed_form(batch, cols, keep=["change_seq"])
 
     return _stream_into(spark, source_dir, "stream-upsert", "sales", "saleid", shape,
-                        cat.landing_columns("sales"))
+                        cat.landing_columns("sales"), key_range_layout("saleid", 50_000_000))
 
 
 def stream_fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -595,7 +597,7 @@ def stream_fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         return staged.select("change_seq", *FACT_COLUMNS)
 
     return _stream_into(spark, source_dir, "stream-fct", "fct_sales", "fact_sales_key", shape,
-                        FACT_TYPES, db="mart")
+                        FACT_TYPES, SALE_MONTH, db="mart")
 
 
 FACT_TYPES = [

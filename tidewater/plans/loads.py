@@ -147,7 +147,8 @@ def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout
 
     Daily deltas mostly hold new keys and recently created rows, so a merge
     on the key rewrites a few ranges rather than the whole table.  One small
-    aggregate (row count and key span) sizes the ranges.
+    aggregate (row count and key span) gives how densely keys are used, so a
+    small first load does not fix narrow ranges for good.
     """
     types = dict(rows.dtypes)
     if types.get(spec.key_column) not in INTEGRAL_TYPES:
@@ -155,10 +156,8 @@ def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout
     r = rows.agg(F.count(F.lit(1)), F.min(spec.key_column), F.max(spec.key_column)).first()
     n, lo, hi = r[0], r[1], r[2]
     if lo is None:
-        return key_range_layout(spec.key_column, 1 << 40)
-    ranges = max(1, -(-n // ctx.rows_per_partition))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    return key_range_layout(spec.key_column, width)
+        return key_range_layout(spec.key_column, ctx.rows_per_partition)
+    return key_range_layout(spec.key_column, -(-(hi - lo + 1) * ctx.rows_per_partition // n))
 
 
 def full_load(ctx: LoadContext, day: dt.date, mode: str = "replace", parallel: int = 1) -> list[FullReport]:

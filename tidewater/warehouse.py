@@ -10,16 +10,22 @@ failed write leaves the table as it was.
 Adding columns is metadata only (``ALTER TABLE ... ADD COLUMNS``): older files
 simply read NULL there, so schema evolution never rewrites data.
 
-Each table also records its high-water mark (the greatest change stamp it
-holds) as a table property, written with the data, so reading the mark needs
-no scan.
+The catalog is the only record of what is stored, so a later run, also in
+another process on the same metastore, goes on from the tables it finds: their
+columns, partitions and greatest stamps.
+
+A table with columns of its own bookkeeping (a partition column, the sequence
+number of a streamed row) is stored in ``<database>_data``; under its own name
+stands a view of the columns that its users know.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import asdict, dataclass, field
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,7 +35,8 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 from tidewater.functions.types import read_type
 from tidewater.workspace import Workspace
 
-MARK_PROPERTY = "tidewater.mark"
+#: Table property that marks the library's own catalog entries; it holds the layout and the hidden columns.
+OWN_PROPERTY = "tidewater.layout"
 PART_DIR = "__part"
 OLD_ROW = "__old"
 FLOOR_MARK = dt.datetime(1900, 1, 1)
@@ -69,22 +76,16 @@ def key_range_layout(key: str, width: int, column: str = "key_range") -> Layout:
     )
 
 
-@dataclass
-class PartState:
-    location: str
-    rows: int
-    mark: dt.datetime | None
-
-
 @dataclass
 class TableState:
     location: str
     columns: list[tuple[str, str]]
     mark: dt.datetime | None = None
     rows: int | None = None
-    properties: dict[str, str] = field(default_factory=dict)
     layout: Layout | None = None
-    parts: dict[str, PartState] = field(default_factory=dict)
+    parts: dict[str, str] = field(default_factory=dict)  # location by partition value
+    mark_known: bool = False  # False: the greatest stamp has to be read from the table
+    hidden: tuple[str, ...] = ()  # stored columns that the table's users do not see
 
     @property
     def names(self) -> list[str]:
@@ -107,17 +108,20 @@ class Warehouse:
         staging: str = "staging",
         mart: str = "mart",
         audit: str = "audit",
+        fresh: bool = False,
     ):
+        """``fresh`` starts from nothing: tables that earlier runs stored are not read, and give way when written."""
         self.spark = spark
         self.workspace = workspace
         self.raw, self.staging, self.mart, self.audit = raw, staging, mart, audit
+        self.fresh = fresh
         self._tables: dict[tuple[str, str], TableState] = {}
         self._published: dict[tuple[str, str], list[tuple[str, str]]] = {}
         self._published_parts: dict[tuple[str, str], set[str]] = {}
         self._views: dict[str, str] = {}
         self._lock = threading.RLock()
         self._version = 0
-        for db in (raw, staging, mart, audit):
+        for db in (raw, staging, mart, audit, *(f"{d}_data" for d in (raw, mart, audit))):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
 
     # -- bookkeeping -------------------------------------------------------
@@ -127,36 +131,77 @@ class Warehouse:
             return self.workspace.path("tables", db, name, f"v{self._version:05d}")
 
     def exists(self, db: str, name: str) -> bool:
-        return (db, name) in self._tables
+        with self._lock:
+            if (db, name) not in self._tables and not self.fresh:
+                self._open(db, name)
+            return (db, name) in self._tables
+
+    def _open(self, db: str, name: str) -> None:
+        """Take up a table that an earlier run, or another program, left in the catalog."""
+        catalog = self.spark.catalog
+        stored = f"{db}_data" if catalog.tableExists(f"{db}_data.{name}") else db
+        if not catalog.tableExists(f"{stored}.{name}"):
+            return
+        qualified = f"{_quote(stored)}.{_quote(name)}"
+        columns = ddl_of(self.spark.table(f"{stored}.{name}"))
+        info = self._describe(stored, name)
+        if info.get("Type", "").upper() == "VIEW" or info.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{db}.{name} is not a Parquet table, so it cannot be loaded into")
+        properties = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+        own = json.loads(properties.get(OWN_PROPERTY, "{}"))
+        st = TableState(info["Location"], columns, hidden=tuple(own.get("hidden", ())))
+        if own.get("column"):
+            st.layout = Layout(own["column"], own["expression"], tuple(own["aligned_keys"]))
+            st.parts = self._stored_partitions(stored, name, st.layout.column)
+            self._published_parts[(db, name)] = set(st.parts)
+        elif "# Partition Information" in info:
+            raise ValueError(f"{db}.{name} has partitions that this library did not make")
+        self._tables[(db, name)] = st
+        self._published[(db, name)] = list(columns)
+
+    def _describe(self, db: str, name: str) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(db)}.{_quote(name)}").collect()
+        return {r.col_name: r.data_type or "" for r in rows}
+
+    def _stored_partitions(self, db: str, name: str, column: str) -> dict[str, str]:
+        """Location of each partition, as the catalog has it."""
+        jvm = self.spark.sparkContext._jvm
+        table = jvm.org.apache.spark.sql.catalyst.TableIdentifier(name, jvm.scala.Option.apply(db))
+        found = self.spark._jsparkSession.sessionState().catalog().listPartitions(table, jvm.scala.Option.empty())
+        parts = [found.apply(i) for i in range(found.size())]
+        return {p.spec().apply(column): p.location().toString() for p in parts}
 
     def state(self, db: str, name: str) -> TableState:
+        if not self.exists(db, name):
+            raise KeyError(f"{db}.{name}")
         return self._tables[(db, name)]
 
-    def columns(self, db: str, name: str) -> list[tuple[str, str]]:
-        """Data columns in table order (the layout column, if any, is internal and left out)."""
-        st = self._tables[(db, name)]
-        return [c for c in st.columns if st.layout is None or c[0] != st.layout.column]
+    def columns(self, db: str, name: str, hidden: bool = False) -> list[tuple[str, str]]:
+        """Data columns in table order, without the layout column; ``hidden`` adds the hidden ones."""
+        st = self.state(db, name)
+        out = [c for c in st.columns if st.layout is None or c[0] != st.layout.column]
+        return out if hidden else [c for c in out if c[0] not in st.hidden]
 
     def tables(self, db: str) -> list[str]:
         return sorted(n for d, n in self._tables if d == db)
 
     def location(self, db: str, name: str) -> str:
-        return self._tables[(db, name)].location
+        return self.state(db, name).location
 
-    def read(self, db: str, name: str, partitions: list[str] | None = None) -> DataFrame:
+    def read(self, db: str, name: str, partitions: list[str] | None = None, hidden: bool = False) -> DataFrame:
         """The table's current version, read by path with its declared schema.
 
         For a partitioned table, ``partitions`` limits the read to those
         partition values (missing ones are skipped).
         """
-        st = self._tables[(db, name)]
+        st = self.state(db, name)
         if st.layout is None:
             return self.spark.read.schema(st.read_schema()).parquet(st.location)
         keys = list(st.parts) if partitions is None else [p for p in partitions if p in st.parts]
-        data = [c for c, _ in self.columns(db, name)]
+        data = [c for c, _ in self.columns(db, name, hidden)]
         if not keys:
             return self.spark.createDataFrame([], st.read_schema()).select(*[F.col(_quote(c)) for c in data])
-        df = self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k].location for k in keys])
+        df = self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k] for k in keys])
         return df.select(*[F.col(_quote(c)) for c in data])
 
     # -- catalog publication ----------------------------------------------
@@ -169,59 +214,61 @@ class Warehouse:
             # our own entry with the same columns: re-point it
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{st.location}'")
             return
-        if self.spark.catalog.tableExists(f"{db}.{name}"):
-            self._check_replaceable(db, name)
-            self.spark.sql(f"DROP TABLE {qualified}")
+        self._make_way(db, name)
+        self._make_way(f"{db}_data", name)
         cols = ", ".join(f"{_quote(c)} {t}" for c, t in st.columns)
-        props = dict(st.properties)
-        if st.mark is not None:
-            props[MARK_PROPERTY] = st.mark.isoformat(sep=" ")
-        tbl_props = ""
-        if props:
-            tbl_props = " TBLPROPERTIES (" + ", ".join(
-                f"'{k}'='{v}'" for k, v in sorted(props.items())
-            ) + ")"
         self.spark.sql(
-            f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{st.location}'{tbl_props}"
+            f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{st.location}' TBLPROPERTIES ('{OWN_PROPERTY}'='{{}}')"
         )
         self._published[(db, name)] = list(st.columns)
 
     def _publish_partitioned(self, db: str, name: str, st: TableState, touched: list[str] | None) -> None:
-        qualified = f"{_quote(db)}.{_quote(name)}"
+        qualified = f"{_quote(f'{db}_data')}.{_quote(name)}"
         col = _quote(st.layout.column)
-        fresh = self._published.get((db, name)) != st.columns
+        fresh = touched is None or self._published.get((db, name)) != st.columns
         if fresh:
-            if self.spark.catalog.tableExists(f"{db}.{name}"):
-                self._check_replaceable(db, name)
-                self.spark.sql(f"DROP TABLE {qualified}")
+            self._make_way(db, name)
+            self._make_way(f"{db}_data", name)
             cols = ", ".join(f"{_quote(c)} {t}" for c, t in st.columns)
             root = st.location.rsplit("/", 1)[0]
+            own = json.dumps(asdict(st.layout) | {"hidden": st.hidden}).replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
-                f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({col}) LOCATION '{root}'"
+                f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({col}) LOCATION '{root}' "
+                f"TBLPROPERTIES ('{OWN_PROPERTY}'='{own}')"
             )
             self._published[(db, name)] = list(st.columns)
             self._published_parts[(db, name)] = set()
         known = self._published_parts.setdefault((db, name), set())
-        for value in (st.parts if fresh or touched is None else touched):
+        for value in (st.parts if fresh else touched):
             spec = f"PARTITION ({col} = '{value}')"
-            loc = st.parts[value].location
+            loc = st.parts[value]
             if value in known:
                 self.spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{loc}'")
             else:
                 self.spark.sql(f"ALTER TABLE {qualified} ADD {spec} LOCATION '{loc}'")
                 known.add(value)
+        if fresh:
+            self._publish_view_of_data(db, name)
 
-    def _check_replaceable(self, db: str, name: str) -> None:
-        """Only re-point catalog entries that an earlier run of this library made."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(db)}.{_quote(name)}").collect()
-        info = {r.col_name: r.data_type for r in rows}
-        location = info.get("Location", "") or ""
-        kind = (info.get("Type", "") or "").upper()
-        if kind == "VIEW":
-            self.spark.sql(f"DROP VIEW {_quote(db)}.{_quote(name)}")
+    def _publish_view_of_data(self, db: str, name: str) -> None:
+        """Show a table's own columns under its name."""
+        shown = ", ".join(_quote(c) for c, _ in self.columns(db, name))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_quote(db)}.{_quote(name)} TBLPROPERTIES ('{OWN_PROPERTY}'='{{}}') "
+            f"AS SELECT {shown} FROM {_quote(f'{db}_data')}.{_quote(name)}"
+        )
+
+    def _make_way(self, db: str, name: str) -> None:
+        """Free a catalog name: the library's entries are dropped (their files stay), others get a new name."""
+        if not self.spark.catalog.tableExists(f"{db}.{name}"):
             return
-        if kind != "EXTERNAL" or "/tidewater/" not in location:
-            raise RuntimeError(f"{db}.{name} exists and was not created by this library")
+        qualified = f"{_quote(db)}.{_quote(name)}"
+        info = self._describe(db, name)
+        kind = "VIEW" if info.get("Type", "").upper() == "VIEW" else "TABLE"
+        if OWN_PROPERTY in info.get("Table Properties", "") and info["Type"].upper() in ("VIEW", "EXTERNAL"):
+            self.spark.sql(f"DROP {kind} {qualified}")
+        else:
+            self.spark.sql(f"ALTER {kind} {qualified} RENAME TO {_quote(db)}.{_quote(f'{name}_replaced_{uuid.uuid4().hex[:8]}')}")
 
     def _swap(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
         with self._lock:
@@ -231,27 +278,32 @@ class Warehouse:
             if old is None:
                 return
             if old.layout is not None:
-                live = {p.location for p in st.parts.values()}
+                live = set(st.parts.values())
                 for p in old.parts.values():
-                    if p.location not in live and self.workspace.owns(p.location):
-                        self.workspace.remove(p.location)
+                    if p not in live and self.workspace.owns(p):
+                        self.workspace.remove(p)
             elif old.location != st.location and self.workspace.owns(old.location):
                 self.workspace.remove(old.location)
 
     # -- writes ------------------------------------------------------------
-    def create_empty(self, db: str, name: str, columns: list[tuple[str, str]]) -> None:
+    def create_empty(
+        self, db: str, name: str, columns: list[tuple[str, str]], layout: Layout | None = None, hidden: tuple[str, ...] = ()
+    ) -> None:
+        """Create a table without rows; ``hidden`` names columns that only :meth:`read` shows, in a table with a layout."""
         loc = self._next_location(db, name)
         self.workspace.mkdirs(loc)
-        self._swap(db, name, TableState(loc, list(columns), mark=None, rows=0))
+        columns = [*columns, *([(layout.column, "string")] if layout else [])]
+        self._swap(db, name, TableState(loc, columns, rows=0, layout=layout, mark_known=True, hidden=hidden))
 
     def add_columns(self, db: str, name: str, columns: list[tuple[str, str]]) -> None:
         """Append columns at the end of the table; existing rows read NULL there."""
         if not columns:
             return
         with self._lock:
-            st = self._tables[(db, name)]
+            st = self.state(db, name)
             spec = ", ".join(f"{_quote(c)} {t}" for c, t in columns)
-            self.spark.sql(f"ALTER TABLE {_quote(db)}.{_quote(name)} ADD COLUMNS ({spec})")
+            stored = db if st.layout is None else f"{db}_data"
+            self.spark.sql(f"ALTER TABLE {_quote(stored)}.{_quote(name)} ADD COLUMNS ({spec})")
             if st.layout is None:
                 st.columns = st.columns + list(columns)
             else:
@@ -259,6 +311,7 @@ class Warehouse:
                 data = [c for c in st.columns if c[0] != st.layout.column]
                 last = [c for c in st.columns if c[0] == st.layout.column]
                 st.columns = data + list(columns) + last
+                self._publish_view_of_data(db, name)
             self._published[(db, name)] = list(st.columns)
 
     def replace(
@@ -288,7 +341,7 @@ class Warehouse:
         )
         loc = observed.pop("_location")
         mark = observed.get("mark")
-        self._swap(db, name, TableState(loc, columns, mark=mark, rows=int(observed["rows"])))
+        self._swap(db, name, TableState(loc, columns, mark=mark, rows=int(observed["rows"]), mark_known=mark_column is not None))
         return observed
 
     def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep,
@@ -336,26 +389,21 @@ class Warehouse:
         )
         observed = dict(obs.get)
         parts = dict(keep.parts) if keep is not None else {}
-        for value in self._partition_values(loc):
-            parts[value] = PartState(f"{loc}/{PART_DIR}={value}", 0, None)
+        written = self._partition_values(loc)
+        for value in written:
+            parts[value] = f"{loc}/{PART_DIR}={value}"
         new_rows, new_mark = int(observed["rows"]), observed.get("mark")
-        if keep is None:
-            rows, mark = new_rows, new_mark
-        else:
-            rows = (keep.rows or 0) - int(observed["old_rows"] or 0) + new_rows
-            mark = keep.mark
-            if new_mark is not None and (mark is None or new_mark >= mark):
-                mark = new_mark
-            elif mark is not None:
-                # the row holding the greatest stamp may have been replaced: rescan when asked
-                mark = None
-        all_columns = columns + [(layout.column, "string")]
-        self._swap(
-            db, name,
-            TableState(loc, all_columns, mark=mark, rows=rows, layout=layout, parts=parts),
-            touched=None if keep is None else self._partition_values(loc),
+        rows, mark, known = new_rows, new_mark, mark_column is not None
+        if keep is not None:
+            rows = None if keep.rows is None else keep.rows - int(observed["old_rows"] or 0) + new_rows
+            # a smaller greatest stamp among the rewritten rows says nothing: the row that held it may be gone
+            known = known and keep.mark_known and (keep.mark is None or (new_mark is not None and new_mark >= keep.mark))
+        hidden = keep.hidden if keep is not None else ()
+        state = TableState(
+            loc, columns + [(layout.column, "string")], mark if known else None, rows, layout, parts, known, hidden
         )
-        observed["mark"] = mark
+        self._swap(db, name, state, touched=None if keep is None else written)
+        observed["mark"] = state.mark
         return observed
 
     def _partition_values(self, location: str) -> list[str]:
@@ -385,11 +433,11 @@ class Warehouse:
         partition folders they were read from (a broadcast merge streams the
         old rows through unchanged), so no shuffle is needed before writing.
         """
-        st = self._tables[(db, name)]
-        old = self.read(db, name, partitions=touched).withColumn(OLD_ROW, F.lit(True))
+        st = self.state(db, name)
+        old = self.read(db, name, partitions=touched, hidden=True).withColumn(OLD_ROW, F.lit(True))
         df = merged_for(old)
         return self._write_partitions(
-            db, name, df, self.columns(db, name), st.layout, mark_column, metrics, st, partition_pure
+            db, name, df, self.columns(db, name, hidden=True), st.layout, mark_column, metrics, st, partition_pure
         )
 
     def merge(
@@ -410,7 +458,7 @@ class Warehouse:
         """
         from tidewater.operators.upsert import origin_metrics, upsert
 
-        st = self._tables[(db, name)]
+        st = self.state(db, name)
         if st.layout is not None and key in st.layout.aligned_keys:
             if touched is None:
                 # distinct partition values of the delta: at most one per partition of the table
@@ -435,7 +483,7 @@ class Warehouse:
     ) -> dict:
         """Append rows matched by column name; absent columns are written as NULL."""
         with self._lock:
-            st = self._tables[(db, name)]
+            st = self.state(db, name)
             cols = []
             present = set(df.columns)
             if st.layout is not None:
@@ -444,7 +492,7 @@ class Warehouse:
                     (F.col(_quote(c)) if c in present else F.lit(None)).cast(read_type(t)).alias(c) for c, t in data
                 ])
                 touched = [r[0] for r in new.select(F.expr(st.layout.expression)).distinct().collect()]
-                before = st.rows or 0
+                before = self.row_count(db, name)
                 out = self.merge_partitions(
                     db, name, lambda old: old.unionByName(new, allowMissingColumns=True), touched,
                     mark_column=mark_column,
@@ -461,9 +509,9 @@ class Warehouse:
             if st.rows is not None:
                 st.rows += int(observed["rows"])
             new_mark = observed.get("mark")
-            if mark_column is not None:
-                marks = [m for m in (st.mark, new_mark) if m is not None]
-                st.mark = max(marks) if marks else None
+            marks = [m for m in (st.mark, new_mark) if m is not None]
+            st.mark_known = st.mark_known and mark_column is not None
+            st.mark = max(marks) if marks and st.mark_known else None
             self._publish(db, name, st)
             return observed
 
@@ -487,23 +535,20 @@ class Warehouse:
 
     def drop(self, db: str, name: str) -> None:
         with self._lock:
+            self.exists(db, name)
             st = self._tables.pop((db, name), None)
-            if self.spark.catalog.tableExists(f"{db}.{name}"):
-                self._check_replaceable(db, name)
-                self.spark.sql(f"DROP TABLE IF EXISTS {_quote(db)}.{_quote(name)}")
+            self._make_way(db, name)
+            self._make_way(f"{db}_data", name)
             self._published.pop((db, name), None)
             self._published_parts.pop((db, name), None)
-            if st is not None and st.layout is not None:
-                for p in st.parts.values():
-                    if self.workspace.owns(p.location):
-                        self.workspace.remove(p.location)
-            elif st is not None and self.workspace.owns(st.location):
-                self.workspace.remove(st.location)
+            for location in () if st is None else st.parts.values() if st.layout is not None else [st.location]:
+                if self.workspace.owns(location):
+                    self.workspace.remove(location)
 
     # -- marks -------------------------------------------------------------
     def aligned_partitions(self, db: str, name: str, key: str) -> str | None:
         """The layout expression when a merge on ``key`` touches only the delta's partitions."""
-        st = self._tables.get((db, name))
+        st = self.state(db, name) if self.exists(db, name) else None
         if st is None or st.layout is None or key not in st.layout.aligned_keys:
             return None
         return st.layout.expression
@@ -511,21 +556,18 @@ class Warehouse:
     def mark(self, db: str, name: str, column: str, floor: dt.datetime = FLOOR_MARK) -> dt.datetime:
         """Greatest value of ``column`` in the table, or ``floor`` when it has none.
 
-        Taken from the mark recorded with the last write; a table written
-        without one is scanned (one column, pruned at the Parquet reader).
+        Known from the writes of this run where they settle it; otherwise one
+        column of the table is read.
         """
-        st = self._tables[(db, name)]
-        if st.mark is None and column in st.names:
-            got = self.read(db, name).agg(F.max(F.col(_quote(column)))).first()[0]
-            st.mark = got
+        st = self.state(db, name)
+        if not st.mark_known and column in st.names:
+            st.mark = self.read(db, name).agg(F.max(F.col(_quote(column)))).first()[0]
+            st.mark_known = True
         return st.mark if st.mark is not None else floor
 
-    def set_mark(self, db: str, name: str, mark: dt.datetime | None) -> None:
-        self._tables[(db, name)].mark = mark
-
     def row_count(self, db: str, name: str) -> int:
         """Rows in the table, as counted by the write that produced it."""
-        st = self._tables[(db, name)]
+        st = self.state(db, name)
         if st.rows is None:
             st.rows = self.read(db, name).count()
         return st.rows
@@ -544,6 +586,8 @@ class Warehouse:
 
     def register(self) -> None:
         """Point the catalog names at this warehouse's tables again."""
+        self._published.clear()
+        self._published_parts.clear()
         for (db, name), state in list(self._tables.items()):
             self._swap(db, name, state)
 
@@ -551,7 +595,7 @@ class Warehouse:
         """Register a table another run wrote; it is read, never removed, by this warehouse."""
         self._swap(db, name, TableState(
             state.location, list(state.columns), state.mark, state.rows,
-            layout=state.layout, parts=dict(state.parts),
+            state.layout, dict(state.parts), state.mark_known, state.hidden,
         ))
 
     def qualified(self, db: str, name: str) -> str:
