@@ -148,7 +148,7 @@ def test_resumed_control_run_appends_null_keys_once_more(spark, tmp_path):
         loads.full_load(c, D(2025, 7, 1))
         c.ensure_control()
         if interrupt:
-            class Stop(RuntimeError):
+            class Stop(BaseException):  # as when the process is lost; table errors are only reported
                 pass
 
             def stop(spec):
