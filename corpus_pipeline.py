@@ -15,6 +15,8 @@ from tidewater.llm.corpus import table, vocabulary_path
 
 #: Documents with this toxicity or more are rejected.
 TOXIC = 0.7
+#: Stretches of text that a token worker remembers; few, as executors still hold memory of the stages before.
+CACHED = 400_000
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return token_files.tokenize_to_files(docs, vocabulary_path())
+    return token_files.tokenize_to_files(docs, vocabulary_path(), cached=CACHED)
 
 
 STAGES = [

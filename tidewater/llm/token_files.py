@@ -30,7 +30,7 @@ NO_ID = -(2**63)
 #: Token ids that close each document.
 END_ID = 0
 #: Stretches of text whose ids a worker remembers, and the longest worth remembering.
-CACHED, CACHED_LENGTH = 1_100_000, 48
+CACHED, CACHED_LENGTH = 1_500_000, 48
 
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray) -> bytes:
@@ -109,7 +109,8 @@ class TokenFile:
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers; repeated stretches are encoded once per worker."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, data: tuple[str, int]):
+        vocabulary, self.most = data
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -130,22 +131,23 @@ class Encoder:
             new = list({p for p in parts if p not in known})
             made = dict(zip(new, self._encode(new), strict=True))
             out = b"".join([made[p] if p in made else known[p] for p in parts])
-            if len(known) > CACHED:
+            if len(known) > self.most:
                 known.clear()
             known.update({p: x for p, x in made.items() if len(p) <= CACHED_LENGTH})
             return out
 
 
-def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, file_tokens: int = 16_000_000) -> DataFrame:
+def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, file_tokens: int = 16_000_000, cached: int = CACHED) -> DataFrame:
     """Encode every text and write the ids, in doc_id order, to files of about ``file_tokens`` ids.
 
     Each document ends with id 0; a null text is just that.  A null doc_id comes
     first, and repeated rows are written each time.  Returns one row per file in
     order: uri, part, piece, n_tokens.  Files are named by partition and written
     whole, so a task that runs again replaces its own files with the same ones.
+    ``cached`` stretches of text are remembered per worker, at about 200 bytes each.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
-        state = WorkerState(docs.sparkSession, Encoder, f.read())
+        state = WorkerState(docs.sparkSession, Encoder, (f.read(), cached))
     base = as_uri(folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +196,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def tokenize_to_files(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def tokenize_to_files(docs: DataFrame, vocabulary_path: str, **settings) -> DataFrame:
     """Write the token files of all documents in a fresh shared folder and list the documents as read back from them."""
     scratch = Scratch(docs.sparkSession, "tokens")
-    return read_token_files(scratch.keep(write_token_files(docs, vocabulary_path, scratch.folder("files"))))
+    return read_token_files(scratch.keep(write_token_files(docs, vocabulary_path, scratch.folder("files"), **settings)))
