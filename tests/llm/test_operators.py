@@ -130,6 +130,18 @@ def test_leaked_items_are_found(spark):
     assert decontamination.drop_leaks(frame(spark, texts), table).count() == len(texts) + 2 - 3
 
 
+def test_one_changed_word_hides_no_leak(spark):
+    rng = random.Random(8)
+    question, after = prose(rng, 40), prose(rng, 80)
+    for answer in ("paper", "is paper", "is the yellow paper"):
+        words = f"{question}. {answer}".split()
+        texts = [" ".join([*words[:i], "changed", *words[i + 1 :], after]) for i in range(len(words))]
+        table = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+        got = decontamination.find_leaks(frame(spark, [*texts, f"{question}. was a green stone {after}"]), table).where("doc_id is not null")
+        # Another answer of one word is one changed word; another longer one makes another item.
+        assert {r.doc_id for r in got.collect()} == set(range(len(texts) + (answer == "paper")))
+
+
 def test_licence_places(spark):
     texts = [*ODD, "MIT License; apache\nLICENSE x mit-license", "Licensed under CC BY-NC 4.0.", "the gnu general license"]
     got = {r.doc_id: r for r in licences.scan_licences(frame(spark, texts)).collect()}

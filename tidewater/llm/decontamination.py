@@ -4,7 +4,8 @@ The index is small and the corpus is the query stream: every passage of every
 document is searched.  Posting lists are in blocks with their highest impact, and
 block-max WAND skips the items that can't reach the threshold.  Impacts are shares
 of an item's own score, so 1 means that a passage has all its words.  Retrieved
-items are verified on word shingles of their question and of their answer.
+items are verified on their word shingles.  Question and answer must each be there
+too, by their shingles or, as one changed word breaks several of these, by their words.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,11 +42,14 @@ class ItemIndex:
     def __init__(self, data: tuple[list[tuple[int, str]], dict[str, float], float, float, int]):
         items, rarity, self.least, self.overlap, self.k = data
         self.ids = [i for i, _ in items]
-        texts = [WORDS.findall(t.lower()) for _, t in items]
+        self.texts = texts = [WORDS.findall(t.lower()) for _, t in items]
         self.longest = max(map(len, texts), default=1)
         answers = [len(WORDS.findall(m[2])) if (m := LAST_PART.match(t.strip())) else 0 for _, t in items]
-        # The shingles that touch the question, and those that touch the answer.
-        self.parts = [[p for p in (shingles(t[: len(t) - a + self.k - 1], self.k), shingles(t[-a - self.k + 1 :], self.k)) if p] if a else [] for t, a in zip(texts, answers, strict=True)]
+        # Question and answer: the shingles that touch them, their first word and the one after their last.
+        self.parts = [
+            [(shingles(t[: len(t) - a + self.k - 1], self.k), 0, len(t) - a), (shingles(t[-a - self.k + 1 :], self.k), len(t) - a, len(t))] if a else []
+            for t, a in zip(texts, answers, strict=True)
+        ]
         self.whole = [shingles(t, self.k) for t in texts]
         mean = sum(map(len, texts)) / max(1, len(texts))
         lists = defaultdict(list)
@@ -104,6 +109,22 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return out
 
+    def has_parts(self, item: int, window: list[str], held: set[tuple[str, ...]]) -> bool:
+        """Whether a window with these shingles has both the question and the answer of an item.
+
+        A part that lacks shingles counts by its words in the stretch where the item
+        matches; one of them may always differ, however short the part is.
+        """
+        lacking = [(a, b) for p, a, b in self.parts[item] if len(p & held) < self.overlap * len(p)]
+        if not lacking:
+            return True
+        words = self.texts[item]
+        match = SequenceMatcher(None, words, window, autojunk=False).find_longest_match()
+        start = match.b - match.a
+        stretch = window[max(0, start - self.k) : start + len(words) + self.k]
+        found = [i for m in SequenceMatcher(None, words, stretch, autojunk=False).get_matching_blocks() for i in range(m.a, m.a + m.size)]
+        return all((n := bisect_left(found, b) - bisect_left(found, a)) >= b - a - 1 or n >= self.overlap * (b - a) for a, b in lacking)
+
     def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
         """item_id, score and shared part of the shingles of each item that the text holds."""
         words = WORDS.findall((text or "").lower())
@@ -120,7 +141,7 @@ class ItemIndex:
             for item, score in self.search(known):
                 held = held or shingles(window, self.k)
                 share = len(self.whole[item] & held) / len(self.whole[item])
-                if share >= self.overlap and all(len(p & held) >= self.overlap * len(p) for p in self.parts[item]) and (score, share) > found.get(item, (0, 0)):
+                if share >= self.overlap and (score, share) > found.get(item, (0, 0)) and self.has_parts(item, window, held):
                     found[item] = score, share
         return [(self.ids[i], *x) for i, x in sorted(found.items())]
 
