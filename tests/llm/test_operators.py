@@ -181,6 +181,15 @@ def test_main_text(spark):
     assert (got[21].text, got[21].n_chars, got[22].text) == ("", 0, "<p>")
 
 
+@pytest.mark.parametrize("around", ["<div class='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'>{}</div>", "<form>{}</form>", "<main><div class='widget'>{}</div></main>", "<form><div id=share>{}</div></form>"])
+def test_wrappers_are_no_chrome(around):
+    article = "<h1>Title</h1><p>Some text of the page</p><section id='related-work'><p>Earlier work</p></section><div class='box comments'>no</div>"
+    for body in (f"<article>{article}</article>", f"<div>{article}</div>"):
+        page = "<nav>Home</nav>" + around.format(body + "<div class='sidebar'>no</div>") + "<footer>f</footer>"
+        assert page_text.extract(page) == "Title\n\nSome text of the page\n\nEarlier work"
+    assert page_text.extract("<nav>" + "Home " * 50 + "</nav><div>Text</div>") == "Text"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")

@@ -33,19 +33,26 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without an end tag, or whose end tag is often left out; they enclose nothing here.
 OPEN = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th thead tbody tfoot option colgroup h1 h2 h3 h4 h5 h6".split())
 CHROME = frozenset("nav aside footer form button dialog menu".split())
-#: Words in a class, id or role that name a part outside the main text.
+#: Classes, ids and roles that name a part outside the main text.
 CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+#: An element with this share of a page's text is no chrome, unless it is a menu, footer or the like by its element.
+MOST = 0.8
 
 
-def walk(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
-    """The tokens of a page: element path, text ("" for a tag), whether a block ends here, chrome, main part."""
+#: Element path, text ("" for a tag), whether a block ends here, places of the enclosing chrome elements
+#: (negative if they are certain by their element), main part.
+Token = tuple[str, str, bool, tuple[int, ...], bool]
+
+
+def walk(page: str) -> Iterator[Token]:
+    """The tokens of a page."""
     stack, at = [], 0  # (element, path, chrome, main)
-    path, chrome, main = "", False, False
+    path, chrome, main = "", (), False
     for m in TOKEN.finditer(page):
         if m.start() > at:
             yield path, page[at : m.start()], False, chrome, main
@@ -60,13 +67,13 @@ def walk(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
-                path, chrome, main = stack[-1][1:] if stack else ("", False, False)
+                path, chrome, main = stack[-1][1:] if stack else ("", (), False)
         else:
-            named = {w for x in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(x).lower())} if m[4] else set()
+            named = {w for x in NAMES.findall(m[4]) for w in "".join(x).lower().split()} if m[4] else set()
             own = name in CHROME or name == "header" and not main or bool(named & CHROME_NAMES) and name not in ("html", "body", *MAIN)
             if name not in OPEN and (block or own):
                 path = f"{path}/{name}"
-                chrome, main = chrome or own, main or name in MAIN
+                chrome, main = (*chrome, -m.end() if name in CHROME and name != "form" else m.end()) if own else chrome, main or name in MAIN
                 stack.append((name, path, chrome, main))
             yield (path if name not in OPEN else f"{path}/{name}"), "", block, chrome, main
             continue
@@ -79,15 +86,35 @@ def _key(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\0{text}") - 2**63
 
 
+def free_main_text(tokens: list[Token]) -> list[Token]:
+    """The tokens without the chrome elements that turn out to enclose the page's article or most of its text."""
+    while not any(main and not chrome and text.strip() for _, text, _, chrome, main in tokens):
+        free, sizes, articles = 0, Counter(), Counter()
+        for _, text, _, chrome, main in tokens:
+            n = len("".join(text.split()))
+            if chrome:
+                sizes[chrome[0]] += n
+                articles[chrome[0]] += n * main
+            else:
+                free += n
+        total = free + sum(sizes.values())
+        around = {c for c, n in sizes.items() if articles[c] > free or c > 0 and n > 0 and n >= MOST * total}
+        if not around:
+            break
+        outer = max(around, key=lambda c: (articles[c], sizes[c]))
+        tokens = [(path, text, ends, chrome[1:] if chrome[:1] == (outer,) else chrome, main) for path, text, ends, chrome, main in tokens]
+    return tokens
+
+
 def extract(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of a page; template text counts as a part of the site unless it is in an article or main element."""
-    tokens = list(walk(page or ""))
+    tokens = free_main_text(list(walk(page or "")))
     has_main = any(main and not chrome for *_, chrome, main in tokens)
     own = _blocks(t for t in tokens if t[1] == "" or not t[3] and (t[4] if has_main else _key(t[0], " ".join(t[1].split())) not in template))
     return own if own or has_main or not template else extract(page)
 
 
-def _blocks(tokens: Iterator[tuple[str, str, bool, bool, bool]]) -> str:
+def _blocks(tokens: Iterator[Token]) -> str:
     blocks, block = [], []
     for _, text, ends, _, _ in (*tokens, ("", "", True, False, False)):
         if text:
