@@ -164,6 +164,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(none) == len(ODD) + 2 and all(0 <= r.score <= 1 for r in none)
 
 
+def test_toxicity_from_many_weak_signs(spark):
+    rng = random.Random(10)
+    # Made-up insults, each of them only four times likelier in a toxic document.
+    signs = "grumblefoot snorkwit blatherpug dunderhump fizzlechin muckwaddle twitnozzle clodhopsy gawpjaw prattlebum sludgebrow wonkyvole".split()
+    rows = [" ".join([prose(rng, 20), *(w for w in signs if rng.random() < (0.15 if i % 4 else 0.6))]) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    got = toxicity.score_documents(frame(spark, rows), labels).where("held_out and doc_id % 4 = 0").collect()
+    assert sum(r.predicted for r in got) >= 0.8 * len(got) > 0
+
+
 def test_archives_read_back(spark):
     pages = spark.createDataFrame([(1, "http://a/ b", "é"), (2, None, "é"), (3, "u", None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n")], "page_id long, url string, html string")
     got = {r.page_id: r for r in web_archives.archive_pages(pages).collect()}
