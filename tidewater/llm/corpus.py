@@ -11,15 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, licences, mixing, near_duplicates, neighbours, page_text, token_counts, token_files, toxicity, web_archives
+from tidewater.llm import alignment, decontamination, licences, mixing, near_duplicates, neighbours, page_text, token_counts, token_files, toxicity, web_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_pages(table(spark, folder, "pages"))
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document."""
+    return alignment.align_documents(table(spark, folder, "documents"), vocabulary_path(), vocabulary_path("piece_bpe_32k.model"))
