@@ -28,23 +28,17 @@ def test_delta_filters_are_pushed_to_the_scan(ctx):
     spec = ctx.spec("sales")
     mark = ctx.wh.mark("raw", "sales", "last_updated_date")
     p = plan(loads.extract_delta(ctx, spec, dt.date(2025, 8, 15), mark))
-    assert "GreaterThan(last_updated_date" in p and "LessThanOrEqual(extract_day" in p
+    assert "GreaterThan(source_stamp" in p and "LessThanOrEqual(extract_day" in p
     assert "Exchange" not in p and "PythonUDF" not in p and "BatchEvalPython" not in p
 
 
-def test_broadcast_merge_streams_the_target(ctx):
+def test_merge_reads_only_the_partitions_concerned(ctx):
     spec = ctx.spec("sales")
     delta = loads.extract_delta(ctx, spec, dt.date(2025, 8, 15), ctx.wh.mark("raw", "sales", "last_updated_date"))
-    p = plan(upsert(ctx.wh.read("raw", "sales"), delta, "saleid", "broadcast"))
-    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
-
-
-def test_shuffle_merge_salts_null_keys(ctx):
-    spec = ctx.spec("sales")
-    delta = loads.extract_delta(ctx, spec, dt.date(2025, 8, 15), ctx.wh.mark("raw", "sales", "last_updated_date"))
-    p = plan(upsert(ctx.wh.read("raw", "sales"), delta, "saleid", "shuffle"))
-    assert "__salt" in p and "FullOuter" in p
+    p = plan(upsert(ctx.wh.read("raw", "sales", ["0"]), delta, "saleid"))
+    assert "PartitionFilters: [isnotnull(__part" in p or "PartitionFilters: [(__part" in p
+    # NULL keys are spread over tasks
+    assert "__salt" in p and "FullOuter" in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
 def test_mart_delta_filter_reaches_landing_scan(ctx):

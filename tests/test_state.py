@@ -11,7 +11,7 @@ from tidewater.plans.models import MartModel, materialize_incremental
 from tidewater.warehouse import Layout
 
 MODEL = MartModel("dim_item", "stg_item", "itemid", ("itemid", "name", "last_updated_date"),
-                  layout=Layout("part", "coalesce(CAST(itemid % 2 AS STRING), 'none')", ("itemid",)))
+                  layout=Layout("coalesce(CAST(itemid % 2 AS STRING), 'none')", ("itemid",)))
 
 
 @pytest.fixture
@@ -48,7 +48,7 @@ def test_full_load_over_a_table_of_another_program(spark, folder):
 
 def test_a_mark_never_goes_back(spark, folder):
     wh = LoadContext.open(spark, folder, "marks", fresh=True).wh
-    layout = Layout("part", "CAST(id AS STRING)", ("id",))
+    layout = Layout("CAST(id AS STRING)", ("id",))
     frame = lambda *r: spark.createDataFrame(r, "id int, at timestamp_ntz")
     wh.replace("raw", "marked", frame((1, ts("2025-01-08")), (2, ts("2025-01-01")), (3, ts("2025-01-02"))), mark_column="at", layout=layout)
     wh.merge("raw", "marked", frame((2, ts("2025-01-03"))), "id", mark_column="at")

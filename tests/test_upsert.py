@@ -1,5 +1,3 @@
-import pytest
-
 from tidewater.operators.stats import duplicate_keys, profile_delta
 from tidewater.operators.upsert import ORIGIN, upsert
 
@@ -11,11 +9,10 @@ EXPECTED = sorted(
 )
 
 
-@pytest.mark.parametrize("strategy", ["shuffle", "broadcast"])
-def test_upsert_semantics(spark, strategy):
+def test_upsert_semantics(spark):
     target = spark.createDataFrame(TARGET, "id bigint, name string, note string")
     delta = spark.createDataFrame(DELTA, "id bigint, name string")
-    out = upsert(target, delta, "id", strategy=strategy)
+    out = upsert(target, delta, "id")
     assert out.drop(ORIGIN).columns == ["id", "name", "note"]
     got = sorted([tuple(r) for r in out.drop(ORIGIN).collect()], key=repr)
     assert got == EXPECTED

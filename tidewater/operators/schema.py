@@ -44,23 +44,6 @@ def project_rename(df: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(_q(a)).alias(b) for a, b in mapping])
 
 
-def stage_delta(df: DataFrame, like: StructType) -> DataFrame:
-    """The delta in the target's shape: columns in target order, absent ones NULL.
-
-    Columns the target lacks are an error: evolve the target first.
-    """
-    extra = [c for c in df.columns if c not in set(like.fieldNames())]
-    if extra:
-        raise ValueError(f"delta has columns the target lacks: {extra}")
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(_q(f.name)).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in like.fields
-        ]
-    )
-
-
 def missing_columns(source: list[tuple[str, str]], target: list[str]) -> list[tuple[str, str]]:
     """Source columns (in source order) that the target lacks."""
     have = {c.lower() for c in target}

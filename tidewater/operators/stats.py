@@ -17,36 +17,23 @@ class DeltaProfile:
     rows: int
     duplicate_keys: int
     max_stamp: object
-    partitions: list | None = None
+    partitions: list
 
 
-def profile_delta(delta: DataFrame, key: str, stamp: str | None, partition_expr: str | None = None) -> DeltaProfile:
-    """Row count, number of non-NULL keys held more than once, and the greatest stamp.
+def profile_delta(delta: DataFrame, key: str, stamp: str | None, partition_expr: str = "'all'") -> DeltaProfile:
+    """Row count, number of non-NULL keys held more than once, greatest stamp and the target's partitions concerned.
 
     One job: a partial (map-side) aggregation per key, then a global one, so a
     hot key costs one pre-aggregated row per task rather than all its rows.
-    With ``partition_expr``, the same job also lists the distinct partition
-    values the delta falls in (at most one per partition of the target).
+    ``partition_expr`` follows from the key, so it splits no key; the result lists
+    at most one value per partition of the target.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if stamp is not None:
-        aggs.append(F.max(_q(stamp)).alias("m"))
-    keys = [F.col(_q(key))]
-    if partition_expr is not None:  # it follows from the key, so this splits no key
-        keys.append(F.expr(partition_expr).alias("_part"))
-    per_key = delta.groupBy(*keys).agg(*aggs)
-    total = [
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(
-            F.sum(F.when(F.col(_q(key)).isNotNull() & (F.col("n") > 1), 1).otherwise(0)), F.lit(0)
-        ).alias("dups"),
-    ]
-    total.append(F.max("m").alias("mark") if stamp is not None else F.lit(None).alias("mark"))
-    if partition_expr is not None:
-        total.append(F.collect_set("_part").alias("parts"))
-    r = per_key.agg(*total).first()
-    parts = sorted(r["parts"] or []) if partition_expr is not None else None
-    return DeltaProfile(int(r["rows"]), int(r["dups"]), r["mark"], parts)
+    query = f"""
+        SELECT coalesce(sum(n), 0) AS rows, count_if(key IS NOT NULL AND n > 1) AS repeated, max(mark) AS mark, collect_set(part) AS parts
+        FROM (SELECT {_q(key)} AS key, {partition_expr} AS part, count(*) AS n, max({_q(stamp) if stamp else 'NULL'}) AS mark
+              FROM {{delta}} GROUP BY 1, 2)"""
+    r = delta.sparkSession.sql(query, delta=delta).first()
+    return DeltaProfile(int(r.rows), int(r.repeated), r.mark, sorted(r.parts))
 
 
 def duplicate_keys(df: DataFrame, key: str, name: str = "occurrences") -> DataFrame:
@@ -59,11 +46,6 @@ def duplicate_keys(df: DataFrame, key: str, name: str = "occurrences") -> DataFr
     )
 
 
-def load_stats(delta: DataFrame, stamp: str) -> DataFrame:
-    """Rows extracted and the greatest change stamp of a delta (one row)."""
-    return delta.agg(F.count(F.lit(1)).alias("rows"), F.max(_q(stamp)).alias("max_stamp"))
-
-
 def approx_distinct_keys(df: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog++ estimate of distinct non-NULL keys (one row)."""
     return df.agg(

@@ -1,4 +1,4 @@
-"""Keyed upsert (MERGE) of a delta into a target, as DataFrame joins.
+"""Keyed upsert (MERGE) of a delta into a target, as one join.
 
 Semantics, for key column ``k``:
 
@@ -13,123 +13,42 @@ Semantics, for key column ``k``:
 The delta must not hold a non-NULL key twice
 (:func:`tidewater.operators.stats.profile_delta` checks that first).
 
-Two physical plans give the same rows:
-
-* ``broadcast`` -- the delta (size measured first) is broadcast; the target is
-  streamed through a left outer hash join and never shuffled.  Inserted rows
-  are the delta rows whose key the target does not hold, found by a
-  semi-join of the target's key column against the broadcast keys.
-* ``shuffle`` -- one full outer sort-merge join on the key, for deltas too
-  large to broadcast.  Rows with a NULL key can never match; a salt taken
-  from the row's hash spreads them over partitions instead of piling them
-  into the one that NULL hashes to.
-
-Each output row carries ``__origin`` ('kept', 'updated', 'inserted') so the
-writer can count updates and inserts in the same job that writes them.
+A full outer join reads both sides once.  Rows with a NULL key can never match; a
+salt taken from the row's hash spreads them over tasks instead of piling them into
+the one that NULL hashes to.  Callers pass only the target's partitions concerned,
+which are written again anyway.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 ORIGIN = "__origin"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Rough size of ``rows`` rows of ``df`` from its schema's default column widths."""
-    width = df._jdf.schema().defaultSize()
-    return int(rows) * int(width)
-
-
-def choose_strategy(delta: DataFrame, delta_rows: int, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> str:
-    """'broadcast' when the measured delta fits ``limit_bytes``, else 'shuffle'.
-
-    ``delta_rows`` is the delta's counted size (from its profile), so the
-    broadcast side is bounded by a measurement, not by a guess.
-    """
-    return "broadcast" if estimated_bytes(delta, delta_rows) <= limit_bytes else "shuffle"
-
-
-def upsert(
-    target: DataFrame,
-    delta: DataFrame,
-    key: str,
-    strategy: str = "shuffle",
-    with_origin: bool = True,
-    null_spread: int = 1024,
-) -> DataFrame:
+def upsert(target: DataFrame, delta: DataFrame, key: str, with_origin: bool = True, null_spread: int = 1024) -> DataFrame:
     """Merge ``delta`` into ``target`` on ``key``; output has the target's columns in order.
 
-    Delta columns missing from the target are dropped (sync the schema
-    first); target columns missing from the delta keep their values on
-    update and are NULL on insert.
+    Delta columns missing from the target are dropped (sync the schema first).
+    ``__origin`` tells how each row came about ('kept', 'updated' or 'inserted').
     """
-    tcols = target.columns
-    dcols = [c for c in delta.columns if c in set(tcols)]
-    types = dict(target.dtypes)
-    pre = "__d_"
-    d = delta.select(*[F.col(_q(c)).cast(types[c]).alias(pre + c) for c in dcols])
-    dkey = F.col(_q(pre + key))
-    tkey = F.col(_q(key))
-
-    def value(c: str, from_delta: Column, from_target: Column) -> Column:
-        if c in dcols:
-            return F.when(from_delta, F.col(_q(pre + c))).otherwise(F.col(_q(c))).alias(c)
-        return F.when(from_target, F.col(_q(c))).alias(c)
-
-    if strategy == "broadcast":
-        # The target streams through a hash join against the broadcast delta and is
-        # never shuffled; its NULL keys simply find no match.
-        d_keyed = d.where(dkey.isNotNull())
-        updated = target.join(F.broadcast(d_keyed), tkey == dkey, "left_outer").select(
-            *[value(c, dkey.isNotNull(), F.lit(True)) for c in tcols],
-            F.when(dkey.isNotNull(), F.lit(UPDATED)).otherwise(F.lit(KEPT)).alias(ORIGIN),
-        )
-        held = (
-            target.select(tkey.alias("__k"))
-            .join(F.broadcast(d_keyed.select(dkey.alias("__k"))), "__k", "left_semi")
-            .distinct()
-        )
-        inserted = d.join(held, dkey == F.col("__k"), "left_anti").select(
-            *[
-                (F.col(_q(pre + c)) if c in dcols else F.lit(None).cast(types[c])).alias(c)
-                for c in tcols
-            ],
-            F.lit(INSERTED).alias(ORIGIN),
-        )
-        out = updated.unionByName(inserted)
-    elif strategy == "shuffle":
-        # One full outer join.  A NULL key never equals anything, but it would hash
-        # every NULL-key row to the same partition; a salt derived from the row
-        # spreads them while keeping equal keys together (the salt is 0 for them).
-        t = target.withColumn(
-            "__salt", F.when(tkey.isNull(), F.pmod(F.xxhash64(*[F.col(_q(c)) for c in tcols]), F.lit(null_spread))).otherwise(F.lit(0))
-        )
-        dd = d.withColumn(
-            "__dsalt", F.when(dkey.isNull(), F.pmod(F.xxhash64(*[F.col(_q(pre + c)) for c in dcols]), F.lit(null_spread))).otherwise(F.lit(0))
-        )
-        j = t.join(dd, (tkey == dkey) & (F.col("__salt") == F.col("__dsalt")), "full_outer")
-        in_t = F.col("__salt").isNotNull()
-        in_d = F.col("__dsalt").isNotNull()
-        out = j.select(
-            *[value(c, in_d, in_t) for c in tcols],
-            F.when(~in_t, F.lit(INSERTED)).when(in_d, F.lit(UPDATED)).otherwise(F.lit(KEPT)).alias(ORIGIN),
-        )
-    else:
-        raise ValueError(f"unknown upsert strategy {strategy!r}")
-    return out if with_origin else out.drop(ORIGIN)
-
-
-def origin_metrics() -> dict[str, Column]:
-    """Observed counts of an upsert's output: rows updated and rows inserted."""
-    return {
-        "updated": F.sum(F.when(F.col(ORIGIN) == UPDATED, 1).otherwise(0)),
-        "inserted": F.sum(F.when(F.col(ORIGIN) == INSERTED, 1).otherwise(0)),
-    }
+    given = set(delta.columns)
+    salted = lambda side, columns: (
+        f"(SELECT *, IF({_q(key)} IS NULL, pmod(xxhash64({', '.join(map(_q, columns))}), {null_spread}), 0) AS __salt FROM {{{side}}})")
+    values = [
+        f"IF(d.__salt IS NULL, t.{_q(c)}, CAST(d.{_q(c)} AS {kind})) AS {_q(c)}" if c in given else f"t.{_q(c)}"
+        for c, kind in target.dtypes
+    ]
+    if with_origin:
+        values.append(f"CASE WHEN t.__salt IS NULL THEN '{INSERTED}' WHEN d.__salt IS NULL THEN '{KEPT}' ELSE '{UPDATED}' END AS {ORIGIN}")
+    query = f"""
+        SELECT {", ".join(values)}
+        FROM {salted("target", target.columns)} t FULL OUTER JOIN {salted("delta", delta.columns)} d
+        ON t.{_q(key)} = d.{_q(key)} AND t.__salt = d.__salt"""
+    # the target's own session: inside a stream's foreachBatch it differs from the caller's
+    return delta.sparkSession.sql(query, target=target, delta=delta)

@@ -39,12 +39,14 @@ class LoadContext:
         specs: list[TableSpec],
         warehouse: Warehouse,
         control_path: str | None = None,
+        source=None,
         rows_per_partition: int = 50_000_000,
     ):
         self.spark = spark
         self.rows_per_partition = rows_per_partition
         self.catalog = catalog
         self.capture = capture
+        self.source = source or capture  # where loads read from: anything with the same three methods
         self.specs = specs
         self.wh = warehouse
         self.control_path = control_path
@@ -61,11 +63,12 @@ class LoadContext:
         load_specs: str = "load_specs",
         batch_control: str = "batch_control",
         fresh: bool = False,
+        store: str | None = None,
     ) -> "LoadContext":
         """Open a run over a folder of capture logs and configuration tables.
 
-        The run goes on from the landing, mart and control tables that the
-        session's catalog holds; ``fresh`` starts without them.
+        The run goes on from the landing, mart and control tables that the folder
+        ``store`` holds, or else the session's catalog; ``fresh`` starts without them.
 
         The folder holds ``src_<table>.parquet`` capture logs plus the source
         catalog, the load specs and the initial control table, each a Parquet
@@ -76,7 +79,7 @@ class LoadContext:
         catalog = SourceCatalog.read(spark, f"{source_dir}/{source_columns}.parquet")
         capture = ChangeCapture(spark, source_dir, catalog, workspace=ws)
         specs = read_load_specs(spark, f"{source_dir}/{load_specs}.parquet")
-        wh = Warehouse(spark, ws, fresh=fresh)
+        wh = Warehouse(spark, ws, store, fresh)
         return cls(spark, catalog, capture, specs, wh, f"{source_dir}/{batch_control}.parquet")
 
     def spec(self, table: str) -> TableSpec:

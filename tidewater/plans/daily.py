@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import loads
 from tidewater.plans.context import LoadContext
-from tidewater.plans.models import MART_MODELS, STAGING, STAGING_MODELS, materialize_incremental, publish_staging
+from tidewater.plans.models import MART_MODELS, STAGING, MartModel, STAGING_MODELS, materialize_incremental, publish_staging
 
 MODEL_REPORT_SCHEMA = "model string, kind string, row_count bigint, rows_merged bigint"
 
@@ -37,7 +37,7 @@ class ModelReport:
         return (self.model, self.kind, self.row_count, self.rows_merged)
 
 
-def build_models(ctx: LoadContext, parallel: int = 1) -> list[ModelReport]:
+def build_models(ctx: LoadContext, parallel: int = 1, models: list[MartModel] = MART_MODELS) -> list[ModelReport]:
     """Republish the staging views and build each mart (first or incremental build)."""
     wh = ctx.wh
     out = []
@@ -58,25 +58,25 @@ def build_models(ctx: LoadContext, parallel: int = 1) -> list[ModelReport]:
             landing_mark=wh.mark(wh.raw, landing, mart.stamp),
         )
 
-    marts = [m for m in MART_MODELS if ctx.spark.catalog.tableExists(f"{wh.staging}.{m.staging}")]
+    marts = [m for m in models if wh.exists(wh.raw, STAGING[m.staging].landing_table)]
     out.extend(loads._map(ctx, build, marts, parallel))
     return out
 
 
 def refresh_warehouse(
-    ctx: LoadContext, day: dt.date, parallel: int = 1
+    ctx: LoadContext, day: dt.date, parallel: int = 1, models: list[MartModel] = MART_MODELS
 ) -> tuple[list[loads.LoadReport], list[ModelReport]]:
     """Target-mode landing, then views and marts unless a table failed to load."""
     reports = loads.incremental_load(ctx, day, "target", parallel=parallel)
     if any(r.status == loads.FAILED for r in reports):
         return reports, []
-    return reports, build_models(ctx, parallel)
+    return reports, build_models(ctx, parallel, models)
 
 
-def first_day(ctx: LoadContext, day: dt.date, with_models: bool, parallel: int = 1) -> None:
+def first_day(ctx: LoadContext, day: dt.date, with_models: bool, parallel: int = 1, models: list[MartModel] = MART_MODELS) -> None:
     loads.full_load(ctx, day, "replace", parallel=parallel)
     if with_models:
-        build_models(ctx, parallel)
+        build_models(ctx, parallel, models)
 
 
 @dataclass
@@ -89,6 +89,7 @@ class Replay:
     mode: str
     loads: list[tuple[dt.date, loads.LoadReport]] = field(default_factory=list)
     models: list[tuple[dt.date, ModelReport]] = field(default_factory=list)
+    complete: bool = True  # whether all tables of the load specs took part
 
     def load_frame(self) -> DataFrame:
         rows = [(d, *r.row()) for d, r in self.loads]
@@ -146,23 +147,24 @@ def replay(
     mode: str = "target",
     with_models: bool = False,
     parallel: int = 4,
+    models: list[MartModel] = MART_MODELS,
 ) -> Replay:
     """Full load on ``start``, then one daily run per day up to ``end``.
 
     ``mode='target'`` replays target-mode loads (``with_models`` adds the
-    views and marts of the daily job); ``mode='control'`` replays
+    views and ``models`` of the daily job); ``mode='control'`` replays
     control-mode loads carrying the control table from day to day.
     """
     if start is None or end is None:
         lo, hi = capture_span(ctx)
         start, end = start or lo, end or hi
     out = Replay(ctx, start, end, mode)
-    first_day(ctx, start, with_models, parallel)
+    first_day(ctx, start, with_models, parallel, models)
     if mode == "control":
         ctx.ensure_control()
     for day in run_days(start + dt.timedelta(days=1), end):
         if mode == "target" and with_models:
-            reps, models = refresh_warehouse(ctx, day, parallel)
+            reps, models = refresh_warehouse(ctx, day, parallel, models)
             out.models.extend((day, m) for m in models)
         else:
             reps = loads.incremental_load(ctx, day, mode, parallel=parallel)

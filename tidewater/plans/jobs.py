@@ -5,9 +5,9 @@ configuration tables, runs the loads and builds it describes in a fresh
 workspace, and returns its result as a DataFrame.  Run days are keyword
 parameters; the defaults are the days of the runbook's standard scenarios.
 
-Replays are shared: the daily job replayed over the whole capture span
-leaves a warehouse (landing, views, marts, run reports and audits) that many
-reports read, so it is run once per session and source folder.
+Replays run the daily job over the whole capture span.  A job replays only the
+tables and marts that its result needs, and goes by an earlier replay of the same
+session if that has them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from tidewater.functions.timestamps import (
 from tidewater.operators import checks as chk
 from tidewater.operators.stats import approx_distinct_keys as approx_keys
 from tidewater.operators.stats import profile_delta
-from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import control_watermark as control_marks
 from tidewater.operators.watermarks import target_watermark as target_mark
 from tidewater.plans import daily, loads, reports
@@ -263,14 +262,11 @@ def upsert_by_key(spark: SparkSession, source_dir: str, table: str = "sales") ->
     ctx = _new_run(spark, source_dir, "upsert-by-key")
     loads.full_load(ctx, DAY0, "replace", parallel=4)
     spec = ctx.spec(table)
-    delta = landed_form(ctx.capture.changed_on(table, DAY1), ctx.catalog.columns(table, DAY1)).persist()
-    prof = profile_delta(delta, spec.key_column, spec.change_column)
-    if prof.rows and not prof.duplicate_keys:
-        wh = ctx.wh
-        loads.sync_schema(ctx, spec, DAY1)
-        wh.merge(wh.raw, table, delta, spec.key_column, choose_strategy(delta, prof.rows),
-                 mark_column=spec.change_column)
-    delta.unpersist()
+    delta = landed_form(ctx.capture.changed_on(table, DAY1), ctx.catalog.columns(table, DAY1))
+    loads.sync_schema(ctx, spec, DAY1)
+    found = profile_delta(delta, spec.key_column, spec.change_column, ctx.wh.state(ctx.wh.raw, table).layout.expression)
+    if found.rows and not found.duplicate_keys:
+        ctx.wh.merge(ctx.wh.raw, table, delta, spec.key_column, found, spec.change_column)
     return _landed(ctx, table)
 
 
@@ -419,28 +415,37 @@ def export_table_csv(spark: SparkSession, source_dir: str, table: str = "custome
 
 
 # -- replays ----------------------------------------------------------------------
-_REPLAYS: dict[tuple, daily.Replay] = {}
+_REPLAYS: dict[tuple, list[daily.Replay]] = {}
 _REPLAY_LOCK = threading.Lock()
 
 
-def shared_replay(spark: SparkSession, source_dir: str, mode: str = "target") -> daily.Replay:
-    """The daily job replayed over the capture span.
+def shared_replay(spark: SparkSession, source_dir: str, mode: str = "target", tables: list[str] | None = None,
+                  marts: list[str] = ()) -> daily.Replay:
+    """The daily job replayed over the capture span, for ``tables`` (None: all) and ``marts``.
 
-    Within a session the reports on one replay share it as long as the source
-    files stay the same; its tables are registered again each time, as other jobs
-    use the same names.
+    Landing tables do not depend on each other, and a mart only on its own table.
+    Within a session a replay is used again as long as the source files stay the
+    same; its tables are registered again then, as other jobs use the same names.
     """
     key = (spark.sparkContext.applicationId, mode, source_dir.rstrip("/"), file_versions(spark, source_dir))
     with _REPLAY_LOCK:
-        got = _REPLAYS.get(key)
-        if got is not None and got.ctx.wh.workspace.exists(got.ctx.wh.workspace.root):
-            got.ctx.wh.register()
-            return got
-        cap = _capture(spark, source_dir)
-        first, last = daily.span_of(cap, read_load_specs(spark, _src(source_dir, "load_specs")))
+        for done in _REPLAYS.setdefault(key, []):
+            held = {s.table_name for s in done.ctx.specs}
+            if (done.complete if tables is None else held >= set(tables)) and set(marts) <= set(done.ctx.wh.tables("mart")):
+                done.ctx.wh.register()
+                return done
+        specs = read_load_specs(spark, _src(source_dir, "load_specs"))
+        first, last = daily.span_of(_capture(spark, source_dir), specs)
         ctx = _new_run(spark, source_dir, f"replay-{mode}")
-        got = _REPLAYS[key] = daily.replay(ctx, first, last, mode=mode, with_models=(mode == "target"), parallel=4)
-        return got
+        ctx.specs = [s for s in specs if tables is None or s.table_name in tables]
+        models = [MARTS[m] for m in marts]
+        done = daily.replay(ctx, first, last, mode=mode, with_models=bool(models), parallel=4, models=models)
+        done.complete = tables is None
+        _REPLAYS[key].append(done)
+        return done
+
+
+ALL_MARTS = list(MARTS)
 
 
 def daily_load_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,7 +457,7 @@ def daily_load_replay_control_mode(spark: SparkSession, source_dir: str) -> Data
 
 
 def warehouse_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shared_replay(spark, source_dir).model_frame()
+    return shared_replay(spark, source_dir, marts=ALL_MARTS).model_frame()
 
 
 def mart_build_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,7 +466,7 @@ def mart_build_status(spark: SparkSession, source_dir: str) -> DataFrame:
     A mart whose delta holds a key twice fails and keeps its mark, so the
     same delta fails again every later day; this shows such frozen marts.
     """
-    return shared_replay(spark, source_dir).build_status_frame()
+    return shared_replay(spark, source_dir, marts=ALL_MARTS).build_status_frame()
 
 
 def mart_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -470,7 +475,7 @@ def mart_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     A mart that keeps failing its build (see :func:`mart_build_status`) falls
     further behind every day while its landing table moves on.
     """
-    return shared_replay(spark, source_dir).lag_frame()
+    return shared_replay(spark, source_dir, marts=ALL_MARTS).lag_frame()
 
 
 def control_table_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -480,33 +485,34 @@ def control_table_after_replay(spark: SparkSession, source_dir: str) -> DataFram
 
 def landed_sales_control_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """raw.sales after the control-mode replay, to set against the target-mode landing."""
-    wh = shared_replay(spark, source_dir, "control").ctx.wh
+    wh = shared_replay(spark, source_dir, "control", ["sales"]).ctx.wh
     return wh.read(wh.raw, "sales")
 
 
-def _replayed(spark, source_dir, db_attr: str, table: str) -> DataFrame:
-    wh = shared_replay(spark, source_dir).ctx.wh
-    return wh.read(getattr(wh, db_attr), table)
+def _replayed(spark, source_dir, table: str) -> DataFrame:
+    wh = shared_replay(spark, source_dir, tables=[table]).ctx.wh
+    return wh.read(wh.raw, table)
 
 
 def landed_sales_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "raw", "sales")
+    return _replayed(spark, source_dir, "sales")
 
 
 def landed_customer_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "raw", "customer")
+    return _replayed(spark, source_dir, "customer")
 
 
 def landed_region_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "raw", "region")
+    return _replayed(spark, source_dir, "region")
 
 
 def fct_sales_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _fact(shared_replay(spark, source_dir).ctx.wh)
+    return _fact(shared_replay(spark, source_dir, tables=["sales"], marts=["fct_sales"]).ctx.wh)
 
 
 def dim_customer_after_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "mart", "dim_customer")
+    wh = shared_replay(spark, source_dir, tables=["customer"], marts=["dim_customer"]).ctx.wh
+    return wh.read(wh.mart, "dim_customer")
 
 
 def fact_double_counted_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -514,7 +520,7 @@ def fact_double_counted_sales(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = shared_replay(spark, source_dir).ctx.wh
+    wh = shared_replay(spark, source_dir, marts=ALL_MARTS).ctx.wh
     dims = {
         "customer": (wh.read(wh.mart, "dim_customer"), "customer_key"),
         "product": (wh.read(wh.mart, "dim_product"), "product_key"),
@@ -524,12 +530,12 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = shared_replay(spark, source_dir).ctx.wh
+    wh = shared_replay(spark, source_dir, tables=["sales"], marts=["fct_sales"]).ctx.wh
     return reports.reconcile_totals_by_date(wh.read(wh.raw, "sales"), wh.read(wh.mart, "fct_sales"))
 
 
 def reconcile_landing_to_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    rp = shared_replay(spark, source_dir)
+    rp = shared_replay(spark, source_dir, tables=["sales"])
     landed = rp.ctx.wh.read(rp.ctx.wh.raw, "sales")
     source = rp.ctx.capture.landed_snapshot("sales", rp.last_day)
     return reports.reconcile_multisets(landed, source, SALES_COLUMNS)
@@ -537,19 +543,15 @@ def reconcile_landing_to_source(spark: SparkSession, source_dir: str) -> DataFra
 
 def rebuild_fct_sales_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop the fact and rebuild it from the replayed landing as a first build."""
-    rp = shared_replay(spark, source_dir)
-    ctx = _new_run(spark, source_dir, "rebuild-fct")
-    src = rp.ctx.wh
-    for t in src.tables(src.raw):
-        ctx.wh.attach(ctx.wh.raw, t, src.state(src.raw, t))
-    view = publish_staging(ctx.wh, "stg_sales")
-    rebuild_full(ctx.wh, MARTS["fct_sales"], view)
-    return _fact(ctx.wh)
+    landed = _replayed(spark, source_dir, "sales")
+    wh = _new_run(spark, source_dir, "rebuild-fct").wh
+    rebuild_full(wh, MARTS["fct_sales"], apply_staging(spark, "stg_sales", landed))
+    return _fact(wh)
 
 
 def late_change_versions(spark: SparkSession, source_dir: str, table: str = "sales") -> DataFrame:
     """Source changes each daily run left out: NULL-stamped, not after the mark, or the run failed."""
-    rp = shared_replay(spark, source_dir)
+    rp = shared_replay(spark, source_dir, tables=[table])
     spec = rp.ctx.spec(table)
     runs = [(d, r.status, r.mark_before) for d, r in rp.loads if r.table_name == table]
     runs_df = spark.createDataFrame(runs, "run_day date, status string, mark_before timestamp_ntz")

@@ -13,8 +13,11 @@ the delta holds no key twice, and upserts it into the landing table:
 Both modes first add source columns the landing table lacks (metadata only),
 also when the delta turns out empty.  A failed table is reported and the
 others go on.  Per table, the work is one profiling job over the delta and,
-when it is merged, one job that writes the new version and counts updates
-and inserts while writing.
+when it is merged, one job that writes the partitions concerned and counts
+updates and inserts while writing.
+
+Loads read from ``ctx.source``: a folder of change captures, or a database
+(:class:`tidewater.sources.jdbc.DatabaseSource`).
 """
 
 from __future__ import annotations
@@ -29,13 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.schema import missing_columns
-from tidewater.operators.stats import DeltaProfile, duplicate_keys, profile_delta
-from tidewater.operators.upsert import choose_strategy
+from tidewater.operators.stats import duplicate_keys, profile_delta
 from tidewater.operators.watermarks import FLOOR_MARK
 from tidewater.plans.context import LoadContext, run_time
-from tidewater.sources.capture import landed_form
 from tidewater.sources.catalog import TableSpec
-from tidewater.warehouse import Layout, key_range_layout
+from tidewater.warehouse import INSERTED, UPDATED, Layout, key_range_layout
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,7 @@ class FullReport:
     table_name: str
     status: str
     rows_loaded: int | None
+    message: str | None = None  # why the table failed
 
 
 @dataclass
@@ -98,7 +100,7 @@ def _map(ctx: LoadContext, fn: Callable, specs: list[TableSpec], parallel: int)
 def sync_schema(ctx: LoadContext, spec: TableSpec, day: dt.date) -> list[SchemaChange]:
     """Create a missing landing table in source column order, or append the columns it lacks."""
     wh, table = ctx.wh, spec.table_name
-    source = ctx.catalog.landing_columns(table, day)
+    source = ctx.source.landing_columns(table, day)
     if not source:
         return []
     if not wh.exists(wh.raw, table):
@@ -113,24 +115,20 @@ def sync_schema(ctx: LoadContext, spec: TableSpec, day: dt.date) -> list[SchemaC
 def sync_landing_schema(ctx: LoadContext, day: dt.date) -> list[SchemaChange]:
     out = []
     for spec in ctx.specs:
-        if ctx.capture.exists(spec.table_name) and ctx.catalog.has_table(spec.table_name, day):
-            out.extend(sync_schema(ctx, spec, day))
+        out.extend(sync_schema(ctx, spec, day))
     return out
 
 
 # -- full loads ---------------------------------------------------------------
 def full_load_table(ctx: LoadContext, spec: TableSpec, day: dt.date, mode: str = "replace") -> FullReport:
     table = spec.table_name
-    if not ctx.catalog.has_table(table, day) or not ctx.capture.exists(table):
+    columns = ctx.source.landing_columns(table, day)
+    if not columns:
         return FullReport(table, SKIPPED, None)
-    rows = ctx.capture.landed_snapshot(table, day)
+    rows = ctx.source.landed_snapshot(table, day)
     if mode == "replace":
         m = ctx.wh.replace(
-            ctx.wh.raw, table, rows,
-            columns=ctx.catalog.landing_columns(table, day),
-            mark_column=spec.change_column,
-            layout=landing_layout(ctx, spec, rows),
-        )
+            ctx.wh.raw, table, rows, columns=columns, mark_column=spec.change_column, layout=landing_layout(ctx, spec, rows))
     elif mode == "append":
         sync_schema(ctx, spec, day)
         m = ctx.wh.append(ctx.wh.raw, table, rows, mark_column=spec.change_column)
@@ -142,7 +140,7 @@ def full_load_table(ctx: LoadContext, spec: TableSpec, day: dt.date, mode: str =
 INTEGRAL_TYPES = {"bigint", "int", "smallint", "tinyint"}
 
 
-def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout | None:
+def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout:
     """Key ranges of about ``ctx.rows_per_partition`` rows each, for a numeric key.
 
     Daily deltas mostly hold new keys and recently created rows, so a merge
@@ -152,7 +150,7 @@ def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout
     """
     types = dict(rows.dtypes)
     if types.get(spec.key_column) not in INTEGRAL_TYPES:
-        return None
+        return Layout()
     r = rows.agg(F.count(F.lit(1)), F.min(spec.key_column), F.max(spec.key_column)).first()
     n, lo, hi = r[0], r[1], r[2]
     if lo is None:
@@ -161,16 +159,33 @@ def landing_layout(ctx: LoadContext, spec: TableSpec, rows: DataFrame) -> Layout
 
 
 def full_load(ctx: LoadContext, day: dt.date, mode: str = "replace", parallel: int = 1) -> list[FullReport]:
-    """Load every spec table in full; a spec whose table the source lacks is skipped."""
-    return _map(ctx, lambda s: full_load_table(ctx, s, day, mode), ctx.specs, parallel)
+    """Load every spec table in full; a table that fails is reported and keeps what it had."""
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown full load mode {mode!r}")
+
+    def load(spec: TableSpec) -> FullReport:
+        try:
+            return full_load_table(ctx, spec, day, mode)
+        except Exception as error:
+            log.exception("loading %s failed", spec.table_name)
+            return FullReport(spec.table_name, FAILED, None, cause(error))
+
+    return _map(ctx, load, ctx.specs, parallel)
+
+
+def cause(error: Exception) -> str:
+    """The first line that says what went wrong."""
+    return next((line for line in str(error).splitlines() if line.strip()), type(error).__name__)
 
 
 # -- incremental loads --------------------------------------------------------
 def extract_delta(ctx: LoadContext, spec: TableSpec, day: dt.date, mark: dt.datetime) -> DataFrame:
-    """Landed form of the rows of S(T, d) whose source (microsecond) stamp is after ``mark``."""
-    cols = ctx.catalog.columns(spec.table_name, day)
-    raw = ctx.capture.changed_since(spec.table_name, day, spec.change_column, mark)
-    return landed_form(raw, cols)
+    """Landed form of the source's rows on ``day`` whose (microsecond) stamp is after ``mark``."""
+    return ctx.source.landed_changes(spec.table_name, day, spec.change_column, mark)
+
+
+#: Repeated keys are kept per run, so that a run that is repeated replaces what it found before.
+AUDIT_LAYOUT = Layout("concat(CAST(run_day AS STRING), '-', table_name)")
 
 
 def _audit_duplicates(ctx: LoadContext, spec: TableSpec, day: dt.date, delta: DataFrame) -> None:
@@ -187,8 +202,9 @@ def _audit_duplicates(ctx: LoadContext, spec: TableSpec, day: dt.date, delta: Da
             wh.create_empty(
                 wh.audit, DUPLICATE_AUDIT,
                 [("run_day", "date"), ("table_name", "string"), ("key_value", "bigint"), ("occurrences", "bigint")],
+                AUDIT_LAYOUT,
             )
-        wh.append(wh.audit, DUPLICATE_AUDIT, rows)
+        wh.rewrite_partitions(wh.audit, DUPLICATE_AUDIT, [f"{day}-{spec.table_name}"], lambda old: rows)
 
 
 def incremental_load_table(
@@ -200,42 +216,34 @@ def incremental_load_table(
     on_merged: Callable[[TableSpec], None] | None = None,
 ) -> LoadReport:
     wh, table = ctx.wh, spec.table_name
-    if not ctx.catalog.has_table(table, day) or not ctx.capture.exists(table):
+    if not ctx.source.landing_columns(table, day):
         return LoadReport(table, SKIPPED)
     added = len(sync_schema(ctx, spec, day))
-    if mode == "target":
-        mark_before = wh.mark(wh.raw, table, spec.change_column)
-    elif mode == "control":
-        mark_before = ctx.control_mark(table)
-    else:
-        raise ValueError(f"unknown incremental mode {mode!r}")
-
-    delta = extract_delta(ctx, spec, day, mark_before).persist()
-    try:
-        layout = wh.aligned_partitions(wh.raw, table, spec.key_column)
-        prof: DeltaProfile = profile_delta(delta, spec.key_column, spec.change_column, layout)
-        rep = LoadReport(table, NO_CHANGE, prof.rows, 0, 0, added, mark_before, mark_before)
-        if prof.rows == 0:
-            return rep
-        if prof.duplicate_keys > 0:
-            rep.status = FAILED
-            _audit_duplicates(ctx, spec, day, delta)
-            return rep
-        strategy = choose_strategy(delta, prof.rows)
-        m = wh.merge(wh.raw, table, delta, spec.key_column, strategy=strategy,
-                     mark_column=spec.change_column, touched=prof.partitions)
-        rep.status = LOADED
-        rep.rows_updated, rep.rows_inserted = int(m["updated"]), int(m["inserted"])
-        if on_merged is not None:
-            on_merged(spec)
-        if mode == "target":
-            rep.mark_after = wh.mark(wh.raw, table, spec.change_column)
-        else:
-            ctx.advance_control(table, prof.max_stamp, load_time or run_time(day))
-            rep.mark_after = ctx.control_mark(table)
+    mark_before = current_mark(ctx, spec, mode)
+    delta = extract_delta(ctx, spec, day, mark_before)
+    found = profile_delta(delta, spec.key_column, spec.change_column, wh.state(wh.raw, table).layout.expression)
+    rep = LoadReport(table, NO_CHANGE, found.rows, 0, 0, added, mark_before, mark_before)
+    if found.rows == 0:
         return rep
-    finally:
-        delta.unpersist()
+    if found.duplicate_keys > 0:
+        rep.status, rep.message = FAILED, f"{found.duplicate_keys} keys stand in more than one changed row"
+        _audit_duplicates(ctx, spec, day, delta)
+        return rep
+    m = wh.merge(wh.raw, table, delta, spec.key_column, found, spec.change_column)
+    rep.status, rep.rows_updated, rep.rows_inserted = LOADED, int(m[UPDATED]), int(m[INSERTED])
+    if on_merged is not None:
+        on_merged(spec)
+    if mode == "control":
+        ctx.advance_control(table, found.max_stamp, load_time or run_time(day))
+    rep.mark_after = current_mark(ctx, spec, mode)
+    return rep
+
+
+def current_mark(ctx: LoadContext, spec: TableSpec, mode: str) -> dt.datetime:
+    """The table's mark: its greatest landed stamp, or its row in the control table."""
+    if mode == "control":
+        return ctx.control_mark(spec.table_name)
+    return ctx.wh.mark(ctx.wh.raw, spec.table_name, spec.change_column)
 
 
 def incremental_load(
@@ -257,7 +265,8 @@ def incremental_load(
             return incremental_load_table(ctx, spec, day, mode, load_time, on_merged)
         except Exception as error:
             log.exception("loading %s failed", spec.table_name)
-            return LoadReport(spec.table_name, FAILED, message=str(error))
+            mark = current_mark(ctx, spec, mode) if ctx.wh.exists(ctx.wh.raw, spec.table_name) else None
+            return LoadReport(spec.table_name, FAILED, mark_before=mark, mark_after=mark, message=cause(error))
 
     return _map(ctx, load, ctx.specs, parallel)
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.stats import profile_delta
-from tidewater.operators.upsert import choose_strategy
 from tidewater.operators.watermarks import incremental_filter
 from tidewater.warehouse import Layout, Warehouse
 
@@ -91,7 +90,7 @@ class MartModel:
 # The sale date is part of the composite fact key, so a merge on that key only
 # touches the months of its delta rows; a NULL date makes the key NULL.
 SALE_MONTH = Layout(
-    "sale_month", "coalesce(substr(CAST(sale_date AS STRING), 1, 7), 'none')", aligned_keys=("fact_sales_key",)
+    "coalesce(substr(CAST(sale_date AS STRING), 1, 7), 'none')", aligned_keys=("fact_sales_key",)
 )
 
 
@@ -169,35 +168,35 @@ class BuildResult:
     row_count: int
 
 
-def materialize_incremental(
-    wh: Warehouse,
-    model: MartModel,
-    source: DataFrame,
-    unique_key: str | None = None,
-    broadcast_bytes: int | None = None,
-) -> BuildResult:
+def mart_layout(wh: Warehouse, model: MartModel) -> Layout:
+    """The model's own layout, or for a dimension the key ranges of the table that it comes from."""
+    staging = STAGING.get(model.staging)
+    if model.layout or staging is None or not wh.exists(wh.raw, staging.landing_table):
+        return model.layout or Layout()
+    landed = wh.state(wh.raw, staging.landing_table).layout
+    natural = model.columns[1]
+    if not landed.aligned_keys:
+        return Layout()
+    return Layout(landed.expression.replace(f"`{landed.aligned_keys[0]}`", f"`{natural}`"), (natural, model.unique_key))
+
+
+def materialize_incremental(wh: Warehouse, model: MartModel, source: DataFrame, unique_key: str | None = None) -> BuildResult:
     """First build writes every row; later builds merge rows stamped after the mart's mark."""
     key = unique_key or model.unique_key
     rows = source.select(*model.columns)
     if not wh.exists(wh.mart, model.name):
-        m = wh.replace(wh.mart, model.name, rows, mark_column=model.stamp, layout=model.layout)
+        m = wh.replace(wh.mart, model.name, rows, mark_column=model.stamp, layout=mart_layout(wh, model))
         return BuildResult(model.name, "created", int(m["rows"]), int(m["rows"]))
 
-    mark = wh.mark(wh.mart, model.name, model.stamp)
-    delta = incremental_filter(rows, model.stamp, mark).persist()
-    try:
-        prof = profile_delta(delta, key, model.stamp, wh.aligned_partitions(wh.mart, model.name, key))
-        if prof.duplicate_keys > 0:
-            return BuildResult(model.name, "failed", 0, wh.row_count(wh.mart, model.name))
-        if prof.rows == 0:
-            return BuildResult(model.name, "no_change", 0, wh.row_count(wh.mart, model.name))
-        kwargs = {} if broadcast_bytes is None else {"limit_bytes": broadcast_bytes}
-        strategy = choose_strategy(delta, prof.rows, **kwargs)
-        wh.merge(wh.mart, model.name, delta, key, strategy=strategy, mark_column=model.stamp,
-                 touched=prof.partitions)
-        return BuildResult(model.name, "merged", prof.rows, wh.row_count(wh.mart, model.name))
-    finally:
-        delta.unpersist()
+    delta = incremental_filter(rows, model.stamp, wh.mark(wh.mart, model.name, model.stamp))
+    found = profile_delta(delta, key, model.stamp, wh.state(wh.mart, model.name).layout.expression)
+    status, merged = "no_change", 0
+    if found.duplicate_keys > 0:
+        status = "failed"
+    elif found.rows > 0:
+        wh.merge(wh.mart, model.name, delta, key, found, model.stamp)
+        status, merged = "merged", found.rows
+    return BuildResult(model.name, status, merged, wh.row_count(wh.mart, model.name))
 
 
 def rebuild_full(wh: Warehouse, model: MartModel, source: DataFrame) -> BuildResult:

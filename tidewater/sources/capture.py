@@ -76,6 +76,7 @@ class ChangeCapture:
         self.workspace = workspace
         self.prefix = prefix
         self._index: dict[str, DataFrame] = {}
+        self._landed: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
@@ -147,6 +148,31 @@ class ChangeCapture:
         """The landed form of S(T, d)."""
         return landed_form(self.snapshot(table, day), self.catalog.columns(table, day))
 
+    def landing_columns(self, table: str, day: dt.date) -> list[tuple[str, str]]:
+        """Columns the source has on ``day``, with their landing types; none if it lacks the table."""
+        return self.catalog.landing_columns(table, day) if self.exists(table) else []
+
+    def landed_changes(self, table: str, day: dt.date, stamp_column: str, mark: dt.datetime) -> DataFrame:
+        """The landed form of the rows of S(T, d) whose (microsecond) stamp is strictly after ``mark``."""
+        on = f"DATE'{day}'"
+        changes = self._landed_versions(table, stamp_column).where(
+            f"source_stamp > TIMESTAMP_NTZ'{mark}' AND extract_day <= {on} AND (superseded_on IS NULL OR superseded_on > {on}) AND NOT is_deleted")
+        return changes.select(*[name for name, _ in self.landing_columns(table, day)])
+
+    def _landed_versions(self, table: str, stamp_column: str) -> DataFrame:
+        """The version index in landed form, with the original stamp; written once, so that each day only filters it."""
+        versions = self.versions(table).withColumn("source_stamp", F.col(stamp_column))
+        with self._lock:
+            if table not in self._landed:
+                own = ["source_stamp", "extract_day", "superseded_on", "is_deleted"]
+                landed = landed_form(versions, self.catalog.columns(table), keep=own)
+                if self.workspace is not None:
+                    path = self.workspace.path("landed_index", table)
+                    landed.sortWithinPartitions("source_stamp").write.parquet(path)
+                    landed = self.spark.read.schema(landed.schema).parquet(path)
+                self._landed[table] = landed
+            return self._landed[table]
+
     def changed_since(self, table: str, day: dt.date, stamp_column: str, mark: dt.datetime) -> DataFrame:
         """Rows of S(T, d) whose (microsecond) stamp is strictly after ``mark``; NULL never qualifies."""
         cols = [c.name for c in self.catalog.columns(table, day)]

@@ -1,22 +1,14 @@
-"""Catalog tables backed by versioned Parquet folders.
+"""The warehouse: partitioned Parquet tables that any later process can open.
 
-Parquet tables have no MERGE or UPDATE, and Spark refuses to overwrite a
-table it is reading.  Every rewrite therefore goes to a fresh version folder
-inside the run's workspace; once the write has committed, the catalog entry is
-re-pointed at it and the superseded folder is removed.  Readers that resolved
-the old version keep a consistent snapshot, views follow the name, and a
-failed write leaves the table as it was.
+Each table is a folder of Parquet partitions.  A merge writes the partitions that it
+touches with Spark's dynamic partition overwrite; a full load writes a new folder and
+then takes its name.  A small *record* beside the tables, one JSON file each, says
+where a table lies and which columns it has.  It is written after the data, so a run
+that stops in between leaves the old mark, and the next run reads the same changes again.
 
-Adding columns is metadata only (``ALTER TABLE ... ADD COLUMNS``): older files
-simply read NULL there, so schema evolution never rewrites data.
-
-The catalog is the only record of what is stored, so a later run, also in
-another process on the same metastore, goes on from the tables it finds: their
-columns, partitions and greatest stamps.
-
-A table with columns of its own bookkeeping (a partition column, the sequence
-number of a streamed row) is stored in ``<database>_data``; under its own name
-stands a view of the columns that its users know.
+In the session catalog ``<database>_data.<table>`` is the stored table and
+``<database>.<table>`` a view of its columns, without the partition column and the
+bookkeeping of streams.
 """
 
 from __future__ import annotations
@@ -25,111 +17,100 @@ import datetime as dt
 import json
 import threading
 import uuid
-from dataclasses import asdict, dataclass, field
-from typing import Callable
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from tidewater.functions.types import read_type
+from tidewater.operators.stats import DeltaProfile, profile_delta
+from tidewater.operators.upsert import INSERTED, ORIGIN, UPDATED, upsert
 from tidewater.workspace import Workspace
 
-#: Table property that marks the library's own catalog entries; it holds the layout and the hidden columns.
-OWN_PROPERTY = "tidewater.layout"
-PART_DIR = "__part"
-OLD_ROW = "__old"
+#: Table property of the library's own catalog entries: the path of the table's record.
+OWN_PROPERTY = "tidewater.record"
+PART = "__part"
 FLOOR_MARK = dt.datetime(1900, 1, 1)
+#: Record that each catalog name of a Spark application shows now.
+_SHOWN: dict[tuple[str, str, str], str] = {}
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def ddl_of(df: DataFrame) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-
-
 @dataclass(frozen=True)
 class Layout:
-    """Physical layout of a table in partitions of a derived column.
-
-    ``expression`` is SQL over the table's other columns and never yields
-    NULL.  ``aligned_keys`` are keys that determine the partition: rows with
-    equal key values always share a partition (the sale date is part of the
-    fact key; a key range is a function of the key).  A merge on such a key
-    rewrites only the partitions its delta touches; every other partition
-    keeps its files.  The layout column is internal: reads leave it out.
+    """How a table is cut into partitions: SQL over its columns that never yields NULL.
+
+    ``aligned_keys`` are keys that determine the partition: rows with equal key values
+    always share one (the sale date is part of the fact key; a key range follows from
+    the key).  A merge on such a key rewrites only the partitions its rows fall in.
     """
 
-    column: str
-    expression: str
+    expression: str = "'all'"
     aligned_keys: tuple[str, ...] = ()
 
 
-def key_range_layout(key: str, width: int, column: str = "key_range") -> Layout:
-    """Partitions of ``width`` consecutive values of a numeric key; NULL keys get their own."""
-    return Layout(
-        column,
-        f"coalesce(CAST(floor(`{key}` / {int(width)}) AS STRING), 'none')",
-        aligned_keys=(key,),
-    )
+def key_range_layout(key: str, width: int, *same_rows: str) -> Layout:
+    """Partitions of ``width`` consecutive values of a numeric key; ``same_rows`` are keys that follow from it."""
+    return Layout(f"coalesce(CAST(floor(`{key}` / {int(width)}) AS STRING), 'none')", (key, *same_rows))
+
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's record.  ``rows`` and ``mark`` (greatest stamp) are None where they have to be read from the table."""
 
-@dataclass
-class TableState:
     location: str
-    columns: list[tuple[str, str]]
-    mark: dt.datetime | None = None
+    columns: tuple[tuple[str, str], ...]
+    layout: Layout = Layout()
+    hidden: tuple[str, ...] = ()  # bookkeeping columns that the table's users do not see
     rows: int | None = None
-    layout: Layout | None = None
-    parts: dict[str, str] = field(default_factory=dict)  # location by partition value
-    mark_known: bool = False  # False: the greatest stamp has to be read from the table
-    hidden: tuple[str, ...] = ()  # stored columns that the table's users do not see
+    mark: dt.datetime | None = None
 
-    @property
-    def names(self) -> list[str]:
-        return [c for c, _ in self.columns]
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=str)
 
-    def read_schema(self) -> StructType:
-        return StructType(
-            [StructField(c, _parse_datatype_string(read_type(t)), True) for c, t in self.columns]
+    @classmethod
+    def from_json(cls, text: str) -> StoredTable:
+        d = json.loads(text)
+        return cls(
+            d["location"], tuple((c, t) for c, t in d["columns"]),
+            Layout(d["layout"]["expression"], tuple(d["layout"]["aligned_keys"])), tuple(d["hidden"]),
+            d["rows"], dt.datetime.fromisoformat(d["mark"]) if d["mark"] else None,
         )
 
+    @property
+    def read_schema(self) -> StructType:
+        fields = [StructField(c, _parse_datatype_string(read_type(t)), True) for c, t in self.columns]
+        return StructType([*fields, StructField(PART, StringType())])
+
 
 class Warehouse:
-    """Landing (``raw``), staging views (``staging``) and marts (``mart``) of one run."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        workspace: Workspace,
-        raw: str = "raw",
-        staging: str = "staging",
-        mart: str = "mart",
-        audit: str = "audit",
-        fresh: bool = False,
-    ):
-        """``fresh`` starts from nothing: tables that earlier runs stored are not read, and give way when written."""
-        self.spark = spark
-        self.workspace = workspace
+    """Landing (``raw``), staging views (``staging``), marts (``mart``) and audits (``audit``)."""
+
+    def __init__(self, spark: SparkSession, workspace: Workspace, store: str | None = None, fresh: bool = False,
+                 raw: str = "raw", staging: str = "staging", mart: str = "mart", audit: str = "audit"):
+        """``store`` is the folder of the tables; a later process that names it finds them there.
+
+        Without it new tables go to the run's workspace, and existing ones are taken
+        from the session catalog.  ``fresh`` starts from nothing: tables that earlier
+        runs stored are not read, and give way when written.
+        """
+        self.spark, self.workspace, self.fresh = spark, workspace, fresh
+        self.store = (store or workspace.path("tables")).rstrip("/")
         self.raw, self.staging, self.mart, self.audit = raw, staging, mart, audit
-        self.fresh = fresh
-        self._tables: dict[tuple[str, str], TableState] = {}
-        self._published: dict[tuple[str, str], list[tuple[str, str]]] = {}
-        self._published_parts: dict[tuple[str, str], set[str]] = {}
-        self._views: dict[str, str] = {}
+        self._tables: dict[tuple[str, str], StoredTable] = {}
+        self._partitions: dict[tuple[str, str], set[str]] = {}  # those that the catalog knows
+        self._records: dict[tuple[str, str], str] = {}
         self._lock = threading.RLock()
-        self._version = 0
         for db in (raw, staging, mart, audit, *(f"{d}_data" for d in (raw, mart, audit))):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
-
-    # -- bookkeeping -------------------------------------------------------
-    def _next_location(self, db: str, name: str) -> str:
-        with self._lock:
-            self._version += 1
-            return self.workspace.path("tables", db, name, f"v{self._version:05d}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
 
+    # -- records -----------------------------------------------------------
     def exists(self, db: str, name: str) -> bool:
         with self._lock:
             if (db, name) not in self._tables and not self.fresh:
@@ -137,466 +118,248 @@ class Warehouse:
             return (db, name) in self._tables
 
     def _open(self, db: str, name: str) -> None:
-        """Take up a table that an earlier run, or another program, left in the catalog."""
-        catalog = self.spark.catalog
-        stored = f"{db}_data" if catalog.tableExists(f"{db}_data.{name}") else db
-        if not catalog.tableExists(f"{stored}.{name}"):
-            return
-        qualified = f"{_quote(stored)}.{_quote(name)}"
-        columns = ddl_of(self.spark.table(f"{stored}.{name}"))
-        info = self._describe(stored, name)
-        if info.get("Type", "").upper() == "VIEW" or info.get("Provider", "").lower() != "parquet":
-            raise ValueError(f"{db}.{name} is not a Parquet table, so it cannot be loaded into")
-        properties = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
-        own = json.loads(properties.get(OWN_PROPERTY, "{}"))
-        st = TableState(info["Location"], columns, hidden=tuple(own.get("hidden", ())))
-        if own.get("column"):
-            st.layout = Layout(own["column"], own["expression"], tuple(own["aligned_keys"]))
-            st.parts = self._stored_partitions(stored, name, st.layout.column)
-            self._published_parts[(db, name)] = set(st.parts)
-        elif "# Partition Information" in info:
-            raise ValueError(f"{db}.{name} has partitions that this library did not make")
-        self._tables[(db, name)] = st
-        self._published[(db, name)] = list(columns)
-
-    def _describe(self, db: str, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(db)}.{_quote(name)}").collect()
-        return {r.col_name: r.data_type or "" for r in rows}
-
-    def _stored_partitions(self, db: str, name: str, column: str) -> dict[str, str]:
-        """Location of each partition, as the catalog has it."""
-        jvm = self.spark.sparkContext._jvm
-        table = jvm.org.apache.spark.sql.catalyst.TableIdentifier(name, jvm.scala.Option.apply(db))
-        found = self.spark._jsparkSession.sessionState().catalog().listPartitions(table, jvm.scala.Option.empty())
-        parts = [found.apply(i) for i in range(found.size())]
-        return {p.spec().apply(column): p.location().toString() for p in parts}
-
-    def state(self, db: str, name: str) -> TableState:
+        """Take up a table from the store, or else from the session catalog."""
+        record = f"{self.store}/{db}/{name}.json"
+        if not self.workspace.exists(record):
+            record = self._own_record(f"{db}_data", name)
+            if record is None:
+                if self.spark.catalog.tableExists(f"{db}.{name}"):
+                    raise ValueError(f"{db}.{name} is a table that this library did not make, so it cannot be loaded into")
+                return
+        self._tables[(db, name)] = StoredTable.from_json(self.workspace.read_text(record))
+        self._records[(db, name)] = record
+        self._show(db, name)
+
+    def _own_record(self, db: str, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(f"{db}.{name}"):
+            return None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {quote(db)}.{quote(name)}").collect()
+        return {r.key: r.value for r in found}.get(OWN_PROPERTY)
+
+    def _keep(self, db: str, name: str, st: StoredTable) -> None:
+        """Write the record; from then on the table is what it says."""
+        with self._lock:
+            record = self._records.setdefault((db, name), f"{self.store}/{db}/{name}.json")
+            self._tables[(db, name)] = st
+        self.workspace.write_text(record, st.to_json())
+
+    def state(self, db: str, name: str) -> StoredTable:
         if not self.exists(db, name):
             raise KeyError(f"{db}.{name}")
         return self._tables[(db, name)]
 
     def columns(self, db: str, name: str, hidden: bool = False) -> list[tuple[str, str]]:
-        """Data columns in table order, without the layout column; ``hidden`` adds the hidden ones."""
         st = self.state(db, name)
-        out = [c for c in st.columns if st.layout is None or c[0] != st.layout.column]
-        return out if hidden else [c for c in out if c[0] not in st.hidden]
+        return [c for c in st.columns if hidden or c[0] not in st.hidden]
 
     def tables(self, db: str) -> list[str]:
         return sorted(n for d, n in self._tables if d == db)
 
-    def location(self, db: str, name: str) -> str:
-        return self.state(db, name).location
-
-    def read(self, db: str, name: str, partitions: list[str] | None = None, hidden: bool = False) -> DataFrame:
-        """The table's current version, read by path with its declared schema.
-
-        For a partitioned table, ``partitions`` limits the read to those
-        partition values (missing ones are skipped).
-        """
-        st = self.state(db, name)
-        if st.layout is None:
-            return self.spark.read.schema(st.read_schema()).parquet(st.location)
-        keys = list(st.parts) if partitions is None else [p for p in partitions if p in st.parts]
-        data = [c for c, _ in self.columns(db, name, hidden)]
-        if not keys:
-            return self.spark.createDataFrame([], st.read_schema()).select(*[F.col(_quote(c)) for c in data])
-        df = self.spark.read.schema(st.read_schema()).parquet(*[st.parts[k] for k in keys])
-        return df.select(*[F.col(_quote(c)) for c in data])
-
-    # -- catalog publication ----------------------------------------------
-    def _publish(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
-        qualified = f"{_quote(db)}.{_quote(name)}"
-        if st.layout is not None:
-            self._publish_partitioned(db, name, st, touched)
-            return
-        if self._published.get((db, name)) == st.columns:
-            # our own entry with the same columns: re-point it
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{st.location}'")
-            return
-        self._make_way(db, name)
-        self._make_way(f"{db}_data", name)
-        cols = ", ".join(f"{_quote(c)} {t}" for c, t in st.columns)
-        self.spark.sql(
-            f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{st.location}' TBLPROPERTIES ('{OWN_PROPERTY}'='{{}}')"
-        )
-        self._published[(db, name)] = list(st.columns)
-
-    def _publish_partitioned(self, db: str, name: str, st: TableState, touched: list[str] | None) -> None:
-        qualified = f"{_quote(f'{db}_data')}.{_quote(name)}"
-        col = _quote(st.layout.column)
-        fresh = touched is None or self._published.get((db, name)) != st.columns
-        if fresh:
+    # -- catalog -----------------------------------------------------------
+    def _show(self, db: str, name: str) -> None:
+        """Point the catalog names at the table."""
+        st, record, stored = self._tables[(db, name)], self._records[(db, name)], f"{quote(f'{db}_data')}.{quote(name)}"
+        with self._lock:
             self._make_way(db, name)
             self._make_way(f"{db}_data", name)
-            cols = ", ".join(f"{_quote(c)} {t}" for c, t in st.columns)
-            root = st.location.rsplit("/", 1)[0]
-            own = json.dumps(asdict(st.layout) | {"hidden": st.hidden}).replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({col}) LOCATION '{root}' "
-                f"TBLPROPERTIES ('{OWN_PROPERTY}'='{own}')"
-            )
-            self._published[(db, name)] = list(st.columns)
-            self._published_parts[(db, name)] = set()
-        known = self._published_parts.setdefault((db, name), set())
-        for value in (st.parts if fresh else touched):
-            spec = f"PARTITION ({col} = '{value}')"
-            loc = st.parts[value]
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{loc}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {qualified} ADD {spec} LOCATION '{loc}'")
-                known.add(value)
-        if fresh:
-            self._publish_view_of_data(db, name)
-
-    def _publish_view_of_data(self, db: str, name: str) -> None:
-        """Show a table's own columns under its name."""
-        shown = ", ".join(_quote(c) for c, _ in self.columns(db, name))
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quote(db)}.{_quote(name)} TBLPROPERTIES ('{OWN_PROPERTY}'='{{}}') "
-            f"AS SELECT {shown} FROM {_quote(f'{db}_data')}.{_quote(name)}"
-        )
+            columns = ", ".join(f"{quote(c)} {t}" for c, t in [*st.columns, (PART, "string")])
+            self.spark.sql(f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({PART}) "
+                           f"LOCATION '{st.location}' TBLPROPERTIES ('{OWN_PROPERTY}'='{record}')")
+            self._partitions[(db, name)] = set()
+            self._add_partitions(db, name, self._partitions_in(st.location))
+            self._show_columns(db, name)
+            _SHOWN[(self.spark.sparkContext.applicationId, db, name)] = record
+
+    def _show_columns(self, db: str, name: str) -> None:
+        shown = ", ".join(quote(c) for c, _ in self.columns(db, name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(db, name)} "
+                       f"TBLPROPERTIES ('{OWN_PROPERTY}'='{self._records[(db, name)]}') "
+                       f"AS SELECT {shown} FROM {quote(f'{db}_data')}.{quote(name)}")
+
+    def _add_partitions(self, db: str, name: str, values: list[str]) -> None:
+        new = sorted(set(values) - self._partitions[(db, name)])
+        if new:
+            specs = " ".join(f"PARTITION ({PART}='{v}')" for v in new)
+            self.spark.sql(f"ALTER TABLE {quote(f'{db}_data')}.{quote(name)} ADD IF NOT EXISTS {specs}")
+            self._partitions[(db, name)].update(new)
+
+    def _partitions_in(self, location: str) -> list[str]:
+        folders = [f.rsplit("/", 1)[-1] for f in self.workspace.folders(location)]
+        return [unquote(f.split("=", 1)[1]) for f in folders if f.startswith(f"{PART}=")]
 
     def _make_way(self, db: str, name: str) -> None:
-        """Free a catalog name: the library's entries are dropped (their files stay), others get a new name."""
+        """Free a catalog name: the library's own entries are dropped (their files stay), others get a new name."""
         if not self.spark.catalog.tableExists(f"{db}.{name}"):
             return
-        qualified = f"{_quote(db)}.{_quote(name)}"
-        info = self._describe(db, name)
-        kind = "VIEW" if info.get("Type", "").upper() == "VIEW" else "TABLE"
-        if OWN_PROPERTY in info.get("Table Properties", "") and info["Type"].upper() in ("VIEW", "EXTERNAL"):
-            self.spark.sql(f"DROP {kind} {qualified}")
+        kind = "VIEW" if self.spark.catalog.getTable(f"{db}.{name}").tableType == "VIEW" else "TABLE"
+        if self._own_record(db, name):
+            self.spark.sql(f"DROP {kind} {self.qualified(db, name)}")
         else:
-            self.spark.sql(f"ALTER {kind} {qualified} RENAME TO {_quote(db)}.{_quote(f'{name}_replaced_{uuid.uuid4().hex[:8]}')}")
+            self.spark.sql(f"ALTER {kind} {self.qualified(db, name)} RENAME TO {self.qualified(db, f'{name}_replaced_{uuid.uuid4().hex[:8]}')}")
 
-    def _swap(self, db: str, name: str, st: TableState, touched: list[str] | None = None) -> None:
-        with self._lock:
-            old = self._tables.get((db, name))
-            self._tables[(db, name)] = st
-            self._publish(db, name, st, touched)
-            if old is None:
-                return
-            if old.layout is not None:
-                live = set(st.parts.values())
-                for p in old.parts.values():
-                    if p not in live and self.workspace.owns(p):
-                        self.workspace.remove(p)
-            elif old.location != st.location and self.workspace.owns(old.location):
-                self.workspace.remove(old.location)
+    def register(self) -> None:
+        """Point the catalog names at this warehouse's tables again, where another one has taken them."""
+        app = self.spark.sparkContext.applicationId
+        for db, name in list(self._tables):
+            if _SHOWN.get((app, db, name)) != self._records[(db, name)]:
+                self._show(db, name)
 
-    # -- writes ------------------------------------------------------------
-    def create_empty(
-        self, db: str, name: str, columns: list[tuple[str, str]], layout: Layout | None = None, hidden: tuple[str, ...] = ()
-    ) -> None:
-        """Create a table without rows; ``hidden`` names columns that only :meth:`read` shows, in a table with a layout."""
-        loc = self._next_location(db, name)
-        self.workspace.mkdirs(loc)
-        columns = [*columns, *([(layout.column, "string")] if layout else [])]
-        self._swap(db, name, TableState(loc, columns, rows=0, layout=layout, mark_known=True, hidden=hidden))
+    def publish_view(self, name: str, select_sql: str) -> DataFrame:
+        """``CREATE OR REPLACE VIEW staging.<name>``: the view stores no rows and follows its table."""
+        key = (self.spark.sparkContext.applicationId, self.staging, name)
+        if _SHOWN.get(key) != select_sql:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(self.staging, name)} AS {select_sql}")
+            _SHOWN[key] = select_sql
+        return self.spark.table(f"{self.staging}.{name}")
 
-    def add_columns(self, db: str, name: str, columns: list[tuple[str, str]]) -> None:
-        """Append columns at the end of the table; existing rows read NULL there."""
-        if not columns:
-            return
-        with self._lock:
-            st = self.state(db, name)
-            spec = ", ".join(f"{_quote(c)} {t}" for c, t in columns)
-            stored = db if st.layout is None else f"{db}_data"
-            self.spark.sql(f"ALTER TABLE {_quote(stored)}.{_quote(name)} ADD COLUMNS ({spec})")
-            if st.layout is None:
-                st.columns = st.columns + list(columns)
-            else:
-                # a partition column stays last, as the catalog keeps it
-                data = [c for c in st.columns if c[0] != st.layout.column]
-                last = [c for c in st.columns if c[0] == st.layout.column]
-                st.columns = data + list(columns) + last
-                self._publish_view_of_data(db, name)
-            self._published[(db, name)] = list(st.columns)
-
-    def replace(
-        self,
-        db: str,
-        name: str,
-        df: DataFrame,
-        columns: list[tuple[str, str]] | None = None,
-        mark_column: str | None = None,
-        metrics: dict[str, Column] | None = None,
-        layout: Layout | None = None,
-    ) -> dict:
-        """Write ``df`` as the table's new version and swap it in.
-
-        Returns the observed metrics of the write: ``rows``, the new ``mark``
-        (greatest ``mark_column``) and any extra ``metrics`` expressions, all
-        gathered by the write job itself.
-        """
-        if columns is None:
-            columns = [(c, t) for c, t in ddl_of(df) if not c.startswith("__")]
-        columns = list(columns)
-        if layout is not None:
-            columns = [c for c in columns if c[0] != layout.column]
-            return self._write_partitions(db, name, df, columns, layout, mark_column, metrics, None)
-        observed = self._write(
-            df, self._next_location(db, name), "errorifexists", mark_column, metrics, columns
-        )
-        loc = observed.pop("_location")
-        mark = observed.get("mark")
-        self._swap(db, name, TableState(loc, columns, mark=mark, rows=int(observed["rows"]), mark_known=mark_column is not None))
-        return observed
-
-    def _write_partitions(self, db, name, df, columns, layout, mark_column, metrics, keep,
-                          partition_pure: bool = False) -> dict:
-        """Write ``df`` partitioned by ``layout``; partitions not written are kept from ``keep``.
-
-        One job: rows, updates, inserts and the greatest stamp are observed
-        while writing; which partitions were written comes from a listing of
-        the new folder.  When ``keep`` is given, ``df`` carries ``__old`` on
-        the rows that came from the rewritten partitions, so the table's row
-        count stays exact without a scan.
-        """
-        loc = self._next_location(db, name)
-        df = df.withColumn(layout.column, F.expr(layout.expression))
-        exprs = [F.count(F.lit(1)).alias("rows")]
-        if mark_column is not None:
-            exprs.append(F.max(F.col(_quote(mark_column))).alias("mark"))
-        if keep is not None:
-            exprs.append(F.sum(F.when(F.col(OLD_ROW), 1).otherwise(0)).alias("old_rows"))
-        for k, e in (metrics or {}).items():
-            exprs.append(e.alias(k))
-        obs = Observation()
-        # rows of one partition spread over a few tasks: no task holds a whole partition
-        files = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-        salt = F.pmod(F.xxhash64(*[F.col(_quote(c)) for c, _ in columns]), F.lit(files))
-        extra = [c for c in df.columns if c.startswith("__") and c not in {k for k, _ in columns}]
-        shaped = df.select(
-            *[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns],
-            F.col(_quote(layout.column)).alias(PART_DIR),
-            *[F.col(_quote(c)) for c in extra],
-        )
-        if not partition_pure:
-            # rows arrive hash-distributed: group each partition's rows into a few tasks
-            shaped = shaped.repartition(F.col(PART_DIR), salt)
-        (
-            shaped
-            # stamps ascending inside each file: a later "stamp > mark" read skips old row groups
-            .sortWithinPartitions(PART_DIR, *([mark_column] if mark_column else []))
-            # observed in the write stage itself, so a retried shuffle task is not counted twice
-            .observe(obs, *exprs)
-            .drop(*extra)
-            .write.partitionBy(PART_DIR)
-            .mode("errorifexists")
-            .parquet(loc)
-        )
-        observed = dict(obs.get)
-        parts = dict(keep.parts) if keep is not None else {}
-        written = self._partition_values(loc)
-        for value in written:
-            parts[value] = f"{loc}/{PART_DIR}={value}"
-        new_rows, new_mark = int(observed["rows"]), observed.get("mark")
-        rows, mark, known = new_rows, new_mark, mark_column is not None
-        if keep is not None:
-            rows = None if keep.rows is None else keep.rows - int(observed["old_rows"] or 0) + new_rows
-            # a smaller greatest stamp among the rewritten rows says nothing: the row that held it may be gone
-            known = known and keep.mark_known and (keep.mark is None or (new_mark is not None and new_mark >= keep.mark))
-        hidden = keep.hidden if keep is not None else ()
-        state = TableState(
-            loc, columns + [(layout.column, "string")], mark if known else None, rows, layout, parts, known, hidden
-        )
-        self._swap(db, name, state, touched=None if keep is None else written)
-        observed["mark"] = state.mark
-        return observed
-
-    def _partition_values(self, location: str) -> list[str]:
-        """Partition values written under ``location``, from a listing of its folders."""
-        fs, p = self.workspace._fs_path(location)
-        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        prefix = PART_DIR + "="
-        return sorted(
-            str(unescape.unescapePathName(st.getPath().getName()[len(prefix):]))
-            for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)
-        )
+    def qualified(self, db: str, name: str) -> str:
+        return f"{quote(db)}.{quote(name)}"
 
-    def merge_partitions(
-        self,
-        db: str,
-        name: str,
-        merged_for: Callable[[DataFrame], DataFrame],
-        touched: list[str],
-        mark_column: str | None = None,
-        metrics: dict[str, Column] | None = None,
-        partition_pure: bool = False,
-    ) -> dict:
-        """Rewrite only the ``touched`` partitions: ``merged_for(their current rows)`` replaces them.
-
-        ``partition_pure`` says the merged rows keep the task layout of the
-        partition folders they were read from (a broadcast merge streams the
-        old rows through unchanged), so no shuffle is needed before writing.
-        """
+    # -- reads -------------------------------------------------------------
+    def read(self, db: str, name: str, partitions: list[str] | None = None, hidden: bool = False) -> DataFrame:
+        """The table as it is now; ``partitions`` limits the read to those partition values."""
         st = self.state(db, name)
-        old = self.read(db, name, partitions=touched, hidden=True).withColumn(OLD_ROW, F.lit(True))
-        df = merged_for(old)
-        return self._write_partitions(
-            db, name, df, self.columns(db, name, hidden=True), st.layout, mark_column, metrics, st, partition_pure
-        )
+        df = self.spark.read.schema(st.read_schema).parquet(st.location)
+        if partitions is not None:
+            df = df.where(F.col(PART).isin(partitions))
+        return df.drop(PART, *([] if hidden else st.hidden))
 
-    def merge(
-        self,
-        db: str,
-        name: str,
-        delta: DataFrame,
-        key: str,
-        strategy: str = "shuffle",
-        mark_column: str | None = None,
-        touched: list[str] | None = None,
-    ) -> dict:
-        """Upsert ``delta`` into the table on ``key`` and swap in the result.
-
-        When the table's layout is aligned with ``key``, only the partitions
-        the delta touches are read and rewritten.  Returns the observed
-        ``rows`` written, ``updated``, ``inserted`` and the table's ``mark``.
-        """
-        from tidewater.operators.upsert import origin_metrics, upsert
+    def row_count(self, db: str, name: str) -> int:
+        st = self.state(db, name)
+        if st.rows is None:
+            st = replace(st, rows=self.read(db, name).count())
+            self._keep(db, name, st)
+        return st.rows
 
+    def mark(self, db: str, name: str, column: str, floor: dt.datetime = FLOOR_MARK) -> dt.datetime:
+        """Greatest value of ``column`` in the table, or ``floor`` when it has none."""
         st = self.state(db, name)
-        if st.layout is not None and key in st.layout.aligned_keys:
-            if touched is None:
-                # distinct partition values of the delta: at most one per partition of the table
-                touched = [r[0] for r in delta.select(F.expr(st.layout.expression)).distinct().collect()]
-            return self.merge_partitions(
-                db, name, lambda old: upsert(old, delta, key, strategy=strategy),
-                touched, mark_column=mark_column, metrics=origin_metrics(),
-                partition_pure=(strategy == "broadcast"),
-            )
-        merged = upsert(self.read(db, name), delta, key, strategy=strategy)
-        return self.replace(
-            db, name, merged, columns=self.columns(db, name), mark_column=mark_column,
-            metrics=origin_metrics(), layout=st.layout,
-        )
+        if st.mark is None and column in dict(st.columns):
+            found = self.read(db, name).agg(F.max(quote(column))).first()[0]
+            if found is not None:
+                self._keep(db, name, replace(st, mark=found))
+            return found or floor
+        return st.mark or floor
+
+    # -- writes ------------------------------------------------------------
+    def create_empty(self, db: str, name: str, columns: list[tuple[str, str]], layout: Layout = Layout(), hidden: tuple[str, ...] = ()) -> None:
+        """Create a table without rows; ``hidden`` names bookkeeping columns that only :meth:`read` can show."""
+        st = StoredTable(self._new_location(db, name), tuple(columns), layout, hidden, rows=0)
+        self.workspace.mkdirs(st.location)
+        self._replace_with(db, name, st)
 
-    def append(
-        self,
-        db: str,
-        name: str,
-        df: DataFrame,
-        mark_column: str | None = None,
-    ) -> dict:
-        """Append rows matched by column name; absent columns are written as NULL."""
+    def _new_location(self, db: str, name: str) -> str:
+        return f"{self.store}/{db}/{name}/{uuid.uuid4().hex[:12]}"
+
+    def _replace_with(self, db: str, name: str, st: StoredTable) -> None:
         with self._lock:
+            old = self._tables.get((db, name))
+            self._keep(db, name, st)
+            self._show(db, name)
+        if old is not None:
+            self.workspace.remove_made(old.location)
+
+    def add_columns(self, db: str, name: str, columns: list[tuple[str, str]]) -> None:
+        """Append columns at the end of the table; existing rows read NULL there, and no file is rewritten."""
+        if columns:
             st = self.state(db, name)
-            cols = []
-            present = set(df.columns)
-            if st.layout is not None:
-                data = self.columns(db, name)
-                new = df.select(*[
-                    (F.col(_quote(c)) if c in present else F.lit(None)).cast(read_type(t)).alias(c) for c, t in data
-                ])
-                touched = [r[0] for r in new.select(F.expr(st.layout.expression)).distinct().collect()]
-                before = self.row_count(db, name)
-                out = self.merge_partitions(
-                    db, name, lambda old: old.unionByName(new, allowMissingColumns=True), touched,
-                    mark_column=mark_column,
-                )
-                out["rows"] = self._tables[(db, name)].rows - before
-                return out
-            for c, t in st.columns:
-                if c in present:
-                    cols.append(F.col(_quote(c)).cast(read_type(t)).alias(c))
-                else:
-                    cols.append(F.lit(None).cast(read_type(t)).alias(c))
-            observed = self._write(df.select(*cols), st.location, "append", mark_column, None, None)
-            observed.pop("_location")
-            if st.rows is not None:
-                st.rows += int(observed["rows"])
-            new_mark = observed.get("mark")
-            marks = [m for m in (st.mark, new_mark) if m is not None]
-            st.mark_known = st.mark_known and mark_column is not None
-            st.mark = max(marks) if marks and st.mark_known else None
-            self._publish(db, name, st)
-            return observed
-
-    def _write(self, df, location, mode, mark_column, metrics, columns) -> dict:
-        exprs = [F.count(F.lit(1)).alias("rows")]
-        if mark_column is not None:
-            exprs.append(F.max(F.col(_quote(mark_column))).alias("mark"))
-        for k, e in (metrics or {}).items():
-            exprs.append(e.alias(k))
-        obs = Observation()
-        observed = df.observe(obs, *exprs)
-        if columns is not None:
-            observed = observed.select(*[F.col(_quote(c)).cast(read_type(t)).alias(c) for c, t in columns])
-        if mark_column is not None:
-            # stamps ascending inside each file: a later "stamp > mark" read skips old row groups
-            observed = observed.sortWithinPartitions(F.col(_quote(mark_column)))
-        observed.write.mode(mode).parquet(location)
-        out = dict(obs.get)
-        out["_location"] = location
-        return out
+            spec = ", ".join(f"{quote(c)} {t}" for c, t in columns)
+            self.spark.sql(f"ALTER TABLE {quote(f'{db}_data')}.{quote(name)} ADD COLUMNS ({spec})")
+            self._keep(db, name, replace(st, columns=(*st.columns, *columns)))
+            self._show_columns(db, name)
 
-    def drop(self, db: str, name: str) -> None:
+    def _write(self, df: DataFrame, st: StoredTable, mark_column: str | None, mode: str = "append", spread: bool = True) -> dict:
+        """Write rows into the table's folder; returns what the write counted: rows, updated, inserted and the greatest stamp.
+
+        ``spread`` lets Spark size the files of each partition; without it the rows
+        keep the tasks they come in.
+        """
+        present, merged = set(df.columns), ORIGIN in df.columns
+        values = [f"CAST({quote(c) if c in present else 'NULL'} AS {read_type(t)}) AS {quote(c)}" for c, t in st.columns]
+        values += [f"{st.layout.expression} AS {PART}", *([ORIGIN] if merged else [])]
+        hint = f"/*+ REBALANCE({PART}) */" if spread else ""
+        rows = self._sql(f"SELECT {hint} * FROM (SELECT {', '.join(values)} FROM {{rows}})", rows=df)
+        counts = ["count(*) AS rows", f"max({quote(mark_column)}) AS mark" if mark_column else "CAST(NULL AS timestamp_ntz) AS mark"]
+        if mode == "overwrite":
+            counts.append(f"collect_set({PART}) AS partitions")
+        if merged:
+            counts += [f"count_if({ORIGIN} = '{o}') AS {o}" for o in (UPDATED, INSERTED)]
+        seen = Observation()
+        # stamps ascend inside each file, so that a later "stamp > mark" read skips old row groups
+        rows = rows.sortWithinPartitions(PART, *([mark_column] if mark_column else [])).observe(seen, *map(F.expr, counts))
+        rows.drop(ORIGIN).write.partitionBy(PART).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(st.location)
+        return dict(seen.get)
+
+    def _sql(self, query: str, **frames: DataFrame) -> DataFrame:
+        return next(iter(frames.values())).sparkSession.sql(query, **frames)
+
+    def replace(self, db: str, name: str, df: DataFrame, columns: list[tuple[str, str]] | None = None,
+                mark_column: str | None = None, layout: Layout | None = None) -> dict:
+        """Write ``df`` as the whole table; readers see the old one until it is complete."""
+        if columns is None:
+            columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != ORIGIN]
+        st = StoredTable(self._new_location(db, name), tuple(columns), layout or Layout())
+        self.workspace.mkdirs(st.location)
+        seen = self._write(df, st, mark_column)
+        self._replace_with(db, name, replace(st, rows=seen["rows"], mark=seen["mark"]))
+        return seen
+
+    def append(self, db: str, name: str, df: DataFrame, mark_column: str | None = None) -> dict:
+        """Append rows matched by column name; absent columns are NULL."""
+        st = self.state(db, name)
+        seen = self._write(df, st, mark_column)
+        self._written(db, name, self._partitions_in(st.location))
+        marks = [m for m in (st.mark, seen["mark"]) if m]
+        self._keep(db, name, replace(st, rows=None if st.rows is None else st.rows + seen["rows"], mark=max(marks) if len(marks) == 2 else None))
+        return seen
+
+    def _written(self, db: str, name: str, partitions: list[str]) -> None:
+        """Tell the catalog that files of these partitions changed."""
         with self._lock:
-            self.exists(db, name)
-            st = self._tables.pop((db, name), None)
-            self._make_way(db, name)
-            self._make_way(f"{db}_data", name)
-            self._published.pop((db, name), None)
-            self._published_parts.pop((db, name), None)
-            for location in () if st is None else st.parts.values() if st.layout is not None else [st.location]:
-                if self.workspace.owns(location):
-                    self.workspace.remove(location)
-
-    # -- marks -------------------------------------------------------------
-    def aligned_partitions(self, db: str, name: str, key: str) -> str | None:
-        """The layout expression when a merge on ``key`` touches only the delta's partitions."""
-        st = self.state(db, name) if self.exists(db, name) else None
-        if st is None or st.layout is None or key not in st.layout.aligned_keys:
-            return None
-        return st.layout.expression
+            if self._records[(db, name)] == _SHOWN.get((self.spark.sparkContext.applicationId, db, name)):
+                self._add_partitions(db, name, partitions)
+                self.spark.catalog.refreshTable(f"{db}_data.{name}")
 
-    def mark(self, db: str, name: str, column: str, floor: dt.datetime = FLOOR_MARK) -> dt.datetime:
-        """Greatest value of ``column`` in the table, or ``floor`` when it has none.
+    def rewrite_partitions(self, db: str, name: str, partitions: list[str], change: Callable[[DataFrame], DataFrame],
+                           mark_column: str | None = None) -> dict:
+        """Put ``change(rows)`` in the place of the partitions' rows; all other partitions keep their files.
 
-        Known from the writes of this run where they settle it; otherwise one
-        column of the table is read.
+        ``change`` must not move rows to another partition.
         """
-        st = self.state(db, name)
-        if not st.mark_known and column in st.names:
-            st.mark = self.read(db, name).agg(F.max(F.col(_quote(column)))).first()[0]
-            st.mark_known = True
-        return st.mark if st.mark is not None else floor
+        seen = self._rewrite(db, name, partitions, change, mark_column)
+        self._keep(db, name, replace(self.state(db, name), rows=None, mark=None))
+        return seen
 
-    def row_count(self, db: str, name: str) -> int:
-        """Rows in the table, as counted by the write that produced it."""
+    def _rewrite(self, db, name, partitions, change, mark_column) -> dict:
         st = self.state(db, name)
-        if st.rows is None:
-            st.rows = self.read(db, name).count()
-        return st.rows
+        rows = change(self.read(db, name, partitions, hidden=True))
+        seen = self._write(rows, st, mark_column, "overwrite", spread=len(partitions) > 1)
+        for value in {*partitions} - {*seen["partitions"]}:  # no row is left: Spark overwrites only what it has rows for
+            nothing = self.spark.createDataFrame([], StructType(st.read_schema.fields[:-1]))
+            nothing.write.mode("overwrite").parquet(f"{st.location}/{PART}={value}")
+        self._written(db, name, partitions)
+        return seen
+
+    def merge(self, db: str, name: str, delta: DataFrame, key: str, profile: DeltaProfile | None = None, mark_column: str | None = None) -> dict:
+        """Upsert ``delta`` into the table on ``key``; ``profile`` spares a look at the partitions it falls in.
+
+        If the table's layout is aligned with the key, only the partitions that the
+        delta falls in are read and written.  Returns the rows ``updated`` and ``inserted``.
+        """
+        st = self.state(db, name)
+        if key not in st.layout.aligned_keys:
+            return self.replace(db, name, upsert(self.read(db, name, hidden=True), delta, key), list(st.columns), mark_column, st.layout)
+        profile = profile or profile_delta(delta, key, mark_column, st.layout.expression)
+        seen = self._rewrite(db, name, profile.partitions, lambda old: upsert(old, delta, key), mark_column)
+        # a greatest stamp below the old mark says nothing: the row that held the mark may have changed
+        known = seen["mark"] is not None and st.mark is not None and seen["mark"] >= st.mark
+        self._keep(db, name, replace(st, rows=None if st.rows is None else st.rows + seen[INSERTED], mark=seen["mark"] if known else None))
+        return seen
 
-    # -- views ---------------------------------------------------------------
-    def publish_view(self, name: str, select_sql: str) -> DataFrame:
-        """``CREATE OR REPLACE VIEW staging.<name>``: the view stores no rows and follows table swaps."""
-        qualified = f"{_quote(self.staging)}.{_quote(name)}"
+    def drop(self, db: str, name: str) -> None:
         with self._lock:
-            if self._views.get(name) != select_sql or not self.spark.catalog.tableExists(
-                f"{self.staging}.{name}"
-            ):
-                self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
-                self._views[name] = select_sql
-        return self.spark.table(f"{self.staging}.{name}")
-
-    def register(self) -> None:
-        """Point the catalog names at this warehouse's tables again."""
-        self._published.clear()
-        self._published_parts.clear()
-        for (db, name), state in list(self._tables.items()):
-            self._swap(db, name, state)
-
-    def attach(self, db: str, name: str, state: TableState) -> None:
-        """Register a table another run wrote; it is read, never removed, by this warehouse."""
-        self._swap(db, name, TableState(
-            state.location, list(state.columns), state.mark, state.rows,
-            state.layout, dict(state.parts), state.mark_known, state.hidden,
-        ))
-
-    def qualified(self, db: str, name: str) -> str:
-        return f"{_quote(db)}.{_quote(name)}"
+            if self.exists(db, name):
+                self.workspace.remove_made(self._tables.pop((db, name)).location)
+                self.workspace.remove_made(self._records.pop((db, name)))
+            self._make_way(db, name)
+            self._make_way(f"{db}_data", name)

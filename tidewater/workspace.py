@@ -43,6 +43,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
         self._mkdirs(self.root)
 
     @classmethod
@@ -67,8 +68,45 @@ class Workspace:
         fs.mkdirs(p)
 
     def mkdirs(self, path: str) -> None:
+        if not self.exists(path):
+            self._made.add(path)
         self._mkdirs(path)
 
+    def folders(self, path: str) -> list[str]:
+        """The folders directly below a folder."""
+        fs, p = self._fs_path(path)
+        return [str(f.getPath().toString()) for f in fs.listStatus(p) if f.isDirectory()]
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._fs_path(path)
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readNBytes(2**31 - 1)).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file; readers see the old text or the new one."""
+        if not self.exists(path):
+            self._made.add(path)
+        jvm = self.spark.sparkContext._jvm
+        fs, new = self._fs_path(f"{path}.{uuid.uuid4().hex[:8]}")
+        stream = fs.create(new, True)
+        stream.write(text.encode())
+        stream.close()
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        overwrite = self.spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(new, self._fs_path(path)[1], overwrite)
+
+    def remove_made(self, path: str) -> None:
+        """Delete a file or folder if this run made it; leave it otherwise."""
+        if path in self._made:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+            self._made.discard(path)
+
     def exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
