@@ -170,3 +170,14 @@ def replay(
             reps = loads.incremental_load(ctx, day, mode, parallel=parallel)
         out.loads.extend((day, r) for r in reps)
     return out
+
+
+def stored_state(ctx: LoadContext, day: dt.date) -> DataFrame:
+    """One row per landing table and mart: its columns, rows and greatest change stamp."""
+    wh = ctx.wh
+    names = [(wh.raw, s.table_name) for s in ctx.specs] + [(wh.mart, m.name) for m in MART_MODELS]
+    rows = [
+        (day, f"{db}.{name}", [c for c, _ in wh.columns(db, name)], wh.row_count(db, name), wh.mark(db, name, "last_updated_date", None))
+        for db, name in names if wh.exists(db, name)
+    ]
+    return ctx.spark.createDataFrame(rows, "run_day date, table_name string, column_names array<string>, row_count bigint, mark timestamp_ntz")

@@ -277,8 +277,9 @@ class Warehouse:
         present, merged = set(df.columns), ORIGIN in df.columns
         values = [f"CAST({quote(c) if c in present else 'NULL'} AS {read_type(t)}) AS {quote(c)}" for c, t in st.columns]
         values += [f"{st.layout.expression} AS {PART}", *([ORIGIN] if merged else [])]
-        hint = f"/*+ REBALANCE({PART}) */" if spread else ""
-        rows = self._sql(f"SELECT {hint} * FROM (SELECT {', '.join(values)} FROM {{rows}})", rows=df)
+        rows = df.selectExpr(*values)
+        if spread:
+            rows = rows.hint("rebalance", PART)
         counts = ["count(*) AS rows", f"max({quote(mark_column)}) AS mark" if mark_column else "CAST(NULL AS timestamp_ntz) AS mark"]
         if mode == "overwrite":
             counts.append(f"collect_set({PART}) AS partitions")
@@ -290,9 +291,6 @@ class Warehouse:
         rows.drop(ORIGIN).write.partitionBy(PART).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(st.location)
         return dict(seen.get)
 
-    def _sql(self, query: str, **frames: DataFrame) -> DataFrame:
-        return next(iter(frames.values())).sparkSession.sql(query, **frames)
-
     def replace(self, db: str, name: str, df: DataFrame, columns: list[tuple[str, str]] | None = None,
                 mark_column: str | None = None, layout: Layout | None = None) -> dict:
         """Write ``df`` as the whole table; readers see the old one until it is complete."""
