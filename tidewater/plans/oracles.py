@@ -284,6 +284,51 @@ SELECT {FACT_COLUMN_LIST} FROM f WHERE fact_sales_key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY fact_sales_key ORDER BY change_seq DESC) = 1
 UNION ALL SELECT {FACT_COLUMN_LIST} FROM f WHERE fact_sales_key IS NULL"""
 
+_PERIODS = """
+  days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2025-07-01', DATE '2025-09-28', INTERVAL 1 DAY) t(d)),
+  seen AS (SELECT d, v.*, row_number() OVER (PARTITION BY d, src_row ORDER BY change_seq DESC) AS newest
+           FROM days JOIN src_customer v ON v.extract_day <= d),
+  held AS (SELECT *, row_number() OVER (PARTITION BY d, customerid ORDER BY change_seq DESC) AS best
+           FROM seen WHERE newest = 1 AND NOT is_deleted AND customerid IS NOT NULL),
+  runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY customerid, customername, segment ORDER BY d) AS INTEGER) AS island
+           FROM held WHERE best = 1),
+  periods AS (SELECT sha256(CAST(customerid AS VARCHAR)) AS customer_key, customerid AS customer_id, customername AS customer_name, segment,
+                     min(d) AS valid_from, CASE WHEN max(d) < DATE '2025-09-28' THEN max(d) + 1 END AS valid_to,
+                     max(d) = DATE '2025-09-28' AS is_current
+              FROM runs GROUP BY customerid, customername, segment, island)"""
+
+DIM_CUSTOMER_HISTORY_SQL = f"WITH {_PERIODS} SELECT * FROM periods"
+
+SALES_WITH_CUSTOMER_THEN_SQL = f"""WITH {_PERIODS},
+  known AS (SELECT *, valid_from = min(valid_from) OVER (PARTITION BY customer_id) AS is_first FROM periods)
+SELECT sha256(CAST(saleid AS VARCHAR)) AS sale_key, sha256(CAST(customerid AS VARCHAR)) AS customer_key,
+       saledate AS sale_date, saleamount AS sale_amount, customer_name, segment, valid_from
+FROM {source_as_of('sales', SALES_COLS, '2025-09-28')} s LEFT JOIN known
+  ON customer_id = customerid AND (is_first OR valid_from <= saledate) AND (valid_to > saledate OR (valid_to IS NULL AND saledate IS NOT NULL))"""
+
+
+def _sales_level(level: str, month: str, region: str) -> str:
+    """One level of the monthly sales report; ``month`` and ``region`` are what it groups by, or typed NULLs."""
+    return f"""SELECT '{level}' AS level, {month} AS sale_month, {region} AS region_key, count(*) AS sales,
+      count(DISTINCT customerid) AS customers, sum(saleamount) AS amount FROM s GROUP BY {month}, {region}"""
+
+
+_MONTH, _REGION = "CAST(date_trunc('month', saledate) AS DATE)", "sha256(CAST(regionid AS VARCHAR))"
+MONTHLY_REGION_SALES_SQL = f"""
+WITH s AS {source_as_of('sales', SALES_COLS, '2025-09-28')},
+  names AS (SELECT {_REGION} AS k, min(regionname) AS region_name FROM {source_as_of('region', REGION_COLS, '2025-09-28')} GROUP BY 1),
+  levels AS ({_sales_level('month_region', _MONTH, _REGION)} UNION ALL {_sales_level('month', _MONTH, 'CAST(NULL AS VARCHAR)')}
+    UNION ALL {_sales_level('region', 'CAST(NULL AS DATE)', _REGION)} UNION ALL {_sales_level('total', 'CAST(NULL AS DATE)', 'CAST(NULL AS VARCHAR)')})
+SELECT level, sale_month, region_key, region_name, sales, customers, amount FROM levels LEFT JOIN names ON k = region_key"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT *, min(saledate) OVER (PARTITION BY customerid) AS first_date
+           FROM {source_as_of('sales', SALES_COLS, '2025-09-28')} WHERE customerid IS NOT NULL AND saledate IS NOT NULL),
+  sizes AS (SELECT date_trunc('month', first_date) AS m, count(DISTINCT customerid) AS n FROM s GROUP BY 1)
+SELECT CAST(m AS DATE) AS cohort_month, date_diff('month', m, date_trunc('month', saledate)) AS months_since, any_value(n) AS cohort_size,
+       count(DISTINCT customerid) AS active_customers, sum(saleamount) AS amount
+FROM s JOIN sizes ON m = date_trunc('month', first_date) GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
     "stream_upsert_sales": STREAM_UPSERT_SALES_SQL,
     "stream_fct_sales": STREAM_FCT_SALES_SQL,
@@ -316,4 +361,8 @@ ORACLE_SQL: dict[str, str] = {
     "landed_product_target_mode": LANDED_PRODUCT_TARGET_MODE_SQL,
     "upsert_by_key": UPSERT_BY_KEY_SQL,
     "landed_sales_control_mode": LANDED_SALES_CONTROL_MODE_SQL,
+    "dim_customer_history": DIM_CUSTOMER_HISTORY_SQL,
+    "sales_with_customer_then": SALES_WITH_CUSTOMER_THEN_SQL,
+    "monthly_region_sales": MONTHLY_REGION_SALES_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
 }
