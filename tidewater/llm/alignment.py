@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import BoundedCache, Scratch, WorkerState, as_uri, read_file, write_file
+from tidewater.llm.common import Scratch, WorkerState, as_uri, read_file, write_file
 from tidewater.llm.token_counts import byte_symbols
 
 #: Between two words; trailing white space stays with the last word.
@@ -51,7 +52,7 @@ class Group:
     b: list[int]
 
 
-@dataclass(frozen=True, slots=True)
+@dataclass(slots=True, eq=False)
 class Word:
     """The alignment of one word in the form that is summed over a text."""
 
@@ -80,13 +81,11 @@ class Aligner:
         self.b_byte = [self.b.is_byte(i) for i in range(len(pieces))]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(pieces, self.b_byte, strict=True)]
         self.cuts_words = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.known = BoundedCache(self._word, CACHED)
+        self.known: dict[str, Word | None] = {}
 
-    def _ends(self, text: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
+    def _ends(self, text: str, a, b) -> tuple[list[int], list[int], list[int], list[int]] | None:
         """Ids of both sides and the byte where each token ends, or None if a side does not give the text's bytes back."""
         data = text.encode()
-        a = self.a.encode(text, add_special_tokens=False)
-        b = self.b.encode(text[1:], return_type="proto").pieces
         a_ids, b_ids = a.ids, [p.id for p in b]
         if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
             return None
@@ -108,30 +107,40 @@ class Aligner:
             ends.append(at)
         return ends
 
-    def _links(self, text: str) -> tuple[list[tuple[int, int]], list[Group]] | None:
-        """Linked id pairs and groups of a text that begins with a space."""
-        found = self._ends(text)
-        if found is None:
-            return None
-        a, a_ends, b, b_ends = found
-        links, groups, i, j, start, i0, j0 = [], [], 0, 0, 0, 0, 0
-        while i < len(a) and j < len(b):
-            links.append((a[i], b[j]))
-            x, y = a_ends[i], b_ends[j]
-            i, j = i + (x <= y), j + (y <= x)
-            if x == y:
-                groups.append(Group(start, x, a[i0:i], b[j0:j]))
-                start, i0, j0 = x, i, j
-        return links, groups
-
-    def _word(self, text: str) -> Word | None:
-        found = self._links(text)
-        if found is None:
-            return None
-        links, groups = found
-        text_form = ";".join([f"{','.join(map(str, g.a))}|{','.join(map(str, g.b))}" for g in groups])
-        codes = np.array([a << 32 | b for a, b in links], "<i8").tobytes()
-        return Word(sum(len(g.a) for g in groups), sum(len(g.b) for g in groups), len(groups), codes, text_form)
+    def _encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[tuple[int, int, int]]] | None]:
+        """Per text, which begins with a space: ids of both sides, linked pairs as numbers, and where each group ends (byte, A, B)."""
+        sides = self.a.encode_batch(texts, add_special_tokens=False), self.b.encode([t[1:] for t in texts], return_type="proto")
+        for text, x, y in zip(texts, *sides, strict=True):
+            found = self._ends(text, x, y.pieces)
+            if found is None:
+                yield None
+                continue
+            a, a_ends, b, b_ends = found
+            links, cuts, i, j, n = [], [], 0, 0, len(a)
+            while i < n:
+                links.append(a[i] << 32 | b[j])
+                end, other = a_ends[i], b_ends[j]
+                if end <= other:
+                    i += 1
+                if other <= end:
+                    j += 1
+                    if other == end:
+                        cuts.append((end, i, j))
+            yield a, b, links, cuts
+
+    def _words(self, texts: list[str]) -> dict[str, Word | None]:
+        made = {}
+        for text, found in zip(texts, self._encode(texts), strict=True):
+            if found is None:
+                made[text] = None
+                continue
+            a, b, links, cuts = found
+            forms, i, j = [], 0, 0
+            for _, i_end, j_end in cuts:
+                forms.append(",".join(map(str, a[i:i_end])) + "|" + ",".join(map(str, b[j:j_end])))
+                i, j = i_end, j_end
+            made[text] = Word(len(a), len(b), len(cuts), array("q", links).tobytes(), ";".join(forms))
+        return made
 
     def words(self, text: str) -> list[str]:
         """The text with a space in front, cut where neither tokenizer merges."""
@@ -143,15 +152,22 @@ class Aligner:
 
     def groups(self, text: str) -> list[Group]:
         """The groups of a text, with byte positions in the text with a space in front; none if a side loses bytes."""
-        found = self._links(" " + text) if text else None
-        return found[1] if found else []
+        found = next(self._encode([" " + text])) if text else None
+        if found is None:
+            return []
+        a, b, _, cuts = found
+        return [Group(s, e, a[i:i_end], b[j:j_end]) for (s, i, j), (e, i_end, j_end) in zip([(0, 0, 0), *cuts], cuts)]
 
     def align(self, text: str | None) -> list[Word]:
         """The aligned words of a text; none for a null or empty text, or if a side loses bytes."""
         if not text:
             return []
-        known = self.known
-        found = [known[w] if len(w) <= CACHED_LENGTH else self._word(w) for w in self.words(text)]
+        words, known = self.words(text), self.known
+        made = self._words(list({w for w in words if w not in known}))
+        found = [made[w] if w in made else known[w] for w in words]
+        if len(known) > CACHED:
+            known.clear()
+        known.update({w: x for w, x in made.items() if len(w) <= CACHED_LENGTH})
         return [] if None in found else found
 
 
