@@ -164,8 +164,8 @@ def replay(
         ctx.ensure_control()
     for day in run_days(start + dt.timedelta(days=1), end):
         if mode == "target" and with_models:
-            reps, models = refresh_warehouse(ctx, day, parallel, models)
-            out.models.extend((day, m) for m in models)
+            reps, built = refresh_warehouse(ctx, day, parallel, models)
+            out.models.extend((day, m) for m in built)
         else:
             reps = loads.incremental_load(ctx, day, mode, parallel=parallel)
         out.loads.extend((day, r) for r in reps)
