@@ -3,6 +3,7 @@
 import html
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -120,6 +121,18 @@ def test_mix_meets_its_targets(spark):
     assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} <= {r.doc_id for r in got}
 
 
+def test_mix_keeps_documents_without_words(spark):
+    docs = frame(spark, [None, "", " ", *["a few words here"] * 40]).withColumn("copy", F.lit(1)).withColumn("copies", F.lit(2))
+    got = mixing.mixed_documents(docs)
+    assert got.columns == docs.columns and [got.where(F.col("doc_id") == i).count() for i in range(3)] == [1, 1, 1]
+
+
+def test_mix_repeats_by_parts(spark):
+    docs = frame(spark, ["word " * (i % 7 + 1) for i in range(300)])
+    got = mixing.mix_sources(docs, share=9.0, most=2.5).where("doc_id is not null").collect()
+    assert all(r.taken <= 2.5 * r["size"] for r in got) and sum(r.taken for r in got) > 2.2 * sum(r["size"] for r in got)
+
+
 def test_leaked_items_are_found(spark):
     rng = random.Random(7)
     items = [prose(rng, 30) + ".\nThe answer is " + prose(rng, n) for n in (1, 3, 20)]
@@ -138,8 +151,17 @@ def test_one_changed_word_hides_no_leak(spark):
         texts = [" ".join([*words[:i], "changed", *words[i + 1 :], after]) for i in range(len(words))]
         table = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
         got = decontamination.find_leaks(frame(spark, [*texts, f"{question}. was a green stone {after}"]), table).where("doc_id is not null")
-        # Another answer of one word is one changed word; another longer one makes another item.
-        assert {r.doc_id for r in got.collect()} == set(range(len(texts) + (answer == "paper")))
+        # Half an answer or less is another answer, which makes another item.
+        n = len(answer.split())
+        assert {r.doc_id for r in got.collect()} == set(range(len(texts) - (n if n < 3 else 0)))
+
+
+def test_short_items_are_found(spark):
+    rng = random.Random(11)
+    table = spark.createDataFrame([(1, "Treaty of Versailles"), (2, "Capital? Paris")], "item_id long, text string")
+    texts = [prose(rng, 50) + " the treaty of Versailles. " + prose(rng, 50), "treaty of the Versailles", "capital, Paris", "Paris, a capital"]
+    got = decontamination.find_leaks(frame(spark, texts), table).where("doc_id is not null").collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (2, 2)}
 
 
 def test_licence_places(spark):
@@ -191,6 +213,31 @@ def test_main_text(spark):
     assert (got[21].text, got[21].n_chars, got[22].text) == ("", 0, "<p>")
 
 
+def test_print_versions_keep_their_article(spark):
+    rng = random.Random(12)
+    page = lambda *texts: "<body><div>Our site</div>" + "".join(f"<div><p>{t}</p></div>" for t in texts) + "</body>"
+    article = [prose(rng, 60) for _ in range(5)]
+    rows = [(i, "http://h.example/x", page(*article, f"Printed on day {i}")) for i in range(3)]
+    rows += [(i, "http://h.example/x", page(prose(rng, 90))) for i in (3, 4)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == "\n\n".join([*article, "Printed on day 1"]) and "Our site" not in got[3]
+
+
+def test_templates_hold_tags_and_cut_slots(spark):
+    rng = random.Random(13)
+    page = lambda: f"<body><h1>{prose(rng, 4)}</h1><div>By <b>{prose(rng, 1)}</b></div><p>{prose(rng, 20)}</p></body>"
+    pages = [page() for _ in range(6)]
+    template = page_text.deduce_templates(spark.createDataFrame([("h", p) for p in pages], "host string, html string")).first().template
+    slots = page_text.slots(page_text.walk(pages[0]), frozenset(template))
+    assert [len(t.split()) for _, t in slots] == [4, 1, 20]
+
+
+def test_unclosed_quotes_take_linear_time():
+    start = time.monotonic()
+    text = page_text.extract("<p>First</p>" + "<a href=\"x>word</a> <b title='y>\n" * 20_000 + "<p>Last \"</p>")
+    assert text.startswith("First") and time.monotonic() - start < 5
+
+
 @pytest.mark.parametrize("around", ["<div class='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'>{}</div>", "<form>{}</form>", "<main><div class='widget'>{}</div></main>", "<form><div id=share>{}</div></form>"])
 def test_wrappers_are_no_chrome(around):
     article = "<h1>Title</h1><p>Some text of the page</p><section id='related-work'><p>Earlier work</p></section><div class='box comments'>no</div>"

@@ -191,7 +191,7 @@ def write_blocks(docs: DataFrame, bpe_path: str, pieces_path: str, folder: str,
     """
     with open(bpe_path, encoding="utf-8") as a, open(pieces_path, "rb") as b:
         state = WorkerState(docs.sparkSession, Aligner, (a.read(), b.read()))
-    base = as_uri(folder)
+    base = as_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, part, piece = state.get(), TaskContext.get().partitionId(), 0

@@ -83,6 +83,8 @@ def read_file(uri: str) -> bytes:
         return f.read()
 
 
-def as_uri(path: str) -> str:
-    """A path as the URI that file functions in tasks need."""
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path as the URI that file functions in tasks need; without a scheme it lies on Hadoop's default file system."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(there).toString()
+    return "file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri

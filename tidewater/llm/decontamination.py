@@ -45,10 +45,12 @@ class ItemIndex:
         self.texts = texts = [WORDS.findall(t.lower()) for _, t in items]
         self.longest = max(map(len, texts), default=1)
         answers = [len(WORDS.findall(m[2])) if (m := LAST_PART.match(t.strip())) else 0 for _, t in items]
+        # An item of fewer than k words is one shingle, so passages are cut to its length too.
+        self.lengths = [min(self.k, len(t)) for t in texts]
         # Question and answer: the shingles that touch them, their first word and the one after their last.
         self.parts = [
-            [(shingles(t[: len(t) - a + self.k - 1], self.k), 0, len(t) - a), (shingles(t[-a - self.k + 1 :], self.k), len(t) - a, len(t))] if a else []
-            for t, a in zip(texts, answers, strict=True)
+            [(shingles(t[: len(t) - a + k - 1], k), 0, len(t) - a), (shingles(t[max(0, len(t) - a - k + 1) :], k), len(t) - a, len(t))] if a else []
+            for t, a, k in zip(texts, answers, self.lengths, strict=True)
         ]
         self.whole = [shingles(t, self.k) for t in texts]
         mean = sum(map(len, texts)) / max(1, len(texts))
@@ -113,7 +115,8 @@ class ItemIndex:
         """Whether a window with these shingles has both the question and the answer of an item.
 
         A part that lacks shingles counts by its words in the stretch where the item
-        matches; one of them may always differ, however short the part is.
+        matches.  One of them may differ, but more than half of an answer must be
+        there: the question alone, or with another answer of one word, is no leak.
         """
         lacking = [(a, b) for p, a, b in self.parts[item] if len(p & held) < self.overlap * len(p)]
         if not lacking:
@@ -123,7 +126,11 @@ class ItemIndex:
         start = match.b - match.a
         stretch = window[max(0, start - self.k) : start + len(words) + self.k]
         found = [i for m in SequenceMatcher(None, words, stretch, autojunk=False).get_matching_blocks() for i in range(m.a, m.a + m.size)]
-        return all((n := bisect_left(found, b) - bisect_left(found, a)) >= b - a - 1 or n >= self.overlap * (b - a) for a, b in lacking)
+        for a, b in lacking:
+            n = bisect_left(found, b) - bisect_left(found, a)
+            if n < min(b - a - 1, self.overlap * (b - a)) or a > 0 and 2 * n <= b - a:
+                return False
+        return True
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
         """item_id, score and shared part of the shingles of each item that the text holds."""
@@ -137,9 +144,10 @@ class ItemIndex:
             known = most.keys() & window
             if sum([most[w] for w in known]) < self.least:
                 continue
-            held = None
+            cut = {}
             for item, score in self.search(known):
-                held = held or shingles(window, self.k)
+                k = self.lengths[item]
+                held = cut[k] = cut.get(k) or shingles(window, k)
                 share = len(self.whole[item] & held) / len(self.whole[item])
                 if share >= self.overlap and (score, share) > found.get(item, (0, 0)) and self.has_parts(item, window, held):
                     found[item] = score, share
@@ -166,7 +174,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: float = 0.75, overlap
     """For each block of items, a column with the leaks in docs.text: array of (item_id, score, overlap).
 
     The items reach the workers in blocks of about ``block_items``; there is one
-    column per block.  Null and empty items are left out, null texts hold none.
+    column per block.  An item shorter than a shingle must stand word for word.
+    Null and empty items are left out, null texts hold none.
     """
     spark = items.sparkSession
     items = items.where("item_id is not null and text rlike '\\\\w'").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import Scratch
 
-#: Blocks of a shard; rounding to whole blocks then moves a shard by 0.05% at most.
-SHARD_BLOCKS = 2_000
-
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -62,25 +59,24 @@ def apportion(rows: DataFrame, group: list[str], key: str, votes: str, seats: st
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0, block_words: int = 1024, seed: int = 7
+    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0, block_words: int = 16, shard_words: int = 2_000_000, seed: int = 7
 ) -> DataFrame:
     """doc_id, size, source_size, target and taken (words in the mix, repeats counted) of every document.
 
     A source above its size is repeated: each document once, then again as far as
-    the blocks go, never beyond ``most`` times.  The block length is at most
-    ``block_words`` and shorter for small corpora.  Documents without words take
+    the blocks go, never beyond ``most`` times; of 2.5 times, the last half is a
+    part of each document.  A source is off its target by about ``block_words`` a
+    shard, and a shard has about ``shard_words``.  Documents without words take
     part with 0; a null source is a source.  The same input gives the same mix.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     sizes = scratch.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    words = sizes.agg(F.sum("size")).first()[0] or 0
-    block = max(1, min(block_words, int(words * share) // 100_000))
 
     targets = source_targets(sources, list(weights), share, most)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block).cast("long")
+    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
     quotas = apportion(targets.withColumn("blocks", blocks), [], "source", "target", "blocks")
-    quotas = quotas.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / (block * SHARD_BLOCKS))).cast("long"))
+    quotas = quotas.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words)).cast("long"))
     quotas = scratch.keep(quotas.select("source", "source_size", "target", "shards", F.col("quota").alias("source_quota")))
 
     same = lambda a, b, *more: [a[c].eqNullSafe(b[c]) for c in ("source", *more)]
@@ -88,20 +84,28 @@ def mix_sources(
     placed = placed.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")))
     shards = placed.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, ["source"], "shard", "shard_size", "source_quota")
-    shards = shards.select("source", "shard", "shard_size", F.least(F.col("quota") * block, F.col("shard_size") * int(most)).alias("words"))
+    shards = shards.select("source", "shard", "shard_size", (F.col("quota") * block_words).alias("words"))
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
-    start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    lined = placed.withColumn("start", start)
+    # Whole rounds take every document; the one after them goes through the seeded order until the words are used up.
+    whole = int(most)
+    placed = placed.withColumn("part", F.floor(F.col("size") * (most - whole)))
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    lined = placed.withColumn("start", F.sum("size").over(order) - F.col("size")).withColumn("part_start", F.sum("part").over(order) - F.col("part"))
     out = lined.join(shards, same(lined, shards, "shard"))
-    rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.col("shard_size"))).otherwise(0)
-    again = F.greatest(F.lit(0), F.least(F.col("size"), F.col("words") - rounds * F.col("shard_size") - F.col("start")))
+    rounds = F.when(F.col("shard_size") > 0, F.least(F.lit(whole), F.floor(F.col("words") / F.col("shard_size")))).otherwise(0)
+    last = rounds == whole
+    offered, start = F.when(last, F.col("part")).otherwise(F.col("size")), F.when(last, F.col("part_start")).otherwise(F.col("start"))
+    again = F.greatest(F.lit(0), F.least(offered, F.col("words") - rounds * F.col("shard_size") - start))
     return out.select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + again).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents in the mix, each as often as it is taken, to the nearest whole copy."""
-    mix = mix_sources(docs, **settings).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    mix = mix.where("copies > 0").groupBy("mixed_id").agg(F.max("copies").alias("copies"))
-    rows = docs.join(mix, docs["doc_id"].eqNullSafe(mix["mixed_id"]))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    """The documents in the mix, each as often as it is taken, to the nearest whole copy.
+
+    Documents without words weigh nothing in any source, so each stays once.
+    """
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    mix = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = rows.join(mix, rows["row.doc_id"].eqNullSafe(mix["doc_id"]))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -206,5 +206,6 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     they repeat a text.
     """
     gone = near_duplicates(docs, **settings).where("not kept and doc_id is not null").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return left.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    left = docs.join(gone, "doc_id", "left_anti")
+    left = left.select("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key"), F.struct(*docs.columns).alias("row"))
+    return left.dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -148,7 +148,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, file_t
     """
     with open(vocabulary_path, encoding="utf-8") as f:
         state = WorkerState(docs.sparkSession, Encoder, (f.read(), cached))
-    base = as_uri(folder)
+    base = as_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, piece = state.get(), TaskContext.get().partitionId(), 0

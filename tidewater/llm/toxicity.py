@@ -63,12 +63,12 @@ def _sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 20_000, min_evidence: float = 8.0) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_evidence: float = 8.0) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that labels (doc_id, toxic 0/1) covers.
 
     At most about ``max_rows`` labelled documents take part, chosen by a hash of
-    their id; ``max_features`` bounds the model.  ``min_evidence`` is the
-    likelihood-ratio statistic that an n-gram must reach.  A repeated label counts
+    their id, which also bounds the model.  Every n-gram becomes a feature whose
+    likelihood-ratio statistic reaches ``min_evidence``.  A repeated label counts
     once, toxic if any copy says so; null ids and labels are left out.  Without
     documents of both classes every text gets the share of toxic labels.
     """
@@ -89,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features
         rows.mapInArrow(_count_ngrams, "ngram string, toxic long, clean long")
         .groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .select("ngram", ratio.alias("ratio"), _evidence(F.col("toxic"), F.col("clean"), toxic, clean).alias("evidence"))
-        .where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "ngram").limit(max_features).collect()
+        .where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "ngram").collect()
     )
     place = {r.ngram: i for i, r in enumerate(found)}
     ratios = [r.ratio for r in found]

@@ -75,7 +75,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 256_000_000)
     Of pages with equal html the one with the largest id is stored and the others
     refer to it.  Null html is empty.  Returns the files' addresses (uri).
     """
-    base = as_uri(folder)
+    base = as_uri(pages.sparkSession, folder)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("html"))
     stored = pages.groupBy(F.sha1("html").alias("digest")).agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = pages.withColumn("digest", F.sha1("html")).join(stored.drop("n"), "digest", "left")
@@ -113,7 +113,7 @@ def normalise_archives(files: DataFrame, folder: str) -> DataFrame:
     The index ``<file>.idx`` has a JSON line per record: offset, length, type and id.
     Returns uri and records of the new files, named after the old ones.
     """
-    base = as_uri(folder)
+    base = as_uri(files.sparkSession, folder)
 
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
