@@ -172,6 +172,17 @@ def test_licence_places(spark):
     assert got[len(ODD) + 1].labels == "cc-by,cc-by-nc" and got[len(ODD) + 2].labels == "" and got[0].first_word is None
 
 
+def test_licences_with_alike_wordings(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and"""
+    boost = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and"""
+    texts = [mit, boost, "CC BY-NC-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 licence", "CC BY-NC, CC BY-ND", mit.replace("without restriction", "with restriction")]
+    got = {r.doc_id: r.labels for r in licences.scan_licences(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ["mit-grant", "bsl-1.0", "cc-by,cc-by-nc-sa", "cc-by-sa", "cc-by,cc-by-nc,cc-by-nd", ""]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     rows, labels = [], []

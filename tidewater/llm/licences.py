@@ -4,7 +4,8 @@ Each notice is a template with mandatory key phrases.  The index holds, for ever
 phrase, its word with the highest inverse document frequency and the place of that
 word in the template.  A file is looked up by those words only; postings that
 agree on where the template would begin are intersected, and the notice counts
-when every key phrase stands word for word at its place.
+when every key phrase stands word for word at its place.  Of notices that begin
+their phrases at the same word only the longest counts, so CC BY-NC-SA is not CC BY-NC.
 """
 
 from __future__ import annotations
@@ -24,24 +25,36 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Standard notices by label: wording, with the mandatory phrases between bars.
-NOTICES = {
-    "apache-2.0": "licensed under the |apache license version 2 0|",
-    "gpl-3.0": "licensed under the |gnu general public license version 3|",
-    "gpl-2.0": "licensed under the |gnu general public license version 2|",
-    "gpl-or-later": "this program is |free software you can redistribute it and or modify it| under the terms of the |gnu general public license as published by the free software foundation|",
-    "lgpl": "under the terms of the |gnu lesser general public license|",
-    "agpl": "under the terms of the |gnu affero general public license|",
-    "mit-grant": "|permission is hereby granted free of charge| to any person obtaining a copy of this software",
-    "bsd": "|redistribution and use in source and binary forms| with or without modification are permitted",
-    "isc": "|permission to use copy modify and or distribute this software| for any purpose with or without fee is hereby granted",
-    "mpl-2.0": "subject to the terms of the |mozilla public license v 2 0|",
-    "cc-by-nc": "licensed under |cc by nc|",
-    "cc-by-sa": "licensed under |cc by sa|",
-    "cc-by-nd": "licensed under |cc by nd|",
-    "cc0": "|cc0 1 0 universal|",
-    "unlicense": "this is |free and unencumbered software released into the public domain|",
-}
+#: Standard notices: label and wording, with the mandatory phrases between bars.  A licence has one for each usual form.
+NOTICES = [
+    ("apache-2.0", "licensed under the |apache license version 2 0|"),
+    ("apache-2.0", "|you may not use this file except in compliance with the license| you may obtain a copy of |the license at http www apache org licenses license 2 0|"),
+    ("gpl-3.0", "licensed under the |gnu general public license version 3|"),
+    ("gpl-2.0", "licensed under the |gnu general public license version 2|"),
+    ("gpl-or-later", "this program is |free software you can redistribute it and or modify it| under the terms of |the gnu general public license as published by the free software foundation| either version 3 of the license or at your option |any later version|"),
+    ("lgpl", "under the terms of the |gnu lesser general public license|"),
+    ("agpl", "under the terms of the |gnu affero general public license|"),
+    ("mit-grant", "|permission is hereby granted free of charge to any person obtaining a copy of this software| and associated documentation files the software |to deal in the software without restriction| including without limitation the rights to |use copy modify merge publish distribute sublicense and or sell copies of the software|"),
+    ("bsl-1.0", "|permission is hereby granted free of charge to any person or organization obtaining a copy of the software| and accompanying documentation covered by this license the software |to use reproduce display distribute execute and transmit the software|"),
+    ("bsl-1.0", "distributed under the |boost software license version 1 0|"),
+    ("bsd", "|redistribution and use in source and binary forms with or without modification are permitted| provided that |the following conditions are met|"),
+    ("bsd-3-clause", "|neither the name of the copyright holder nor the names of its contributors| may be used to |endorse or promote products derived from this software|"),
+    ("isc", "|permission to use copy modify and or distribute this software| for any purpose with or without fee is hereby granted provided that |the above copyright notice and this permission notice appear in all copies|"),
+    ("zlib", "|this software is provided as is without any express or implied warranty| in no event will |the authors be held liable for any damages arising from the use of this software|"),
+    ("mpl-2.0", "subject to the terms of the |mozilla public license v 2 0|"),
+    ("cc-by-nc", "licensed under |cc by nc|"),
+    ("cc-by-sa", "licensed under |cc by sa|"),
+    ("cc-by-nd", "licensed under |cc by nd|"),
+    ("cc-by-nc-sa", "licensed under |cc by nc sa|"),
+    ("cc-by-nc-nd", "licensed under |cc by nc nd|"),
+    ("cc-by-nc", "licensed under a |creative commons attribution noncommercial|"),
+    ("cc-by-sa", "licensed under a |creative commons attribution sharealike|"),
+    ("cc-by-nd", "licensed under a |creative commons attribution noderivatives|"),
+    ("cc-by-nc-sa", "licensed under a |creative commons attribution noncommercial sharealike|"),
+    ("cc-by-nc-nd", "licensed under a |creative commons attribution noncommercial noderivatives|"),
+    ("cc0", "|cc0 1 0 universal|"),
+    ("unlicense", "this is |free and unencumbered software released into the public domain| anyone is free to |copy modify publish use compile sell or distribute this software|"),
+]
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -53,7 +66,7 @@ def words(text: bytes | None) -> list[bytes]:
 def _templates() -> list[tuple[str, bool, list[bytes], list[tuple[int, int]]]]:
     """Label, whether its places are counted, words, and the (start, end) of each key phrase."""
     out = [(label, True, p.encode().split(), [(0, len(p.split()))]) for p, label in PHRASES.items()]
-    for label, notice in NOTICES.items():
+    for label, notice in NOTICES:
         all_words, spans = [], []
         for i, part in enumerate(notice.split("|")):
             own = part.encode().split()
@@ -110,16 +123,19 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                 a, b = templates[t][3][k]
                 if at >= place - a and file[at - place + a : at - place + b] == templates[t][2][a:b]:
                     begins[t, at - place].add(k)
-        places, base, labels, score = [], set(), set(), 0.0
+        places, base, notices, score = [], set(), {}, 0.0
         for (t, begin), phrases in begins.items():
             label, counted, ws, spans = templates[t]
             if len(phrases) < len(spans):
                 continue
-            labels.add(label)
             if counted:
                 places.append(begin)
                 base.add(label)
+            else:
+                first = begin + spans[0][0]
+                notices[first] = max(notices.get(first, (0, "")), (begin + spans[-1][1] - first, label))
             score = max(score, sum(idf[w] for i, w in enumerate(ws, begin) if 0 <= i < len(file) and file[i] == w) / weight[t])
+        labels = base | {label for _, label in notices.values()}
         ends = (min(places), max(places)) if places else (None, None)
         return len(file), len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), min(1.0, score)
 
