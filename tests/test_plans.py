@@ -60,3 +60,9 @@ def test_staging_models_are_views(ctx, spark):
     view = publish_staging(ctx.wh, "stg_customer")
     assert spark.catalog.getTable("staging.stg_customer").tableType == "VIEW"
     assert view.count() == ctx.wh.row_count("raw", "customer")
+
+
+def test_version_index_shuffles_the_log_once(ctx):
+    p = plan(ctx.capture.build_index("sales"))
+    exchanges = {line.strip() for line in p.splitlines() if line.startswith("(") and ") Exchange" in line}
+    assert len(exchanges) == 1
