@@ -66,3 +66,11 @@ def test_version_index_shuffles_the_log_once(ctx):
     p = plan(ctx.capture.build_index("sales"))
     exchanges = {line.strip() for line in p.splitlines() if line.startswith("(") and ") Exchange" in line}
     assert len(exchanges) == 1
+
+
+def test_first_fact_build_shuffles_rows_without_hashed_keys(ctx):
+    from tidewater.plans.models import MARTS, dealt_staging
+
+    p = plan(dealt_staging(ctx.wh, MARTS["fct_sales"]))
+    shuffled = p.split(") Exchange\n")[1].splitlines()[0]
+    assert "saleid" in shuffled and "_key" not in shuffled
