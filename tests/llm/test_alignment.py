@@ -87,3 +87,11 @@ def test_groups_of_a_text():
     assert groups[0].start == 0 and groups[-1].end == len((" " + text).encode())
     assert all(x.end == y.start for x, y in zip(groups, groups[1:]))
     assert [i for g in groups for i in g.b] == SentencePieceProcessor(model_file=PIECES).encode(text)
+
+
+def test_texts_aligned_together_equal_single_ones():
+    with open(BPE, encoding="utf-8") as a, open(PIECES, "rb") as b:
+        data = a.read(), b.read()
+    form = lambda words: [(w.n_a, w.links, w.groups) for w in words]
+    together = Aligner(data).align(ODD)
+    assert [form(words) for words in together] == [form(Aligner.align(one, [t])[0]) for one in [Aligner(data)] for t in ODD]

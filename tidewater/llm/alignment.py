@@ -1,14 +1,14 @@
 """Alignment of two tokenizers: which tokens of one cover the same bytes as which of the other.
 
 A text is tokenized by a byte-level BPE vocabulary (A, ``tokenizers``) and by a
-SentencePiece model with byte fallback (B).  Both libraries report where each token
-ends; these spans are the coarse cuts.  Spans stop at whole characters, so tokens
-that end inside a multibyte character, and B's byte tokens, are placed by the length
-of their own bytes.  Positions where tokens of both sides end cut the text into
+SentencePiece model with byte fallback (B).  The tokens of each side give the text's
+bytes back, so the lengths of their bytes tell where each one ends, also inside a
+multibyte character.  Positions where tokens of both sides end cut the text into
 groups; tokens whose bytes overlap are linked.
 
 Texts are cut before each word first, as neither vocabulary merges over that place,
-and each worker remembers the words it met.  Links are counted over the whole corpus
+and each worker remembers the words it met.  The new words of many texts are aligned
+together, as one run of bytes.  Links are counted over the whole corpus
 in blocks of documents: a block's links stay in a file in the shared folder, and only
 its distinct pairs of ids are shuffled.
 """
@@ -18,9 +18,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,10 @@ BEFORE_WORD = regex.compile(r"(?<=\S)(?= +\S)", flags=regex.V1)
 SPACE_RUN = regex.compile(r"\s | $")
 #: Words whose alignment a worker remembers, and the longest worth remembering.
 CACHED, CACHED_LENGTH = 400_000, 48
+#: Characters of text whose new words are aligned together; a longer text goes alone.
+TOGETHER = 500_000
+#: Words encoded as one text, which spares most of the cost of a call.
+IN_A_ROW = 50
 #: Stands for a null document id in a block.
 NO_ID = -(2**63)
 
@@ -57,10 +61,20 @@ class Word:
     """The alignment of one word in the form that is summed over a text."""
 
     n_a: int
-    n_b: int
-    n_groups: int
     links: bytes
-    groups: str
+    groups: bytes
+
+
+class Side:
+    """One tokenizer's tokens over a run of texts, and the byte of the run where each token ends."""
+
+    def __init__(self, ids: Iterable[list[int]], sizes: np.ndarray):
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64)
+        self.ends = np.cumsum(sizes[self.ids])
+
+    def before(self, ends: np.ndarray) -> np.ndarray:
+        """How many tokens end at or before each of these bytes."""
+        return np.searchsorted(self.ends, ends, "right")
 
 
 class Aligner:
@@ -76,70 +90,68 @@ class Aligner:
         self.a.encode_special_tokens = True  # special strings in a text are plain text
         symbol = {c: i for i, c in enumerate(byte_symbols())}
         entries = json.loads(vocabulary)["model"]["vocab"]
-        self.a_bytes = {i: bytes(symbol[c] for c in entry) for entry, i in entries.items() if set(entry) <= symbol.keys()}
+        self.a_bytes = [b""] * (max(entries.values()) + 1)
+        for entry, i in entries.items():
+            if set(entry) <= symbol.keys():
+                self.a_bytes[i] = bytes(symbol[c] for c in entry)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.b_byte = [self.b.is_byte(i) for i in range(len(pieces))]
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(pieces, self.b_byte, strict=True)]
+        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
+        #: Each id in decimal, one byte a digit, padded with zero bytes.
+        self.digits = np.arange(max(len(self.a_bytes), len(self.b_bytes))).astype("S")
         self.cuts_words = not any("▁" in p.lstrip("▁") for p in pieces)
         self.known: dict[str, Word | None] = {}
 
-    def _ends(self, text: str, a, b) -> tuple[list[int], list[int], list[int], list[int]] | None:
-        """Ids of both sides and the byte where each token ends, or None if a side does not give the text's bytes back."""
-        data = text.encode()
-        a_ids, b_ids = a.ids, [p.id for p in b]
-        if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
-            return None
-        if len(data) == len(text):
-            return a_ids, [end for _, end in a.offsets], b_ids, self._b_ends(b)
-        byte_at = np.concatenate([[0], np.cumsum([len(c.encode()) for c in text])]).tolist()
-        a_ends, at = [], 0
-        for i, (_, end), after in zip(a_ids, a.offsets, [*[start for start, _ in a.offsets[1:]], len(text)], strict=True):
-            # the next token starts inside this one's last character: only its bytes tell where it ends
-            at = byte_at[end] if after >= end else at + len(self.a_bytes[i])
-            a_ends.append(at)
-        return a_ids, a_ends, b_ids, self._b_ends(b)
-
-    def _b_ends(self, pieces) -> list[int]:
-        """B's ends; its spans do not count the space that it adds in front."""
-        ends, at = [], 0
-        for p in pieces:
-            at = at + 1 if self.b_byte[p.id] else p.end + 1
-            ends.append(at)
-        return ends
-
-    def _encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[tuple[int, int, int]]] | None]:
-        """Per text, which begins with a space: ids of both sides, linked pairs as numbers, and where each group ends (byte, A, B)."""
-        sides = self.a.encode_batch(texts, add_special_tokens=False), self.b.encode([t[1:] for t in texts], return_type="proto")
-        for text, x, y in zip(texts, *sides, strict=True):
-            found = self._ends(text, x, y.pieces)
-            if found is None:
-                yield None
-                continue
-            a, a_ends, b, b_ends = found
-            links, cuts, i, j, n = [], [], 0, 0, len(a)
-            while i < n:
-                links.append(a[i] << 32 | b[j])
-                end, other = a_ends[i], b_ends[j]
-                if end <= other:
-                    i += 1
-                if other <= end:
-                    j += 1
-                    if other == end:
-                        cuts.append((end, i, j))
-            yield a, b, links, cuts
-
-    def _words(self, texts: list[str]) -> dict[str, Word | None]:
-        made = {}
-        for text, found in zip(texts, self._encode(texts), strict=True):
-            if found is None:
-                made[text] = None
-                continue
-            a, b, links, cuts = found
-            forms, i, j = [], 0, 0
-            for _, i_end, j_end in cuts:
-                forms.append(",".join(map(str, a[i:i_end])) + "|" + ",".join(map(str, b[j:j_end])))
-                i, j = i_end, j_end
-            made[text] = Word(len(a), len(b), len(cuts), array("q", links).tobytes(), ";".join(forms))
+    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Ids on both sides of texts that begin with a space, or None where a side does not give the text's bytes back."""
+        a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b = self.b.encode([t[1:] for t in texts], out_type=int, num_threads=1)
+        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        return [(x, y) if b"".join(map(a_bytes, x)) == t.encode() == b"".join(map(b_bytes, y)) else None for t, x, y in zip(texts, a, b, strict=True)]
+
+    def _sides(self, ids: list[tuple[list[int], list[int]]]) -> tuple[Side, Side]:
+        a, b = zip(*ids, strict=True)
+        return Side(a, self.a_sizes), Side(b, self.b_sizes)
+
+    def _forms(self, a: Side, b: Side, cuts: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All groups as ``a1,a2|b1;a3|b2,b3;``, and where each group's form ends."""
+        a_before, b_before = a.before(cuts), b.before(cuts)
+        # a group's A tokens stand behind the B tokens of earlier groups, its B tokens behind its A tokens
+        a_at = np.arange(len(a.ids)) + np.append(0, b_before)[np.searchsorted(cuts, a.ends)]
+        b_at = np.arange(len(b.ids)) + a_before[np.searchsorted(cuts, b.ends)]
+        ids, marks = np.empty(len(a_at) + len(b_at), np.int64), np.full(len(a_at) + len(b_at), ord(","), np.uint8)
+        ids[a_at], ids[b_at] = a.ids, b.ids
+        marks[a_at[a_before - 1]], marks[b_at[b_before - 1]] = ord("|"), ord(";")
+        written = np.column_stack([self.digits[ids].view(np.uint8).reshape(len(ids), -1), marks])
+        ends = np.cumsum(np.count_nonzero(written, axis=1))
+        return written[written != 0].tobytes(), ends[b_at[b_before - 1]]
+
+    def _words(self, words: list[str]) -> dict[str, Word | None]:
+        """Words in a row are encoded as one text, which both tokenizers cut between them again."""
+        plain = [w for w in words if self.cuts_words and not w[1].isspace() and not w[-1].isspace()]
+        rows = [plain[i : i + IN_A_ROW] for i in range(0, len(plain), IN_A_ROW)]
+        single = [[w] for w in set(words).difference(plain)]
+        found = self._encode(["".join(row) for row in rows])
+        single += [[w] for row, ids in zip(rows, found, strict=True) if ids is None for w in row]
+        whole = [(row, ids) for row, ids in zip(rows + single, found + self._encode([w for w, in single]), strict=True) if ids]
+        made = dict.fromkeys(words)
+        if not whole:
+            return made
+        rows, ids = zip(*whole, strict=True)
+        a, b = self._sides(ids)
+        # between two neighbouring ends lies a stretch that one token of each side covers: a link
+        ends = np.union1d(a.ends, b.ends)
+        links = (a.ids[np.searchsorted(a.ends, ends)] << 32 | b.ids[np.searchsorted(b.ends, ends)]).astype("<i8").tobytes()
+        cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        forms, form_ends = self._forms(a, b, cuts)
+        aligned = list(chain.from_iterable(rows))
+        borders = np.cumsum([len(w.encode()) for w in aligned])
+        n_groups = np.searchsorted(cuts, borders, "right")
+        a_at, link, form = 0, 0, 0
+        for word, a_end, link_end, form_end in zip(
+                aligned, a.before(borders).tolist(), (np.searchsorted(ends, borders, "right") * 8).tolist(), form_ends[n_groups - 1].tolist(), strict=True):
+            made[word] = Word(a_end - a_at, links[link:link_end], forms[form : form_end - 1])
+            a_at, link, form = a_end, link_end, form_end
         return made
 
     def words(self, text: str) -> list[str]:
@@ -152,32 +164,50 @@ class Aligner:
 
     def groups(self, text: str) -> list[Group]:
         """The groups of a text, with byte positions in the text with a space in front; none if a side loses bytes."""
-        found = next(self._encode([" " + text])) if text else None
-        if found is None:
-            return []
-        a, b, _, cuts = found
-        return [Group(s, e, a[i:i_end], b[j:j_end]) for (s, i, j), (e, i_end, j_end) in zip([(0, 0, 0), *cuts], cuts)]
-
-    def align(self, text: str | None) -> list[Word]:
-        """The aligned words of a text; none for a null or empty text, or if a side loses bytes."""
-        if not text:
+        ids = self._encode([" " + text])[0] if text else None
+        if not ids:
             return []
-        words, known = self.words(text), self.known
-        made = self._words(list({w for w in words if w not in known}))
-        found = [made[w] if w in made else known[w] for w in words]
+        a, b = self._sides([ids])
+        cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        inside = [[x.tolist() for x in np.split(side.ids, side.before(cuts))] for side in (a, b)]
+        return [Group(start, end, x, y) for start, end, x, y in zip([0, *cuts.tolist()], cuts.tolist(), *inside)]
+
+    def align(self, texts: list[str | None]) -> list[list[Word]]:
+        """The aligned words of each text; none for a null or empty text, or if a side loses bytes."""
+        known, cut = self.known, [self.words(t) if t else [] for t in texts]
+        made = self._words(list(set().union(*cut).difference(known)))
+        known.update(made)
+        found = [list(map(known.__getitem__, words)) for words in cut]
         if len(known) > CACHED:
             known.clear()
-        known.update({w: x for w, x in made.items() if len(w) <= CACHED_LENGTH})
-        return [] if None in found else found
+        else:
+            for w in made:
+                if len(w) > CACHED_LENGTH:
+                    del known[w]
+        return [[] if None in words else words for words in found]
+
+
+def _together(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in runs of about TOGETHER characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text or "")
+        if size >= TOGETHER:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def _block(rows: list[tuple], links: list[bytes]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """A block's documents with their links as positions among its distinct pairs, those pairs, and the documents that hold each."""
     codes = np.frombuffer(b"".join(links), "<i8")
-    pairs, at = np.unique(codes, return_inverse=True)
+    at, pairs = pd.factorize(codes, sort=True)
     ends = np.cumsum([0] + [len(x) // 8 for x in links])
-    held = np.unique(np.repeat(np.arange(len(links)), np.diff(ends)) * max(1, len(pairs)) + at)
-    documents = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
+    documents = np.zeros(len(pairs), np.int64)
+    for start, end in zip(ends, ends[1:]):
+        documents[at[start:end]] += 1  # once for a pair that the document holds several times
     columns = dict(zip(["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"], map(list, zip(*rows, strict=True)), strict=True))
     columns["links"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at, pa.int32()))
     return pa.table(columns), pairs, documents
@@ -210,12 +240,14 @@ def write_blocks(docs: DataFrame, bpe_path: str, pieces_path: str, folder: str,
             return pd.DataFrame({"block": uri, "pair": np.append(pairs, -1), "documents": np.append(documents, 0)})
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = aligner.align(text)
-                digest = hashlib.sha256(";".join([w.groups for w in words]).encode()).hexdigest() if words else ""
-                rows.append((doc, sum([w.n_a for w in words]), sum([w.n_b for w in words]), sum([w.n_groups for w in words]), digest))
+            aligned = chain.from_iterable(map(aligner.align, _together(batch["text"])))
+            for doc, words in zip(batch["doc_id"], aligned, strict=True):
+                groups, n_a = b";".join([w.groups for w in words]), sum([w.n_a for w in words])
                 links.append(b"".join([w.links for w in words]))
-                size += len(links[-1]) // 8
+                n_links, n_groups = len(links[-1]) // 8, groups.count(b"|")
+                # each link ends where a token of either side does, each group where tokens of both do
+                rows.append((doc, n_a, n_links + n_groups - n_a, n_groups, hashlib.sha256(groups).hexdigest() if words else ""))
+                size += n_links
                 if size >= block_links:
                     yield flush()
         if rows:
