@@ -238,7 +238,9 @@ def test_templates_hold_tags_and_cut_slots(spark):
     rng = random.Random(13)
     page = lambda: f"<body><h1>{prose(rng, 4)}</h1><div>By <b>{prose(rng, 1)}</b></div><p>{prose(rng, 20)}</p></body>"
     pages = [page() for _ in range(6)]
-    template = page_text.deduce_templates(spark.createDataFrame([("h", p) for p in pages], "host string, html string")).first().template
+    templates = page_text.deduce_templates(spark.createDataFrame([("h", p) for p in pages], "host string, html string"))
+    assert "MapInPandas" not in templates._jdf.queryExecution().toString()  # its steps share stored tokens: no page is walked again
+    template = templates.first().template
     slots = page_text.slots(page_text.walk(pages[0]), frozenset(template))
     assert [len(t.split()) for _, t in slots] == [4, 1, 20]
 

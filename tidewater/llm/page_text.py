@@ -217,6 +217,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float
     )
     one_page = reduce(or_, (F.col(low) == F.col(high) for low, high in zip(lows, highs, strict=True)))
     tokens = tokens.where(F.col("pages") >= least_pages).withColumn("one_page", one_page).drop(*lows, *highs)
+    tokens = Scratch(pages.sparkSession, "tokens").keep(tokens)  # read three times below; the pages are walked once
     sites = tokens.where(F.col("token") == _key("", "")).select("host", F.col("pages").alias("all_pages"))
     tokens = tokens.where("not one_page").join(sites, "host").where(F.col("pages") >= least_share * F.col("all_pages"))
     classes = tokens.groupBy("host", "pages", "n", "vector").agg(F.count(F.lit(1)).alias("size"), F.collect_list(F.struct("token", "around", "is_text")).alias("held"))
