@@ -51,3 +51,34 @@ def test_many_merges_are_taken_into_the_table(spark, monkeypatch):
         wh.merge("raw", "merged", frame((n, "new")), "id", mark_column="at")
     assert wh.state("raw", "merged").merges <= 2 < MERGES_KEPT
     assert seen(wh.read("raw", "merged")) == seen(spark.table("raw.merged")) == sorted([(i, "new" if i < 5 else "old") for i in range(20)], key=repr)
+
+
+def test_a_merge_that_repeats_a_key_changes_nothing(spark):
+    wh = Warehouse(spark, Workspace.create(spark, "merges"), fresh=True)
+    frame = lambda *rows: spark.createDataFrame([(i, n, ts("2025-01-01")) for i, n in rows], TYPES)
+    wh.replace("raw", "merged", frame((1, "a"), (2, "b"), (None, "n")), mark_column="at", layout=key_range_layout("id", 10))
+    seen_twice = wh.merge("raw", "merged", frame((1, "x"), (1, "y"), (3, "c"), (None, "m"), (None, "m")), "id", mark_column="at")
+    assert (seen_twice["rows"], seen_twice["repeated"]) == (5, 1)
+    assert seen(wh.read("raw", "merged")) == seen(spark.table("raw.merged")) == [(1, "a"), (2, "b"), (None, "n")]
+    # the next merge takes the place of the refused one
+    wh.merge("raw", "merged", frame((1, "z"), (None, "m"), (None, "m")), "id", mark_column="at")
+    assert seen(wh.read("raw", "merged")) == seen(spark.table("raw.merged")) == sorted([(1, "z"), (2, "b"), *[(None, x) for x in "mmn"]], key=repr)
+
+
+def test_a_merge_on_any_key_leaves_the_stored_rows_alone(spark):
+    wh = Warehouse(spark, Workspace.create(spark, "merges"), fresh=True)
+    frame = lambda *rows: spark.createDataFrame([(i, n, ts("2025-01-01")) for i, n in rows], TYPES)
+    wh.replace("raw", "merged", frame(*[(i, f"n{i}") for i in range(20)]), mark_column="at", layout=key_range_layout("id", 10))
+    files = stored_files(wh)
+    wh.merge("raw", "merged", frame((15, "n2")), "name", mark_column="at")  # the row moves to another range of ids
+    assert stored_files(wh) == files
+    assert seen(wh.read("raw", "merged")) == sorted([(15 if i == 2 else i, f"n{i}") for i in range(20)], key=repr)
+
+
+def test_changed_rows_leave_out_those_that_a_later_merge_replaced(spark):
+    wh = Warehouse(spark, Workspace.create(spark, "merges"), fresh=True)
+    frame = lambda day, *rows: spark.createDataFrame([(i, n, ts(f"2025-01-{day:02}")) for i, n in rows], TYPES)
+    wh.replace("raw", "merged", frame(5, (1, "a"), (2, "b"), (None, "n")), mark_column="at", layout=key_range_layout("id", 10))
+    wh.merge("raw", "merged", frame(6, (1, "x"), (3, "c")), "id", mark_column="at")
+    wh.merge("raw", "merged", frame(2, (3, "late")), "id", mark_column="at")
+    assert seen(wh.changed_since("raw", "merged", "at", ts("2025-01-04"))) == sorted([(1, "x"), (2, "b"), (None, "n")], key=repr)

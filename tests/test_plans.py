@@ -74,3 +74,17 @@ def test_first_fact_build_shuffles_rows_without_hashed_keys(ctx):
     p = plan(dealt_staging(ctx.wh, MARTS["fct_sales"]))
     shuffled = p.split(") Exchange\n")[1].splitlines()[0]
     assert "saleid" in shuffled and "_key" not in shuffled
+
+
+def test_changes_are_read_from_the_version_index_itself(ctx):
+    delta = loads.extract_delta(ctx, ctx.spec("sales"), dt.date(2025, 8, 15), dt.datetime(2025, 8, 14))
+    assert all("/source_index/" in f for f in delta.inputFiles())
+
+
+def test_large_full_loads_do_not_shuffle_the_rows(ctx, monkeypatch):
+    spread, replace = [], ctx.wh.replace
+    monkeypatch.setattr(ctx.wh, "replace", lambda *a, **k: spread.append(k["spread"]) or replace(*a, **k))
+    for least in (10**9, 1):
+        monkeypatch.setattr(loads, "LARGE_LOAD", least)
+        loads.full_load_table(ctx, ctx.spec("product"), dt.date(2025, 8, 14))
+    assert spread == [True, False]
