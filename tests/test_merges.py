@@ -57,8 +57,10 @@ def test_a_merge_that_repeats_a_key_changes_nothing(spark):
     wh = Warehouse(spark, Workspace.create(spark, "merges"), fresh=True)
     frame = lambda *rows: spark.createDataFrame([(i, n, ts("2025-01-01")) for i, n in rows], TYPES)
     wh.replace("raw", "merged", frame((1, "a"), (2, "b"), (None, "n")), mark_column="at", layout=key_range_layout("id", 10))
-    seen_twice = wh.merge("raw", "merged", frame((1, "x"), (1, "y"), (3, "c"), (None, "m"), (None, "m")), "id", mark_column="at")
-    assert (seen_twice["rows"], seen_twice["repeated"]) == (5, 1)
+    repeating = frame((1, "x"), (1, "y"), (3, "c"), (None, "m"), (None, "m"))
+    for most in (None, 5):  # checked before the rows are written, and by the job that writes them
+        found = wh.merge("raw", "merged", repeating, "id", mark_column="at", most=most)
+        assert (found["rows"], found["repeated"]) == (5, 1)
     assert seen(wh.read("raw", "merged")) == seen(spark.table("raw.merged")) == [(1, "a"), (2, "b"), (None, "n")]
     # the next merge takes the place of the refused one
     wh.merge("raw", "merged", frame((1, "z"), (None, "m"), (None, "m")), "id", mark_column="at")
