@@ -84,3 +84,17 @@ def test_changed_rows_leave_out_those_that_a_later_merge_replaced(spark):
     wh.merge("raw", "merged", frame(6, (1, "x"), (3, "c")), "id", mark_column="at")
     wh.merge("raw", "merged", frame(2, (3, "late")), "id", mark_column="at")
     assert seen(wh.changed_since("raw", "merged", "at", ts("2025-01-04"))) == sorted([(1, "x"), (2, "b"), (None, "n")], key=repr)
+
+
+def test_merges_do_not_read_the_table_and_are_counted_together(spark, monkeypatch):
+    wh = Warehouse(spark, Workspace.create(spark, "merges"), fresh=True)
+    frame = lambda *rows: spark.createDataFrame([(i, n, ts("2025-01-01")) for i, n in rows], TYPES)
+    wh.replace("raw", "merged", frame((1, "a"), (1, "b"), (2, "c")), mark_column="at", layout=key_range_layout("id", 10))
+    merge = lambda *rows: wh.merge("raw", "merged", frame(*rows), "id", mark_column="at", most=5)
+    done, reads, stored = [merge((1, "x"), (3, "c"))], [], wh._stored
+    monkeypatch.setattr(wh, "_stored", lambda st: reads.append(st) or stored(st))
+    done += [merge((1, "y"), (2, "z"), (None, "m")), merge((3, "d"), (4, "e"))]
+    assert reads == []
+    assert [(m["updated"], m["inserted"]) for m in done] == [(2, 1), (3, 1), (1, 1)]
+    assert len(reads) == 1 and wh.row_count("raw", "merged") == 6
+    assert seen(wh.read("raw", "merged")) == sorted([(1, "y"), (1, "y"), (2, "z"), (None, "m"), (3, "d"), (4, "e")], key=repr)
