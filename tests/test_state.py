@@ -54,3 +54,14 @@ def test_a_mark_never_goes_back(spark, folder):
     wh.merge("raw", "marked", frame((2, ts("2025-01-03"))), "id", mark_column="at")
     wh.merge("raw", "marked", frame((3, ts("2025-01-06"))), "id", mark_column="at")
     assert wh.mark("raw", "marked", "at") == ts("2025-01-08") == wh.read("raw", "marked").agg(F.max("at")).first()[0]
+
+
+def test_control_rows_are_merged_unless_a_table_has_several(spark, tmp_path):
+    for n, more in enumerate(([], [dict(CONTROL[0], table_name="item")])):
+        ctx = LoadContext.open(spark, write_source_folder(tmp_path / str(n), {"item": (ITEM, ROWS)}, CATALOG, SPECS, CONTROL + more), "control", fresh=True)
+        ctx.ensure_control()
+        written = ctx.wh.state("raw", "etl_batch_control").location
+        ctx.advance_control("item", ts("2025-07-01 13:00:00.5"), ts("2025-07-02 02:00:00"))
+        assert rows(ctx.control()) == [("ITEM", ts("2025-07-01 13:00:00"), ts("2025-07-02 02:00:00"))]
+        assert ctx.control_mark("item") == ts("2025-07-01 13:00:00")
+        assert (ctx.wh.state("raw", "etl_batch_control").location == written) == (not more)
